@@ -19,3 +19,12 @@ expressions unless a user function is the point of the operator.
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming", "session"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions of this package that run on executors (Arrow-batched
+# helpers and user-function wrappers) are shipped by value, so executors
+# need pyspark, pandas and numpy but not this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

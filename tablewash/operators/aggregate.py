@@ -27,13 +27,13 @@ def count_rows(df: DataFrame, out: str = "count") -> DataFrame:
 def exact_mean(values: Column, scale: int = 9) -> Column:
     """Mean of integer values as ``DECIMAL(38, scale)``, rounded half away from zero.
 
-    Sum and count are exact; the division is done in decimal arithmetic whose
-    result type is exactly ``DECIMAL(38, 9)``, so there is no intermediate
-    rounding.  NULL values are skipped; no non-NULL value gives NULL.
+    Sum and count are exact.  Dividing a DECIMAL(29,0) sum by a
+    DECIMAL(20,0) count gives exactly ``DECIMAL(38, 9)`` under Spark's
+    precision rules, rounded half up once, so there is no double rounding.  NULL values are skipped; no non-NULL value gives NULL.
     """
     if scale != 9:
         raise ValueError("exact_mean rounds to nine decimal places")
-    total = F.sum(values.cast("decimal(29,0)"))
+    total = F.sum(values.cast("decimal(19,0)"))  # sum widens to DECIMAL(29,0)
     n = F.count(values)
     return F.when(n > 0, (total / n.cast("decimal(20,0)")).cast("decimal(38,9)"))
 
