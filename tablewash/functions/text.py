@@ -50,10 +50,11 @@ def field(parts: Column, position: int) -> Column:
 
 
 def contains_any(col: ColumnOrName, needles: Iterable[str]) -> Column:
-    """True when the text contains any needle (case-sensitive), else False.
+    """True when the text contains any needle (case-sensitive).
 
-    A NULL input gives False, so the expression is safe both as a filter
-    and as a flag.
+    A NULL input gives NULL, which a filter drops; the plain OR of
+    ``contains`` terms is pushed down to Parquet scans as ``StringContains``
+    filters.  Wrap it in ``coalesce(..., False)`` where a strict flag is needed.
     """
     c = as_column(col)
     terms = [c.contains(n) for n in needles]
@@ -62,7 +63,7 @@ def contains_any(col: ColumnOrName, needles: Iterable[str]) -> Column:
     cond = terms[0]
     for term in terms[1:]:
         cond = cond | term
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def title_case(col: ColumnOrName) -> Column:

@@ -57,16 +57,17 @@ def frequent_items(df: DataFrame, col: str, capacity: int, out: str = "approx_co
 
 
 def heavy_hitters(df: DataFrame, col: str, support: float, error: float, out: str = "approx_count") -> DataFrame:
-    """Items whose share of the non-NULL values is at least ``support``.
+    """Items whose share of all ``N`` rows is at least ``support``.
 
     Uses :func:`frequent_items` with enough counters that the count error is
     at most ``error * N``; items are kept when their estimate reaches
     ``(support - error) * N``.  So every item at ``support`` or above is
-    returned and none below ``support - error``.
+    returned and none below ``support - error``.  NULL is never an item but
+    its rows count in ``N``.
     """
     capacity = int(1.0 / error)
     summary = frequent_items(df, col, capacity, out)
-    total = df.filter(F.col(col).isNotNull()).agg(F.count(F.lit(1))).scalar()
+    total = df.agg(F.count(F.lit(1))).scalar()
     return summary.filter(F.col(out) >= F.lit(support - error) * total)
 
 

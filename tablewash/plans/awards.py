@@ -192,7 +192,7 @@ def winner_count_anomalies(nominations: DataFrame) -> DataFrame:
 
 def multi_winners(nominations: DataFrame) -> DataFrame:
     """Acting entities with two or more distinct winning rows, and their years."""
-    wins = (nominations.filter(is_acting("category") & F.coalesce(F.col("winner"), F.lit(False))
+    wins = (nominations.filter(is_acting("category") & F.col("winner")
                                & F.col("entity").isNotNull()).distinct())
     grouped = wins.groupBy("entity").agg(
         F.count(F.lit(1)).alias("wins"),
