@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,40 +78,81 @@ def multi_output(df: DataFrame, fn: Callable[[Mapping[str, Any]], Iterable[tuple
     return {name: tagged.filter(F.col(tag_col) == name).drop(tag_col) for name in outputs}
 
 
+def _key_converter(field: T.StructField):
+    integral = isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
+
+    def convert(v):
+        if v is None or (isinstance(v, float) and v != v):
+            return None
+        return int(v) if integral else v
+    return convert
+
+
+def _key_segments(frame: pd.DataFrame, keys: Sequence[str]):
+    """Yield ``(row positions, first row position)`` for each distinct key,
+    NULL keys forming one group; a stable sort on combined key codes."""
+    codes = np.zeros(len(frame), dtype=np.int64)
+    for k in keys:
+        c, uniques = pd.factorize(frame[k], use_na_sentinel=False)
+        codes = codes * (len(uniques) + 1) + c
+    order = np.argsort(codes, kind="stable")
+    bounds = np.flatnonzero(np.diff(codes[order])) + 1
+    for rows in np.split(order, bounds):
+        if len(rows):
+            yield rows
+
+
 def combine_per_key(df: DataFrame, keys: Sequence[str], value: str,
                     partial: Callable[[pd.Series], Any], merge: Callable[[list[Any]], Any],
                     finish: Callable[[Any], Any], schema: T.StructType | str) -> DataFrame:
     """Run a user aggregate over all values of each key, in two stages.
 
     ``partial`` receives a chunk of one key's values and returns a small
-    picklable state; ``merge`` combines the states of one key; ``finish``
-    turns the merged state into the output value.  Stage one works on the
-    rows of each key within one input partition, so it is the map-side
-    combine: a key holding a third of all rows is split across as many
-    tasks as there are partitions.  Stage two sees at most one state per
-    partition per key.  Every value reaches ``partial`` exactly once.
+    picklable state; ``merge`` combines states of one key; ``finish`` turns
+    the merged state into the output value.  Stage one runs on every input
+    partition and emits one state per key present there -- the map-side
+    combine, so a key holding a third of all rows is spread over all
+    partitions.  The states are then hash-partitioned by key and stage two
+    merges and finishes them.  Every value reaches ``partial`` exactly once;
+    NULL keys form one group.
     """
     import pickle
 
+    keys = list(keys)
     out_schema = _as_schema(schema)
     key_fields = [df.schema[k] for k in keys]
+    converters = [_key_converter(f) for f in key_fields]
     state_schema = T.StructType([*key_fields, T.StructField("_state", T.BinaryType())])
 
-    def first_stage(pdf: pd.DataFrame) -> pd.DataFrame:
-        state = partial(pdf[value])
-        row = {k: [pdf[k].iloc[0]] for k in keys}
-        row["_state"] = [pickle.dumps(state)]
-        return pd.DataFrame(row)
-
-    def second_stage(pdf: pd.DataFrame) -> pd.DataFrame:
-        state = merge([pickle.loads(s) for s in pdf["_state"]])
-        row = {k: [pdf[k].iloc[0]] for k in keys}
-        row[out_schema.names[-1]] = [finish(state)]
-        return pd.DataFrame(row)[out_schema.names]
-
-    salted = df.select(*keys, value).withColumn("_chunk", F.spark_partition_id())
-    states = salted.groupBy(*keys, "_chunk").applyInPandas(first_stage, state_schema)
-    return states.groupBy(*keys).applyInPandas(second_stage, out_schema)
+    def key_of(frame: pd.DataFrame, row: int) -> tuple:
+        return tuple(conv(frame[k].iloc[row]) for k, conv in zip(keys, converters))
+
+    def first_stage(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frame = pd.concat(list(batches), ignore_index=True)
+        values = frame[value] if len(frame) else None
+        rows = []
+        for positions in _key_segments(frame, keys):
+            state = partial(values.iloc[positions])
+            rows.append((*key_of(frame, positions[0]), pickle.dumps(state)))
+        yield _records(rows, [*keys, "_state"])
+
+    def second_stage(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frame = pd.concat(list(batches), ignore_index=True)
+        blobs = frame["_state"].to_numpy() if len(frame) else None
+        rows = []
+        for positions in _key_segments(frame, keys):
+            state = merge([pickle.loads(blobs[p]) for p in positions])
+            rows.append((*key_of(frame, positions[0]), finish(state)))
+        yield _records(rows, out_schema.names)
+
+    partial_states = df.select(*keys, value).mapInPandas(first_stage, state_schema)
+    return partial_states.repartition(*keys).mapInPandas(second_stage, out_schema)
+
+
+def _records(rows: list[tuple], names: list[str]) -> pd.DataFrame:
+    if not rows:
+        return pd.DataFrame({c: pd.Series([], dtype=object) for c in names})
+    return pd.DataFrame.from_records(rows, columns=names)
 
 
 def map_with_side_input(df: DataFrame, side: DataFrame, side_col: str,
