@@ -69,12 +69,17 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str] | str, order_by: Sequence[st
     keys = [keys] if isinstance(keys, str) else list(keys)
     others = [c for c in df.columns if c not in keys]
     order = list(order_by) if order_by is not None else others
-    rank_fields = []
+    rest = [c for c in others if c not in order]
+    fields = []
     for i, c in enumerate(order):
-        rank_fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
-    packed = F.struct(*rank_fields, F.struct(*others).alias("row"))
-    best = df.groupBy(*keys).agg(F.min(packed).alias("_best"))
-    return best.select(*keys, *[F.col("_best.row")[c].alias(c) for c in others])
+        fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
+    if rest:
+        fields.append(F.struct(*rest).alias("rest"))
+    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
+    position = {c: i for i, c in enumerate(order)}
+    picked = [F.col("_best")[f"v{position[c]}"].alias(c) if c in position else F.col("_best.rest")[c].alias(c)
+              for c in others]
+    return best.select(*keys, *picked)
 
 
 def top_n_per_group(df: DataFrame, groups: Sequence[str], order: Column, n: int, rank_col: str = "rank") -> DataFrame:

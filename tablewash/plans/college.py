@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import date_is_readable, normalize_date
 from ..functions.names import name_is_splittable, split_person_name
 from ..functions.text import map_values, to_bigint_or_null
-from ..operators.aggregate import dedup_by_key, union_distinct
+from ..operators.aggregate import dedup_by_key
 from ..operators.integrity import find_orphans, flag_exists, repair_foreign_key
 from ..operators.sketches import approx_distinct_by_key
 from ..session import work_dir
@@ -56,6 +56,13 @@ TEACHER_SCHEMA = "tid string, fname string, lname string, dept string"
 # Staging
 # ---------------------------------------------------------------------------
 
+def student_rows(enrolments: DataFrame, new_students: DataFrame) -> DataFrame:
+    """All student rows of both inputs (repeats kept), dob as ``YYYY-MM-DD`` text."""
+    current = enrolments.select("sid", "fname", "lname", F.col("dob").cast("string").alias("dob"))
+    new = new_students.select("sid", "fname", "lname", F.col("dob").cast("string").alias("dob"))
+    return current.unionByName(new)
+
+
 def stage_student_temp(enrolments: DataFrame, new_students: DataFrame) -> DataFrame:
     """Distinct (sid, fname, lname, dob) over both inputs, dob as text.
 
@@ -63,29 +70,27 @@ def stage_student_temp(enrolments: DataFrame, new_students: DataFrame) -> DataFr
     a union of text and DATE would coerce the text.  One distinct over the
     union (not one per input) keeps it to a single shuffle.
     """
-    current = enrolments.select("sid", "fname", "lname", F.col("dob").cast("string").alias("dob"))
-    new = new_students.select("sid", "fname", "lname", F.col("dob").cast("string").alias("dob"))
-    return union_distinct(current, new)
+    return student_rows(enrolments, new_students).distinct()
 
 
-def stage_teacher_temp(raw_class: DataFrame) -> DataFrame:
-    return raw_class.filter(F.col("tid").isNotNull()).select("tid", "instructor", "dept").distinct()
+def stage_teacher_temp(raw_class: DataFrame, sort_col: str | None = None) -> DataFrame:
+    return distinct_sorted(raw_class.filter(F.col("tid").isNotNull()).select("tid", "instructor", "dept"), sort_col)
 
 
-def stage_class(raw_class: DataFrame) -> DataFrame:
+def stage_class(raw_class: DataFrame, sort_col: str | None = None) -> DataFrame:
     """Distinct (cno, cname, credits) with credits read as an integer (else NULL)."""
-    return (raw_class.filter(F.col("cno").isNotNull())
-            .select("cno", "cname", to_bigint_or_null("credits").alias("credits")).distinct())
+    return distinct_sorted(raw_class.filter(F.col("cno").isNotNull())
+                           .select("cno", "cname", to_bigint_or_null("credits").alias("credits")), sort_col)
 
 
-def stage_teaches(raw_class: DataFrame) -> DataFrame:
-    return (raw_class.filter(F.col("tid").isNotNull() & F.col("cno").isNotNull())
-            .select("tid", "cno").distinct())
+def stage_teaches(raw_class: DataFrame, sort_col: str | None = None) -> DataFrame:
+    return distinct_sorted(raw_class.filter(F.col("tid").isNotNull() & F.col("cno").isNotNull())
+                           .select("tid", "cno"), sort_col)
 
 
-def stage_takes_temp(enrolments: DataFrame) -> DataFrame:
-    return (enrolments.filter(F.col("sid").isNotNull() & F.col("cno").isNotNull())
-            .select("sid", "cno", "grade").distinct())
+def stage_takes_temp(enrolments: DataFrame, sort_col: str | None = None) -> DataFrame:
+    return distinct_sorted(enrolments.filter(F.col("sid").isNotNull() & F.col("cno").isNotNull())
+                           .select("sid", "cno", "grade"), sort_col)
 
 
 # ---------------------------------------------------------------------------
@@ -278,13 +283,13 @@ def upsert_students(existing: DataFrame, batch: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def staged_tables(current_student: DataFrame, new_student: DataFrame, raw_class: DataFrame) -> dict[str, DataFrame]:
-    """The five staging frames, keyed by table name."""
+    """The five staging frames, keyed by table name, each in its stored order."""
     return {
         "Student_Temp": stage_student_temp(current_student, new_student),
-        "Teacher_Temp": stage_teacher_temp(raw_class),
-        "Class": stage_class(raw_class),
-        "Teaches": stage_teaches(raw_class),
-        "Takes_Temp": stage_takes_temp(current_student),
+        "Teacher_Temp": stage_teacher_temp(raw_class, "tid"),
+        "Class": stage_class(raw_class, "cno"),
+        "Teaches": stage_teaches(raw_class, "tid"),
+        "Takes_Temp": stage_takes_temp(current_student, "sid"),
     }
 
 
@@ -298,10 +303,22 @@ STAGED_LAYOUT = {
 }
 
 
+def distinct_sorted(rows: DataFrame, sort_col: str | None) -> DataFrame:
+    """Distinct rows, stored in ascending ``sort_col`` order, with one shuffle.
+
+    The rows are range-partitioned on ``sort_col`` first; that partitioning
+    already groups equal rows, so the distinct and the sort both run inside
+    the partitions and the output files are in global order.  (A distinct
+    followed by ``orderBy`` would shuffle twice.)
+    """
+    if not sort_col:
+        return rows.distinct()
+    return rows.repartitionByRange(sort_col).distinct().sortWithinPartitions(sort_col)
+
+
 def store_sorted(df: DataFrame, name: str, schema: str, sort_col: str | None, mode: str = "errorifexists") -> DataFrame:
-    """Write a staged table; with ``sort_col`` the stored files are in ascending
-    order of that column (a range-partitioned sort, one shuffle)."""
-    out = df.orderBy(sort_col) if sort_col else df
+    """Write a staged table (already distinct) whose files are ordered by ``sort_col``."""
+    out = df.sortWithinPartitions(sort_col) if sort_col else df
     return write_table(out, name, schema, mode=mode)
 
 
@@ -409,28 +426,33 @@ class CollegeInputs:
 
     @property
     def students(self) -> DataFrame:
-        return clean_students(self.student_temp)
+        """Cleaned students.  Computed from all student rows without the staging
+        distinct: repeats cannot change a group's smallest row, so one shuffle
+        (the per-sid minimum) is enough."""
+        return clean_students(student_rows(self.enrolments, self.new_students))
 
     @property
     def teachers(self) -> DataFrame:
-        return clean_teachers(self.teacher_temp)
+        """Cleaned teachers, likewise without the staging distinct."""
+        return clean_teachers(self.raw_class.filter(F.col("tid").isNotNull()).select("tid", "instructor", "dept"))
 
 
-def _stage_job(name: str, build):
+def _stage_job(name: str):
     def job(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
         dataset = dataset or fresh_dataset(spark, "college")
-        schema, sort_col = STAGED_LAYOUT[name]
-        return store_sorted(build(CollegeInputs(spark, data_dir)), f"{dataset}.{name}", schema, sort_col)
+        inputs = CollegeInputs(spark, data_dir)
+        frames = staged_tables(inputs.enrolments, inputs.new_students, inputs.raw_class)
+        return store_sorted(frames[name], f"{dataset}.{name}", *STAGED_LAYOUT[name])
     job.__name__ = f"stage_{name.lower()}_job"
     job.__doc__ = f"Stage ``{name}`` from the raw tables in ``data_dir`` and store it."
     return job
 
 
-stage_student_temp_job = _stage_job("Student_Temp", lambda c: c.student_temp)
-stage_teacher_temp_job = _stage_job("Teacher_Temp", lambda c: c.teacher_temp)
-stage_class_job = _stage_job("Class", lambda c: c.staged_class)
-stage_teaches_job = _stage_job("Teaches", lambda c: c.teaches)
-stage_takes_temp_job = _stage_job("Takes_Temp", lambda c: c.takes_temp)
+stage_student_temp_job = _stage_job("Student_Temp")
+stage_teacher_temp_job = _stage_job("Teacher_Temp")
+stage_class_job = _stage_job("Class")
+stage_teaches_job = _stage_job("Teaches")
+stage_takes_temp_job = _stage_job("Takes_Temp")
 
 
 def clean_students_job(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
@@ -438,7 +460,7 @@ def clean_students_job(spark: SparkSession, data_dir: str, dataset: str | None =
     dataset = dataset or fresh_dataset(spark, "college")
     inputs = CollegeInputs(spark, data_dir)
     unreadable_birth_dates(inputs.student_temp).write.parquet(work_dir(spark, "unreadable-dob"))
-    return write_table(clean_students(inputs.student_temp), f"{dataset}.Student", STUDENT_SCHEMA)
+    return write_table(inputs.students, f"{dataset}.Student", STUDENT_SCHEMA)
 
 
 def clean_teachers_job(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
@@ -446,7 +468,7 @@ def clean_teachers_job(spark: SparkSession, data_dir: str, dataset: str | None =
     dataset = dataset or fresh_dataset(spark, "college")
     inputs = CollegeInputs(spark, data_dir)
     unsplittable_teachers(inputs.teacher_temp).write.parquet(work_dir(spark, "unsplittable-instructor"))
-    return write_table(clean_teachers(inputs.teacher_temp), f"{dataset}.Teacher", TEACHER_SCHEMA)
+    return write_table(inputs.teachers, f"{dataset}.Teacher", TEACHER_SCHEMA)
 
 
 def clean_takes_job(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
@@ -473,9 +495,8 @@ def incremental_student_upsert_job(spark: SparkSession, data_dir: str, dataset:
     """Build ``Student`` from current enrolments alone, then merge the new students into it."""
     dataset = dataset or fresh_dataset(spark, "college")
     inputs = CollegeInputs(spark, data_dir)
-    current = inputs.enrolments.select("sid", "fname", "lname", "dob").distinct()
     table = f"{dataset}.Student"
-    write_table(clean_students(current), table, STUDENT_SCHEMA)
+    write_table(clean_students(inputs.enrolments.select("sid", "fname", "lname", "dob")), table, STUDENT_SCHEMA)
     return merge_students(spark, table, inputs.new_students)
 
 
