@@ -304,16 +304,20 @@ STAGED_LAYOUT = {
 
 
 def distinct_sorted(rows: DataFrame, sort_col: str | None) -> DataFrame:
-    """Distinct rows, stored in ascending ``sort_col`` order, with one shuffle.
-
-    The rows are range-partitioned on ``sort_col`` first; that partitioning
-    already groups equal rows, so the distinct and the sort both run inside
-    the partitions and the output files are in global order.  (A distinct
-    followed by ``orderBy`` would shuffle twice.)
+    """Distinct rows, stored in ascending ``sort_col`` order.
+
+    Two shuffles, each chosen for skew: the distinct is a hash aggregate that
+    collapses repeated rows on every partition before its shuffle (a row
+    copied a million times moves once per partition), and the sort then
+    range-partitions the distinct rows on ``sort_col`` *and the remaining
+    columns*, so a sort key with a large share of the rows is split over
+    several partitions instead of landing in one (the order among equal
+    ``sort_col`` values is not part of the result).
     """
+    distinct = rows.distinct()
     if not sort_col:
-        return rows.distinct()
-    return rows.repartitionByRange(sort_col).distinct().sortWithinPartitions(sort_col)
+        return distinct
+    return distinct.orderBy(sort_col, *[c for c in rows.columns if c != sort_col])
 
 
 def store_sorted(df: DataFrame, name: str, schema: str, sort_col: str | None, mode: str = "errorifexists") -> DataFrame:

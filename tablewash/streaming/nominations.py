@@ -19,11 +19,16 @@ from pyspark.sql.streaming import StreamingQuery
 from ..plans.awards import acting_counts, parse_award_lines
 
 
-def read_line_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
-    """A stream of ``line`` rows from the files arriving in ``source_dir``."""
+def read_line_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet",
+                     max_files_per_trigger: int = 1000) -> DataFrame:
+    """A stream of ``line`` rows from the files arriving in ``source_dir``.
+
+    ``max_files_per_trigger`` bounds the size of each micro-batch.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "text":
-        return spark.readStream.text(source_dir).withColumnRenamed("value", "line")
-    return spark.readStream.schema("line string").format(fmt).load(source_dir)
+        return reader.text(source_dir).withColumnRenamed("value", "line")
+    return reader.schema("line string").format(fmt).load(source_dir)
 
 
 def start_acting_counts(spark: SparkSession, source_dir: str, counts_dir: str, malformed_dir: str,

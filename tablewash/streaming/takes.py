@@ -32,9 +32,16 @@ def repaired_takes_stream(enrolments: DataFrame, staged_class: DataFrame) -> Dat
 
 
 def start_takes_repair(spark: SparkSession, source_dir: str, staged_class: DataFrame, table_path: str,
-                       checkpoint_dir: str, fmt: str = "parquet", trigger: dict | None = None) -> StreamingQuery:
-    """Start appending repaired enrolments from ``source_dir`` to ``table_path``."""
-    rows = spark.readStream.schema(ENROLMENT_SCHEMA).format(fmt).load(source_dir)
+                       checkpoint_dir: str, fmt: str = "parquet", trigger: dict | None = None,
+                       max_files_per_trigger: int = 1000) -> StreamingQuery:
+    """Start appending repaired enrolments from ``source_dir`` to ``table_path``.
+
+    ``max_files_per_trigger`` bounds each micro-batch, and with it the rows
+    any one deduplication task receives in a batch (repeated copies of one
+    row all hash to the same state partition).
+    """
+    rows = (spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+            .schema(ENROLMENT_SCHEMA).format(fmt).load(source_dir))
     trigger = trigger or {"processingTime": "10 seconds"}
     return (repaired_takes_stream(rows, staged_class).writeStream.format("parquet").outputMode("append")
             .option("path", table_path).option("checkpointLocation", checkpoint_dir)

@@ -103,3 +103,25 @@ def test_rebuild_college_is_repeatable_and_refuses_raw(spark, sf001):
     assert first == second
     for t in first:
         assert sorted(map(tuple, spark.table(f"{out}.{t}").collect()), key=repr) == tables[t]
+
+
+def test_staged_tables_are_stored_in_key_order(spark, sf001):
+    import pandas as pd
+
+    from tablewash.plans import college
+
+    for job, col in [(college.stage_teacher_temp_job, "tid"), (college.stage_class_job, "cno"),
+                     (college.stage_teaches_job, "tid"), (college.stage_takes_temp_job, "sid")]:
+        table = job(spark, sf001)
+        files = sorted(f for f in table.inputFiles() if f.endswith(".parquet"))
+        stored = pd.concat([pd.read_parquet(f.removeprefix("file:")) for f in files], ignore_index=True)
+        keys = stored[col].tolist()
+        assert len(keys) == table.count()
+        assert keys == sorted(keys), col
+
+
+def test_nomination_view_is_largest_first(spark, sf001):
+    from tablewash.plans import awards
+
+    counts = [r.nomination_count for r in awards.nomination_view_job(spark, sf001).collect()]
+    assert counts == sorted(counts, reverse=True)
