@@ -20,6 +20,11 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
+# The same code points as a plain string, for trimming by character set.
+WHITESPACE_CHARS = "".join(
+    map(chr, [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+              0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+
 # Runs of letters, or runs of anything else: the pieces title case works on.
 LETTER_RUNS = r"\p{L}+|\P{L}+"
 
@@ -34,9 +39,10 @@ def regex_literal(text: str) -> str:
 def strip(col: ColumnOrName) -> Column:
     """Remove leading and trailing Unicode white space (tabs and CR included).
 
-    ``trim`` only removes spaces, so a regular expression is used instead.
+    Plain ``trim`` only removes spaces; ``btrim`` with the full White_Space
+    set removes them all, without the cost of a regular expression.
     """
-    return F.regexp_replace(as_column(col), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(as_column(col), F.lit(WHITESPACE_CHARS))
 
 
 def split_fields(col: ColumnOrName, sep: str) -> Column:
