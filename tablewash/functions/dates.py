@@ -25,15 +25,26 @@ def reorder_slashed_date(col: ColumnOrName) -> Column:
     return F.when(c.contains("/"), reordered).otherwise(c)
 
 
+# A slashed spelling whose first three parts are month, day and a four-digit
+# year (parts after the third are ignored).  Matching it is the same as
+# reordering the parts and then requiring the ISO-like shape.
+SLASHED_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(/.*)?$"
+
+
 def normalize_date(col: ColumnOrName) -> Column:
     """Read a birth-date spelling as a DATE, NULL when it is not a real day.
 
-    Accepts ``YYYY-M-D`` (months and days padded or not) and ``M/D/YYYY``;
-    two-digit years, partial dates and impossible days such as ``02/30``
-    give NULL.
+    Text with ``/`` is read as month/day/year (``reorder_slashed_date``),
+    other text as it is; the result must be a four-digit year, a one- or
+    two-digit month and day, and a real calendar day.  So ``1/5/1999`` and
+    ``1999-1-5`` are read, while two-digit years, partial dates and
+    impossible days such as ``02/30`` give NULL.  Written as anchored
+    regular expressions so each value is parsed once.
     """
-    text = reorder_slashed_date(col)
-    return F.when(text.rlike(ISO_LIKE_DATE), text.try_cast("date"))
+    c = as_column(col)
+    iso = (F.when(c.rlike(SLASHED_DATE), F.regexp_replace(c, SLASHED_DATE, "$3-$1-$2"))
+           .when(~c.contains("/") & c.rlike(ISO_LIKE_DATE), c))
+    return iso.try_cast("date")
 
 
 def date_is_readable(raw: ColumnOrName, parsed: Column) -> Column:

@@ -72,12 +72,26 @@ def test_category_tests(spark, category, acting, roles, in_view):
     ("08/1998", None),
     ("", None),
     ("1999-01-05 junk", None),
+    ("1/5/19999", None),
+    ("1//1999", None),
+    ("a/b/1999", None),
+    ("13/1/1999", None),
+    ("2/29/2000", dt.date(2000, 2, 29)),
+    ("2/29/1900", None),
     (None, None),
 ])
 def test_normalize_date(spark, raw, expected):
     assert one_column(spark, [raw]).select(normalize_date("v")).first()[0] == expected
 
 
+def test_slashed_dates_are_reordered_by_parts(spark):
+    from tablewash.functions import reorder_slashed_date
+
+    df = one_column(spark, ["08/22/1998", "1/5/1999", "1/5/1999/x", "1999-01-05", "08/1998", None])
+    got = [r[0] for r in df.select(reorder_slashed_date("v")).collect()]
+    assert got == ["1998-08-22", "1999-1-5", "1999-1-5", "1999-01-05", None, None]
+
+
 # Names below are made up for the test.
 @pytest.mark.parametrize("instructor, fname, lname", [
     ("LOVELACE,ADA", "Ada", "Lovelace"),
