@@ -461,7 +461,7 @@ tagged_role_rows_job = _on_nominations(tagged_role_rows)
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each job returns, over tables named
+# Expected-result SQL (DuckDB) stating what each job returns, over tables named
 # ``award_lines`` and ``nominations``.  Tests compare the jobs with these.
 # ---------------------------------------------------------------------------
 

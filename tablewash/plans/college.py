@@ -538,7 +538,7 @@ department_full_names_job = _on_inputs(lambda c: department_full_names(c.raw_cla
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each job returns, over tables named
+# Expected-result SQL (DuckDB) stating what each job returns, over tables named
 # ``enrolments``, ``new_students`` and ``class_offerings``.
 # ---------------------------------------------------------------------------
 

@@ -192,7 +192,7 @@ staff_per_food_job = _on_both(staff_per_food)
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over tables named ``restaurants`` and ``employees``.
+# Expected-result SQL (DuckDB) over tables named ``restaurants`` and ``employees``.
 # ---------------------------------------------------------------------------
 
 def _strip_sql(expr: str) -> str:

@@ -53,7 +53,7 @@ def cs_class_count_history_job(spark: SparkSession, data_dir: str, dataset: str
     return log
 
 
-# Reference SQL (DuckDB) over a table named ``class_offerings``.
+# Expected-result SQL (DuckDB) over a table named ``class_offerings``.
 CLASS_ROW_COUNT_SQL = "SELECT count(*) AS count FROM class_offerings"
 
 # Two runs of the CS count log on an unchanged catalogue.

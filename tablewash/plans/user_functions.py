@@ -119,7 +119,7 @@ def multi_output_roles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-# Reference SQL (DuckDB): what the user functions must return.
+# Expected-result SQL (DuckDB): what the user functions must return.
 ACTING_PAIRS_SQL = """
 SELECT entity AS name, CAST(1 AS BIGINT) AS one FROM nominations
 WHERE contains(category, 'ACTOR') OR contains(category, 'ACTRESS')"""

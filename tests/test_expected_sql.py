@@ -1,4 +1,4 @@
-"""Every job with a stated result equals its DuckDB reference SQL, row for row
+"""Every job with a stated result equals its DuckDB expected-result SQL, row for row
 (as a multiset), on the sf0.01 tables and on the tables with odd rows."""
 
 import os
@@ -81,7 +81,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_equals_reference_sql(spark, name, folder):
+def test_job_equals_expected_sql(spark, name, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     job, sql = CASES[name]
     result = job(spark, data_dir)
