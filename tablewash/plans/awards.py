@@ -235,6 +235,21 @@ def title_cased_entities(nominations: DataFrame) -> DataFrame:
     return distinct.select("entity", title_case("entity").alias("title"))
 
 
+def category_year_gaps(nominations: DataFrame) -> DataFrame:
+    """``category, year``: years inside a category's first-to-last year span
+    in which it has no nomination, a sign of a missing section of an export.
+
+    The span of each category is expanded with ``sequence`` (bounded by the
+    number of years, not rows) and anti-joined with the distinct
+    (category, year) pairs present.
+    """
+    present = (nominations.filter(F.col("category").isNotNull() & F.col("year").isNotNull())
+               .select("category", "year").distinct())
+    spans = present.groupBy("category").agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
+    every_year = spans.select("category", F.explode(F.sequence("lo", "hi")).alias("year"))
+    return every_year.join(present, ["category", "year"], "left_anti")
+
+
 def frequent_acting_nominees(nominations: DataFrame, support: float = 0.001,
                              error: float = 0.0001) -> DataFrame:
     """Acting entities holding at least ``support`` of the acting rows.
@@ -456,6 +471,7 @@ entity_nomination_groups_job = _on_nominations(entity_nomination_groups)
 nomination_totals_job = _on_nominations(nomination_totals)
 category_counts_job = _on_nominations(category_counts)
 title_cased_entities_job = _on_nominations(title_cased_entities)
+category_year_gaps_job = _on_nominations(category_year_gaps)
 acting_rows_job = _on_nominations(acting_rows)
 tagged_role_rows_job = _on_nominations(tagged_role_rows)
 
@@ -600,3 +616,12 @@ TAGGED_ROLE_ROWS_SQL = """
 SELECT *, 'actor' AS role FROM nominations WHERE contains(category, 'ACTOR')
 UNION ALL
 SELECT *, 'actress' AS role FROM nominations WHERE contains(category, 'ACTRESS')"""
+
+CATEGORY_YEAR_GAPS_SQL = """
+WITH present AS (
+  SELECT DISTINCT category, year FROM nominations WHERE category IS NOT NULL AND year IS NOT NULL),
+spans AS (SELECT category, min(year) AS lo, max(year) AS hi FROM present GROUP BY category)
+SELECT category, CAST(year AS BIGINT) AS year FROM (
+  SELECT category, unnest(range(lo, hi + 1)) AS year FROM spans)
+EXCEPT
+SELECT category, year FROM present"""

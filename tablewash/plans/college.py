@@ -254,6 +254,26 @@ def split_instructor_names(raw_class: DataFrame) -> DataFrame:
                            name_is_splittable("instructor").alias("splittable"))
 
 
+def teacher_name_spellings(raw_class: DataFrame) -> DataFrame:
+    """Teachers whose name is written in several ways in the catalogue.
+
+    One row per tid with at least two distinct non-NULL instructor texts:
+    ``spellings`` is their number, ``variants`` the sorted texts, and
+    ``names`` the number of distinct (first, last) names they clean to
+    (unsplittable spellings excluded) -- 1 means the cleaning reconciles
+    every spelling.
+    """
+    rows = (raw_class.filter(F.col("tid").isNotNull() & F.col("instructor").isNotNull())
+            .select("tid", "instructor").distinct())
+    named = rows.withColumn("name", split_person_name("instructor"))
+    grouped = named.groupBy("tid").agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.array_sort(F.collect_list("instructor")).alias("variants"),
+        F.count_distinct("name").alias("names"),
+    )
+    return grouped.filter(F.col("spellings") >= 2)
+
+
 def department_full_names(raw_class: DataFrame) -> DataFrame:
     per_course = raw_class.groupBy("dept", "cno").agg(F.count(F.lit(1)).alias("n"))
     per_dept = per_course.groupBy("dept").agg(F.count("cno").alias("courses"))
@@ -535,6 +555,7 @@ student_teacher_links_job = _on_inputs(lambda c: student_teacher_links(c.takes,
 normalized_dob_values_job = _on_inputs(lambda c: normalized_dob_values(c.enrolments))
 split_instructor_names_job = _on_inputs(lambda c: split_instructor_names(c.raw_class))
 department_full_names_job = _on_inputs(lambda c: department_full_names(c.raw_class))
+teacher_name_spellings_job = _on_inputs(lambda c: teacher_name_spellings(c.raw_class))
 
 
 # ---------------------------------------------------------------------------
@@ -691,3 +712,11 @@ FROM (SELECT DISTINCT instructor FROM class_offerings WHERE instructor IS NOT NU
 DEPARTMENT_FULL_NAMES_SQL = f"""
 SELECT dept, any_value({_DEPT}) AS dept_name, count(DISTINCT cno) AS courses
 FROM class_offerings GROUP BY dept"""
+
+TEACHER_NAME_SPELLINGS_SQL = f"""
+WITH spellings AS (
+  SELECT DISTINCT tid, instructor FROM class_offerings WHERE tid IS NOT NULL AND instructor IS NOT NULL)
+SELECT tid, count(*) AS spellings, list_sort(list(instructor)) AS variants,
+       count(DISTINCT CASE WHEN len({_NAME_PARTS}) >= 2
+                           THEN {{'fname': {_title_sql(_FIRST)}, 'lname': {_title_sql(_LAST)}}} END) AS names
+FROM spellings GROUP BY tid HAVING count(*) >= 2"""

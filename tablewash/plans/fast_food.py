@@ -60,6 +60,14 @@ def restaurants_per_food(restaurants: DataFrame) -> DataFrame:
     return menu_items(restaurants).groupBy("food").agg(F.count(F.lit(1)).alias("restaurants"))
 
 
+def repeated_menu_items(restaurants: DataFrame) -> DataFrame:
+    """``id, food, listed``: menu items a restaurant lists more than once
+    (after trimming; empty items ignored), with how often."""
+    items = explode_items(restaurants.select("id", "serves"), "serves", ",", "food", ["id"])
+    counts = items.groupBy("id", "food").agg(F.count(F.lit(1)).alias("listed"))
+    return counts.filter(F.col("listed") >= 2)
+
+
 def payroll_per_employer(employees: DataFrame) -> DataFrame:
     """Per employed_at (NULL is one group): headcount, paid staff, total, min, max."""
     return employees.groupBy("employed_at").agg(
@@ -182,6 +190,7 @@ def _on_restaurants(fn):
 
 menu_size_per_restaurant_job = _on_restaurants(menu_size_per_restaurant)
 restaurants_per_food_job = _on_restaurants(restaurants_per_food)
+repeated_menu_items_job = _on_restaurants(repeated_menu_items)
 payroll_per_employer_job = _on_employees(payroll_per_employer)
 top_paid_per_restaurant_job = _on_employees(top_paid_per_restaurant)
 approx_salary_quantiles_job = _on_employees(approx_salary_quantiles)
@@ -260,3 +269,9 @@ GROUP BY i.food"""
 DUPLICATE_EMPLOYEE_RECORDS_SQL = """
 SELECT employed_at, salary, fname, lname, count(*) AS copies
 FROM employees GROUP BY employed_at, salary, fname, lname HAVING count(*) >= 2"""
+
+REPEATED_MENU_ITEMS_SQL = f"""
+SELECT id, food, count(*) AS listed FROM (
+  SELECT id, {_strip_sql('part')} AS food
+  FROM (SELECT id, unnest(string_split(serves, ',')) AS part FROM restaurants WHERE serves IS NOT NULL))
+WHERE food <> '' GROUP BY id, food HAVING count(*) >= 2"""

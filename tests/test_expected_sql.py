@@ -34,6 +34,7 @@ CASES = {
     "title_cased": (awards.title_cased_entities_job, awards.TITLE_CASED_ENTITIES_SQL),
     "acting_rows": (awards.acting_rows_job, awards.ACTING_ROWS_SQL),
     "tagged_roles": (awards.tagged_role_rows_job, awards.TAGGED_ROLE_ROWS_SQL),
+    "category_year_gaps": (awards.category_year_gaps_job, awards.CATEGORY_YEAR_GAPS_SQL),
     "student_temp": (college.stage_student_temp_job, college.STUDENT_TEMP_SQL),
     "teacher_temp": (college.stage_teacher_temp_job, college.TEACHER_TEMP_SQL),
     "staged_class": (college.stage_class_job, college.STAGED_CLASS_SQL),
@@ -59,11 +60,13 @@ CASES = {
     "dob_values": (college.normalized_dob_values_job, college.NORMALIZED_DOB_VALUES_SQL),
     "instructor_names": (college.split_instructor_names_job, college.SPLIT_INSTRUCTOR_NAMES_SQL),
     "department_names": (college.department_full_names_job, college.DEPARTMENT_FULL_NAMES_SQL),
+    "teacher_name_spellings": (college.teacher_name_spellings_job, college.TEACHER_NAME_SPELLINGS_SQL),
     "restaurant_foods": (fast_food.restaurant_foods_job, fast_food.RESTAURANT_FOODS_SQL),
     "mean_salary": (fast_food.mean_salary_job, fast_food.MEAN_SALARY_SQL),
     "mean_salary_text": (fast_food.mean_salary_text_round_trip_job, fast_food.MEAN_SALARY_SQL),
     "menu_size": (fast_food.menu_size_per_restaurant_job, fast_food.MENU_SIZE_PER_RESTAURANT_SQL),
     "restaurants_per_food": (fast_food.restaurants_per_food_job, fast_food.RESTAURANTS_PER_FOOD_SQL),
+    "repeated_menu_items": (fast_food.repeated_menu_items_job, fast_food.REPEATED_MENU_ITEMS_SQL),
     "payroll": (fast_food.payroll_per_employer_job, fast_food.PAYROLL_PER_EMPLOYER_SQL),
     "orphan_employees": (fast_food.orphan_employees_job, fast_food.ORPHAN_EMPLOYEES_SQL),
     "top_paid": (fast_food.top_paid_per_restaurant_job, fast_food.TOP_PAID_PER_RESTAURANT_SQL),
