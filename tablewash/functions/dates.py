@@ -31,20 +31,32 @@ def reorder_slashed_date(col: ColumnOrName) -> Column:
 SLASHED_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(/.*)?$"
 
 
-def normalize_date(col: ColumnOrName) -> Column:
+def normalize_date(col: ColumnOrName, on_error: str = "null") -> Column:
     """Read a birth-date spelling as a DATE, NULL when it is not a real day.
 
     Text with ``/`` is read as month/day/year (``reorder_slashed_date``),
     other text as it is; the result must be a four-digit year, a one- or
     two-digit month and day, and a real calendar day.  So ``1/5/1999`` and
     ``1999-1-5`` are read, while two-digit years, partial dates and
-    impossible days such as ``02/30`` give NULL.  Written as anchored
-    regular expressions so each value is parsed once.
+    impossible days such as ``02/30`` give NULL -- or, with
+    ``on_error="raise"``, fail the job.  Written as anchored regular
+    expressions so each value is parsed once.
     """
     c = as_column(col)
     iso = (F.when(c.rlike(SLASHED_DATE), F.regexp_replace(c, SLASHED_DATE, "$3-$1-$2"))
            .when(~c.contains("/") & c.rlike(ISO_LIKE_DATE), c))
-    return iso.try_cast("date")
+    parsed = iso.try_cast("date")
+    return on_error_guard(c, parsed, on_error, "unreadable date")
+
+
+def on_error_guard(raw: Column, result: Column, on_error: str, what: str) -> Column:
+    """``result``; with ``on_error="raise"`` a non-NULL input giving NULL fails the job."""
+    if on_error == "null":
+        return result
+    if on_error != "raise":
+        raise ValueError("on_error must be 'null' or 'raise'")
+    failure = F.raise_error(F.concat(F.lit(f"{what}: "), raw.cast("string")))
+    return F.when(raw.isNotNull() & result.isNull(), failure).otherwise(result)
 
 
 def date_is_readable(raw: ColumnOrName, parsed: Column) -> Column:

@@ -11,11 +11,11 @@ from .tables import (
     snapshot,
     write_table,
 )
-from .text import parse_delimited, read_json_lines, read_lines, split_lines, write_lines
+from .text import parse_delimited, read_delimited, read_json_lines, read_lines, split_lines, write_lines
 
 __all__ = [
     "append_or_create", "backup_tables", "conform", "create_dataset", "create_table_as",
-    "create_view", "insert_select", "parse_delimited", "read_json_lines", "read_lines",
+    "create_view", "insert_select", "parse_delimited", "read_delimited", "read_json_lines", "read_lines",
     "read_table_file", "register_file_table", "reset_dataset", "run_folder", "snapshot",
     "split_lines", "write_lines", "write_table",
 ]

@@ -66,3 +66,29 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str)
     struct_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     parsed = lines.select(F.from_json("value", struct_schema, {"mode": "FAILFAST"}).alias("r"))
     return parsed.select("r.*")
+
+
+def read_delimited(spark: SparkSession, path: str, columns: Sequence[str], sep: str = "\t",
+                   on_error: str = "quarantine", quarantine_path: str | None = None) -> DataFrame:
+    """Read text files as delimited records named by ``columns``.
+
+    ``on_error`` says what happens to a line with too few fields:
+    ``"quarantine"`` writes it (text and field count) to ``quarantine_path``
+    and leaves it out, ``"skip"`` leaves it out, ``"raise"`` fails the job.
+    """
+    parsed, malformed = parse_delimited(read_lines(spark, path), columns, sep)
+    if on_error == "quarantine":
+        if not quarantine_path:
+            raise ValueError("on_error='quarantine' needs a quarantine_path")
+        malformed.write.mode("errorifexists").parquet(quarantine_path)
+        return parsed
+    if on_error == "skip":
+        return parsed
+    if on_error != "raise":
+        raise ValueError("on_error must be 'quarantine', 'skip' or 'raise'")
+    n = len(columns)
+    split = split_lines(read_lines(spark, path), sep)
+    checked = split.withColumn("_parts", F.when(
+        F.size("_parts") < n, F.raise_error(F.concat(F.lit("malformed line: "), F.col("line")))
+    ).otherwise(F.col("_parts")))
+    return checked.select(*[F.get(F.col("_parts"), i).alias(name) for i, name in enumerate(columns)])

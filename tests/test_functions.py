@@ -152,3 +152,13 @@ def test_nulls_propagate(spark):
     df = one_column(spark, [None])
     row = df.select(strip("v"), title_case("v"), normalize_date("v"), F.lit(1)).first()
     assert row[:3] == (None, None, None)
+
+
+def test_on_error_raise_fails_on_malformed_values(spark):
+    df = one_column(spark, ["02/30/1999"])
+    with pytest.raises(Exception, match="unreadable date"):
+        df.select(normalize_date("v", on_error="raise")).collect()
+    with pytest.raises(Exception, match="cannot be split"):
+        one_column(spark, ["plato"]).select(split_person_name("v", on_error="raise")).collect()
+    ok = one_column(spark, ["1/5/1999", None]).select(normalize_date("v", on_error="raise")).collect()
+    assert [r[0] for r in ok] == [dt.date(1999, 1, 5), None]

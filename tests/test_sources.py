@@ -125,3 +125,26 @@ def test_nomination_view_is_largest_first(spark, sf001):
 
     counts = [r.nomination_count for r in awards.nomination_view_job(spark, sf001).collect()]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_insert_select_appends_to_named_columns(spark, dataset):
+    from tablewash.sources import insert_select
+
+    write_table(spark.createDataFrame([(1,)], "count bigint"), f"{dataset}.log")
+    stored = insert_select(spark.createDataFrame([(5,)], "n bigint"), f"{dataset}.log", ["count"])
+    assert sorted(r["count"] for r in stored.collect()) == [1, 5]
+
+
+def test_read_delimited_modes(spark):
+    from tablewash.sources import read_delimited
+
+    folder = work_dir(spark, "delimited")
+    # Made-up lines, one of them malformed on purpose.
+    spark.createDataFrame([("a\tb",), ("c",)], "value string").write.text(folder)
+    quarantine = work_dir(spark, "quarantine")
+    good = read_delimited(spark, folder, ["x", "y"], quarantine_path=quarantine)
+    assert [tuple(r) for r in good.collect()] == [("a", "b")]
+    assert [tuple(r) for r in spark.read.parquet(quarantine).collect()] == [("c", 1)]
+    assert read_delimited(spark, folder, ["x", "y"], on_error="skip").count() == 1
+    with pytest.raises(Exception, match="malformed line"):
+        read_delimited(spark, folder, ["x", "y"], on_error="raise").collect()
