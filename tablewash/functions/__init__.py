@@ -1,4 +1,4 @@
-"""Column expressions: each takes and returns a ``Column`` and stays in the JVM."""
+"""Column expressions: each takes and returns a ``Column``; all but ``nfc`` are built-in Spark expressions."""
 
 from .dates import date_is_readable, normalize_date, reorder_slashed_date
 from .unicode import nfc
