@@ -28,8 +28,8 @@ from ..functions.text import map_values, to_bigint_or_null
 from ..operators.aggregate import dedup_by_key
 from ..operators.integrity import find_orphans, flag_exists, repair_foreign_key
 from ..operators.sketches import approx_distinct_by_key
-from ..session import work_dir
-from ..sources.catalog import register_file_table, reset_dataset
+from ..session import unique_name, work_dir
+from ..sources.catalog import create_dataset, create_view, drop_dataset, register_file_table
 from ..sources.tables import create_table_as, read_table_file, write_table
 from ._datasets import fresh_dataset
 
@@ -363,8 +363,8 @@ def clean_college(spark: SparkSession, dataset: str, quarantine_dir: str | None
     student_temp = spark.table(f"{dataset}.Student_Temp")
     teacher_temp = spark.table(f"{dataset}.Teacher_Temp")
     if quarantine_dir:
-        unreadable_birth_dates(student_temp).write.mode("overwrite").parquet(f"{quarantine_dir}/unreadable_dob")
-        unsplittable_teachers(teacher_temp).write.mode("overwrite").parquet(f"{quarantine_dir}/unsplittable_instructor")
+        unreadable_birth_dates(student_temp).write.parquet(f"{quarantine_dir}/{dataset}/unreadable_dob")
+        unsplittable_teachers(teacher_temp).write.parquet(f"{quarantine_dir}/{dataset}/unsplittable_instructor")
     return {
         "Student": write_table(clean_students(student_temp), f"{dataset}.Student", STUDENT_SCHEMA),
         "Teacher": write_table(clean_teachers(teacher_temp), f"{dataset}.Teacher", TEACHER_SCHEMA),
@@ -382,16 +382,32 @@ def table_row_counts(spark: SparkSession, dataset: str, tables: list[str]) -> Da
 
 def rebuild_college(spark: SparkSession, raw_dataset: str, out_dataset: str, location: str | None = None,
                     quarantine_dir: str | None = None) -> DataFrame:
-    """Empty ``out_dataset``, write the five staged tables, then the three cleaned
-    ones from the stored staged tables.  Safe to repeat: every run starts from an
-    empty dataset, so a rerun or a restart after a failure gives the same tables.
+    """Rebuild the five staged and three cleaned tables and publish them in ``out_dataset``.
+
+    Each run writes into a new build dataset: the five staged tables first,
+    then the three cleaned tables from the staged tables as stored.  Only
+    when all eight are written are the names in ``out_dataset`` (created if
+    absent) pointed at them, as views.  So a rerun gives the same tables, a
+    run stopped part way leaves the published tables untouched, and no data
+    written by an earlier run is deleted.  A failed build's own dataset is
+    dropped.
     """
     if out_dataset.lower() == raw_dataset.lower():
-        raise ValueError("the output dataset must differ from the raw dataset: it is emptied first")
-    reset_dataset(spark, out_dataset, location)
-    stage_college(spark, raw_dataset, out_dataset)
-    clean_college(spark, out_dataset, quarantine_dir)
-    return table_row_counts(spark, out_dataset, [*STAGED_LAYOUT, "Student", "Teacher", "Takes"])
+        raise ValueError("the output dataset must differ from the raw dataset")
+    build = unique_name(f"{out_dataset}_build")
+    create_dataset(spark, build, location=f"{location.rstrip('/')}/{build}" if location else None)
+    try:
+        stage_college(spark, raw_dataset, build)
+        clean_college(spark, build, quarantine_dir)
+    except Exception:
+        drop_dataset(spark, build)
+        raise
+    create_dataset(spark, out_dataset, location=f"{location.rstrip('/')}/{out_dataset}" if location else None,
+                   if_not_exists=True)
+    tables = [*STAGED_LAYOUT, "Student", "Teacher", "Takes"]
+    for t in tables:
+        create_view(spark, f"{out_dataset}.{t}", f"SELECT * FROM `{build}`.`{t}`")
+    return table_row_counts(spark, out_dataset, tables)
 
 
 def backup_college(spark: SparkSession, raw_dataset: str, backup_dataset: str, location: str | None = None) -> DataFrame:
@@ -508,8 +524,6 @@ def rebuild_college_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def college_backup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..session import unique_name
-
     raw = register_raw_college(spark, data_dir)
     backup = unique_name("college_bkp")
     return backup_college(spark, raw, backup, work_dir(spark, backup))

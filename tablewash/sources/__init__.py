@@ -1,6 +1,6 @@
 """Sources and sinks: text lines, delimited files, catalog tables, datasets and views."""
 
-from .catalog import backup_tables, create_dataset, create_view, register_file_table, reset_dataset
+from .catalog import backup_tables, create_dataset, create_view, drop_dataset, register_file_table, reset_dataset
 from .tables import (
     append_or_create,
     conform,
@@ -15,7 +15,7 @@ from .text import parse_delimited, read_delimited, read_json_lines, read_lines,
 
 __all__ = [
     "append_or_create", "backup_tables", "conform", "create_dataset", "create_table_as",
-    "create_view", "insert_select", "parse_delimited", "read_delimited", "read_json_lines", "read_lines",
+    "create_view", "drop_dataset", "insert_select", "parse_delimited", "read_delimited", "read_json_lines", "read_lines",
     "read_table_file", "register_file_table", "reset_dataset", "run_folder", "snapshot",
     "split_lines", "write_lines", "write_table",
 ]

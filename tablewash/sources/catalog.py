@@ -13,17 +13,37 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+# Databases created by this process; only these may be dropped again.
+_CREATED_HERE: set[str] = set()
+
+
 def create_dataset(spark: SparkSession, name: str, location: str | None = None,
                    if_not_exists: bool = False) -> None:
     """Create a database, optionally at an explicit storage location."""
+    existed = spark.catalog.databaseExists(name)
     clause = " IF NOT EXISTS" if if_not_exists else ""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE{clause} {_quote(name)}{where}")
+    if not existed:
+        _CREATED_HERE.add(name.lower())
 
 
-def reset_dataset(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Drop a database with all its tables, if it exists, and recreate it empty."""
+def drop_dataset(spark: SparkSession, name: str) -> None:
+    """Drop a database with its tables -- only one this process created itself.
+
+    A database that existed before, or that came from elsewhere, is never
+    dropped: that would delete data this run did not write.
+    """
+    if name.lower() not in _CREATED_HERE:
+        raise PermissionError(f"{name} was not created by this process; it is not dropped")
     spark.sql(f"DROP DATABASE IF EXISTS {_quote(name)} CASCADE")
+    _CREATED_HERE.discard(name.lower())
+
+
+def reset_dataset(spark: SparkSession, name: str, location: str | None = None) -> None:
+    """Empty a database this process created (drop and recreate), or create it if absent."""
+    if spark.catalog.databaseExists(name):
+        drop_dataset(spark, name)
     create_dataset(spark, name, location)
 
 

@@ -3,10 +3,12 @@
 The stream is a folder that receives files of lines (Parquet with a ``line``
 column, or plain text).  Each line is parsed exactly as the batch job does;
 acting lines are counted per name in Spark's state store, and every
-micro-batch stores the counts that changed, under ``batch=<id>``.  A replayed
-batch after a restart has the same id and the same input files (both are in
-the checkpoint), so it overwrites its own folder with the same rows: the
-stored counts neither lose nor double-count lines.  Malformed lines go to a
+micro-batch appends the counts that changed, tagged with its batch id.
+The current count of a name is the one from its latest batch.  A batch
+replayed after a restart has the same id and the same input files (both are
+in the checkpoint), so it appends the same rows again, which cannot change
+any name's latest count: the stored counts neither lose nor double-count
+lines, and nothing is ever deleted.  Malformed lines go to a
 file sink, which is exactly-once by its own log.
 """
 
@@ -43,7 +45,7 @@ def start_acting_counts(spark: SparkSession, source_dir: str, counts_dir: str, m
     counts = acting_counts(parsed)
 
     def store_changes(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{counts_dir.rstrip('/')}/batch={batch_id}")
+        changed.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(counts_dir)
 
     trigger = trigger or {"processingTime": "10 seconds"}
     counting = (counts.writeStream.outputMode("update").foreachBatch(store_changes)

@@ -148,3 +148,27 @@ def test_read_delimited_modes(spark):
     assert read_delimited(spark, folder, ["x", "y"], on_error="skip").count() == 1
     with pytest.raises(Exception, match="malformed line"):
         read_delimited(spark, folder, ["x", "y"], on_error="raise").collect()
+
+
+def test_datasets_made_elsewhere_are_never_dropped(spark):
+    from tablewash.sources import drop_dataset
+
+    name = unique_name("elsewhere")
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{work_dir(spark, name)}'")
+    with pytest.raises(PermissionError):
+        reset_dataset(spark, name)
+    with pytest.raises(PermissionError):
+        drop_dataset(spark, name)
+    assert spark.catalog.databaseExists(name)
+
+
+def test_rebuild_publishes_views_and_keeps_earlier_builds(spark, sf001):
+    raw = register_raw_college(spark, sf001)
+    out = unique_name("college")
+    rebuild_college(spark, raw, out, work_dir(spark, out))
+    first_builds = {d.name for d in spark.catalog.listDatabases() if d.name.startswith(f"{out}_build")}
+    rebuild_college(spark, raw, out, work_dir(spark, out))
+    builds = {d.name for d in spark.catalog.listDatabases() if d.name.startswith(f"{out}_build")}
+    assert first_builds < builds and len(builds) == 2
+    assert {t.name.lower() for t in spark.catalog.listTables(out)} == {
+        "student_temp", "teacher_temp", "class", "teaches", "takes_temp", "student", "teacher", "takes"}
