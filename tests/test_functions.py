@@ -117,6 +117,7 @@ def test_department_names(spark):
 
 
 def test_title_case_examples(spark):
+    # Made-up names for the test.
     df = one_column(spark, ["o'neil,mary-jane", "ANNA LEE ", "émile", "a1b", "", None])
     got = [r[0] for r in df.select(title_case("v")).collect()]
     assert got == ["O'Neil,Mary-Jane", "Anna Lee ", "ÉMile", "A1B", "", None]

@@ -34,6 +34,7 @@ def test_explode_delimited(spark):
 
 
 def test_dedup_keeps_one_whole_row_per_key(spark):
+    # Made-up student rows for the test.
     rows = [("s1", "Bo", "Zed", None), ("s1", "Al", None, "2000-01-01"), ("s1", "Al", "Ash", "1999-01-01"),
             (None, "Cy", "X", None), (None, "Cy", "W", None), ("s2", None, "Y", None)]
     df = spark.createDataFrame(rows, "sid string, fname string, lname string, dob string")
