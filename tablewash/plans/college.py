@@ -199,12 +199,17 @@ def students_without_enrolment(students: DataFrame, takes: DataFrame) -> DataFra
 
 
 def conflicting_student_records(student_temp: DataFrame) -> DataFrame:
-    """Student ids with several staged rows: their surnames and distinct dates."""
+    """Student ids with several staged rows: their surnames and distinct dates.
+
+    Distinct values are gathered as sets (merged per partition) rather than
+    with a distinct count, which would make Spark expand every row once per
+    distinct aggregate.
+    """
     dated = students_with_dates(student_temp).filter(F.col("sid").isNotNull())
     grouped = dated.groupBy("sid").agg(
         F.count(F.lit(1)).alias("records"),
         F.array_sort(F.collect_set("lname")).alias("lnames"),
-        F.count_distinct("dob").alias("dobs"),
+        F.size(F.collect_set("dob")).cast("bigint").alias("dobs"),
     )
     return grouped.filter(F.col("records") >= 2)
 
@@ -269,7 +274,7 @@ def teacher_name_spellings(raw_class: DataFrame) -> DataFrame:
     grouped = named.groupBy("tid").agg(
         F.count(F.lit(1)).alias("spellings"),
         F.array_sort(F.collect_list("instructor")).alias("variants"),
-        F.count_distinct("name").alias("names"),
+        F.size(F.collect_set("name")).cast("bigint").alias("names"),
     )
     return grouped.filter(F.col("spellings") >= 2)
 
