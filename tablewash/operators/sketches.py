@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -65,7 +66,7 @@ def heavy_hitters(df: DataFrame, col: str, support: float, error: float, out: st
     returned and none below ``support - error``.  NULL is never an item but
     its rows count in ``N``.
     """
-    capacity = int(1.0 / error)
+    capacity = math.ceil(1.0 / error)
     summary = frequent_items(df, col, capacity, out)
     total = df.agg(F.count(F.lit(1))).scalar()
     return summary.filter(F.col(out) >= F.lit(support - error) * total)
