@@ -89,8 +89,8 @@ def _key_converter(field: T.StructField):
 
 
 def _key_segments(frame: pd.DataFrame, keys: Sequence[str]):
-    """Yield ``(row positions, first row position)`` for each distinct key,
-    NULL keys forming one group; a stable sort on combined key codes."""
+    """Yield the row positions of each distinct key (NULL keys form one
+    group), found by a stable sort on combined key codes."""
     codes = np.zeros(len(frame), dtype=np.int64)
     for k in keys:
         c, uniques = pd.factorize(frame[k], use_na_sentinel=False)
@@ -114,7 +114,8 @@ def combine_per_key(df: DataFrame, keys: Sequence[str], value: str,
     combine, so a key holding a third of all rows is spread over all
     partitions.  The states are then hash-partitioned by key and stage two
     merges and finishes them.  Every value reaches ``partial`` exactly once;
-    NULL keys form one group.
+    NULL keys form one group.  Each task holds one input partition's key and
+    value columns (or one partition's states), never a whole group.
     """
     import pickle
 
@@ -128,8 +129,12 @@ def combine_per_key(df: DataFrame, keys: Sequence[str], value: str,
         return tuple(conv(frame[k].iloc[row]) for k, conv in zip(keys, converters))
 
     def first_stage(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(batches), ignore_index=True)
-        values = frame[value] if len(frame) else None
+        parts = list(batches)
+        if not parts:
+            yield _records([], [*keys, "_state"])
+            return
+        frame = pd.concat(parts, ignore_index=True)
+        values = frame[value]
         rows = []
         for positions in _key_segments(frame, keys):
             state = partial(values.iloc[positions])
@@ -137,8 +142,12 @@ def combine_per_key(df: DataFrame, keys: Sequence[str], value: str,
         yield _records(rows, [*keys, "_state"])
 
     def second_stage(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(batches), ignore_index=True)
-        blobs = frame["_state"].to_numpy() if len(frame) else None
+        parts = list(batches)
+        if not parts:
+            yield _records([], out_schema.names)
+            return
+        frame = pd.concat(parts, ignore_index=True)
+        blobs = frame["_state"].to_numpy()
         rows = []
         for positions in _key_segments(frame, keys):
             state = merge([pickle.loads(blobs[p]) for p in positions])

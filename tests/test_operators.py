@@ -88,3 +88,13 @@ def test_union_distinct_treats_nulls_as_equal(spark):
     a = spark.createDataFrame([("x", None), ("x", None)], "a string, b string")
     b = spark.createDataFrame([("x", None), (None, "x")], "a string, b string")
     assert union_distinct(a, b).count() == 2
+
+
+def test_combine_per_key_handles_empty_partitions_and_null_keys(spark):
+    from tablewash.operators import combine_per_key
+
+    df = spark.createDataFrame([(1, 2), (None, 4), (1, 6)], "k bigint, v bigint").repartition(9)
+    out = combine_per_key(df, ["k"], "v", lambda s: int(s.sum()), sum, lambda t: t, "k bigint, total bigint")
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted([(1, 8), (None, 4)], key=repr)
+    empty = combine_per_key(df.filter("v > 100"), ["k"], "v", lambda s: 0, sum, lambda t: t, "k bigint, total bigint")
+    assert empty.count() == 0
