@@ -29,7 +29,7 @@ from ..operators.aggregate import dedup_by_key
 from ..operators.integrity import find_orphans, flag_exists, repair_foreign_key
 from ..operators.sketches import approx_distinct_by_key
 from ..session import unique_name, work_dir
-from ..sources.catalog import create_dataset, create_view, drop_dataset, register_file_table
+from ..sources.catalog import backup_tables, create_dataset, create_view, drop_dataset, register_file_table
 from ..sources.tables import read_table_file, write_table
 from ._datasets import fresh_dataset
 
@@ -417,8 +417,6 @@ def rebuild_college(spark: SparkSession, raw_dataset: str, out_dataset: str, loc
 
 def backup_college(spark: SparkSession, raw_dataset: str, backup_dataset: str, location: str | None = None) -> DataFrame:
     """Copy the three raw tables into a new backup dataset under the same names."""
-    from ..sources.catalog import backup_tables
-
     tables = list(RAW_TABLES)
     backup_tables(spark, raw_dataset, backup_dataset, tables, location)
     return table_row_counts(spark, backup_dataset, tables)
