@@ -178,6 +178,25 @@ def grade_distribution_per_course(takes: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("rows").cast("double") / total.cast("double"))
 
 
+def course_grade_shift(takes: DataFrame) -> DataFrame:
+    """How each course's grade shares differ from the college-wide shares.
+
+    One row per (cno, grade) of the repaired enrolments (NULL grade is a
+    grade): ``share`` is the pair's rows over the course's rows,
+    ``college_share`` the grade's rows over all rows, and ``shift`` their
+    difference.  Both totals come from the small per-(cno, grade) counts, so
+    only one shuffle touches the enrolment rows.
+    """
+    counts = takes.groupBy("cno", "grade").agg(F.count(F.lit(1)).alias("rows"))
+    per_grade = counts.groupBy("grade").agg(F.sum("rows").alias("grade_rows"))
+    per_grade = per_grade.withColumn("all_rows", F.sum("grade_rows").over(Window.partitionBy()))
+    joined = counts.join(per_grade, counts["grade"].eqNullSafe(per_grade["grade"])).drop(per_grade["grade"])
+    share = F.col("rows").cast("double") / F.sum("rows").over(Window.partitionBy("cno")).cast("double")
+    college_share = F.col("grade_rows").cast("double") / F.col("all_rows").cast("double")
+    return joined.select("cno", "grade", "rows", share.alias("share"), college_share.alias("college_share")) \
+        .withColumn("shift", F.col("share") - F.col("college_share"))
+
+
 def student_course_load(takes: DataFrame, staged_class: DataFrame) -> DataFrame:
     """Per student: distinct courses, known courses, and the credits of the known ones.
 
@@ -562,6 +581,7 @@ orphans_before_repair_job = _on_inputs(lambda c: orphan_enrolments(c.takes_temp,
 orphans_after_repair_job = _on_inputs(lambda c: orphan_enrolments(c.takes, c.staged_class))
 course_enrolment_counts_job = _on_inputs(lambda c: course_enrolment_counts(c.takes, c.staged_class))
 grade_distribution_per_course_job = _on_inputs(lambda c: grade_distribution_per_course(c.takes))
+course_grade_shift_job = _on_inputs(lambda c: course_grade_shift(c.takes))
 student_course_load_job = _on_inputs(lambda c: student_course_load(c.takes, c.staged_class))
 students_without_enrolment_job = _on_inputs(lambda c: students_without_enrolment(c.students, c.takes))
 conflicting_student_records_job = _on_inputs(lambda c: conflicting_student_records(c.student_temp))
@@ -737,3 +757,12 @@ SELECT tid, count(*) AS spellings, list_sort(list(instructor)) AS variants,
        count(DISTINCT CASE WHEN len({_NAME_PARTS}) >= 2
                            THEN {{'fname': {_title_sql(_FIRST)}, 'lname': {_title_sql(_LAST)}}} END) AS names
 FROM spellings GROUP BY tid HAVING count(*) >= 2"""
+
+COURSE_GRADE_SHIFT_SQL = _college_sql("""
+SELECT cno, grade, rows, share, college_share, share - college_share AS shift FROM (
+  SELECT c.cno, c.grade, c.rows,
+         CAST(c.rows AS DOUBLE) / CAST(sum(c.rows) OVER (PARTITION BY c.cno) AS DOUBLE) AS share,
+         CAST(g.grade_rows AS DOUBLE) / CAST((SELECT count(*) FROM takes) AS DOUBLE) AS college_share
+  FROM (SELECT cno, grade, count(*) AS rows FROM takes GROUP BY cno, grade) AS c
+  JOIN (SELECT grade, count(*) AS grade_rows FROM takes GROUP BY grade) AS g
+    ON c.grade IS NOT DISTINCT FROM g.grade)""")

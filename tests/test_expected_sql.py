@@ -51,6 +51,7 @@ CASES = {
     "orphans_after": (college.orphans_after_repair_job, college.ORPHANS_AFTER_REPAIR_SQL),
     "course_enrolments": (college.course_enrolment_counts_job, college.COURSE_ENROLMENT_COUNTS_SQL),
     "grade_distribution": (college.grade_distribution_per_course_job, college.GRADE_DISTRIBUTION_PER_COURSE_SQL),
+    "course_grade_shift": (college.course_grade_shift_job, college.COURSE_GRADE_SHIFT_SQL),
     "student_course_load": (college.student_course_load_job, college.STUDENT_COURSE_LOAD_SQL),
     "without_enrolment": (college.students_without_enrolment_job, college.STUDENTS_WITHOUT_ENROLMENT_SQL),
     "conflicting_students": (college.conflicting_student_records_job, college.CONFLICTING_STUDENT_RECORDS_SQL),
