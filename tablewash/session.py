@@ -50,7 +50,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     is read from the session.  Only when it is unset (a bare local session)
     is a private folder created and registered in its place.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) only have the setting.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
