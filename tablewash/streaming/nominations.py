@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.awards import acting_counts, parse_award_lines
+from . import use_state_store
 
 
 def read_line_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet",
@@ -35,12 +36,13 @@ def read_line_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet",
 
 def start_acting_counts(spark: SparkSession, source_dir: str, counts_dir: str, malformed_dir: str,
                         checkpoint_dir: str, fmt: str = "parquet",
-                        trigger: dict | None = None) -> list[StreamingQuery]:
+                        trigger: dict | None = None, state_store: str | None = "rocksdb") -> list[StreamingQuery]:
     """Start the two streaming queries (counts and quarantine); returns both.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"availableNow": True}`` to process what has arrived and stop).
     """
+    use_state_store(spark, state_store)
     parsed, malformed = parse_award_lines(read_line_stream(spark, source_dir, fmt))
     counts = acting_counts(parsed)
 
