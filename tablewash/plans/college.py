@@ -29,8 +29,10 @@ from ..operators.aggregate import dedup_by_key
 from ..operators.integrity import find_orphans, flag_exists, repair_foreign_key
 from ..operators.sketches import approx_distinct_by_key
 from ..session import unique_name, work_dir
-from ..sources.catalog import backup_tables, create_dataset, create_view, drop_dataset, register_file_table
-from ..sources.tables import read_table_file, write_table
+from ..sources.catalog import (
+    backup_tables, create_dataset, create_view, drop_dataset, register_file_table, table_property,
+)
+from ..sources.tables import append_or_create, read_table_file, write_table
 from ._datasets import fresh_dataset
 
 # Department codes that are expanded to full names; other values pass through.
@@ -551,23 +553,68 @@ def college_backup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return backup_college(spark, raw, backup, work_dir(spark, backup))
 
 
-def incremental_student_upsert_job(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
-    """Build ``Student`` from current enrolments alone, then merge the new students into it."""
-    dataset = dataset or fresh_dataset(spark, "college")
-    inputs = CollegeInputs(spark, data_dir)
-    table = f"{dataset}.Student"
-    write_table(clean_students(inputs.enrolments.select("sid", "fname", "lname", "dob")), table, STUDENT_SCHEMA)
-    return merge_students(spark, table, inputs.new_students)
+def student_view_sql(log_table: str) -> str:
+    """One row per sid over a student log: the smallest by fname, lname, dob,
+    NULLs last (NULL sids form one group).  ``row_number() = 1`` is planned
+    as a group limit applied on every partition before the shuffle."""
+    return f"""
+        SELECT sid, fname, lname, dob FROM (
+          SELECT sid, fname, lname, dob,
+                 row_number() OVER (PARTITION BY sid ORDER BY fname ASC NULLS LAST, lname ASC NULLS LAST,
+                                                            dob ASC NULLS LAST) AS _pick
+          FROM {log_table})
+        WHERE _pick = 1"""
+
+
+# View property naming the log table behind a ``Student`` view.
+STUDENT_LOG_PROPERTY = "student_log"
+
+
+def _publish_student_view(spark: SparkSession, dataset: str, log_name: str) -> DataFrame:
+    return create_view(spark, f"{dataset}.Student", student_view_sql(f"`{dataset}`.`{log_name}`"),
+                       {STUDENT_LOG_PROPERTY: log_name})
+
+
+def create_student_table(spark: SparkSession, dataset: str, students: DataFrame) -> DataFrame:
+    """Store cleaned students as an append-only ``Student_log`` with the view
+    ``Student`` (one row per sid) over it."""
+    write_table(students, f"{dataset}.Student_log", STUDENT_SCHEMA, mode="errorifexists")
+    return _publish_student_view(spark, dataset, "Student_log")
 
 
-def merge_students(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` into the stored student table and return the stored table.
+def merge_students(spark: SparkSession, dataset: str, batch: DataFrame) -> DataFrame:
+    """Merge newly admitted students into the ``Student`` view of ``dataset`` by sid.
 
-    The merged rows are checkpointed to the shared checkpoint folder before
-    the table is replaced, so the rewrite never reads the files it deletes.
+    The batch's rows, dates rendered as ``YYYY-MM-DD`` and read by the
+    cleaning rule, are appended to the log behind the view; the view keeps
+    each sid's smallest row, so the result equals cleaning the union of old
+    and new rows.  A merge costs one append of the batch, and merging the
+    same batch again cannot change the view (the same rows compete again).
     """
-    merged = upsert_students(spark.table(table), batch).checkpoint(eager=True)
-    return write_table(merged, table, STUDENT_SCHEMA)
+    cleaned = batch.select("sid", "fname", "lname", normalize_date(F.col("dob").cast("string")).alias("dob"))
+    log_name = table_property(spark, f"{dataset}.Student", STUDENT_LOG_PROPERTY)
+    if log_name is None:
+        raise ValueError(f"{dataset}.Student is not a student log view (see create_student_table)")
+    append_or_create(cleaned, f"{dataset}.{log_name}", STUDENT_SCHEMA)
+    return spark.table(f"{dataset}.Student")
+
+
+def compact_students(spark: SparkSession, dataset: str) -> DataFrame:
+    """Write the current view rows as a new, compact log and point ``Student`` at it.
+
+    Earlier logs stay in place for their owner to archive or drop.
+    """
+    version = unique_name("Student_log")
+    write_table(spark.table(f"{dataset}.Student"), f"{dataset}.{version}", STUDENT_SCHEMA, mode="errorifexists")
+    return _publish_student_view(spark, dataset, version)
+
+
+def incremental_student_upsert_job(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
+    """Build ``Student`` from current enrolments alone, then merge the new students into it."""
+    dataset = dataset or fresh_dataset(spark, "college")
+    inputs = CollegeInputs(spark, data_dir)
+    create_student_table(spark, dataset, clean_students(inputs.enrolments.select("sid", "fname", "lname", "dob")))
+    return merge_students(spark, dataset, inputs.new_students)
 
 
 def _on_inputs(fn):

@@ -53,12 +53,23 @@ def register_file_table(spark: SparkSession, name: str, path: str, fmt: str = "p
     return spark.table(name)
 
 
-def create_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+def create_view(spark: SparkSession, name: str, query: str, properties: dict[str, str] | None = None) -> DataFrame:
     """A catalog view: the query is evaluated again on every read."""
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {query}")
+    props = ""
+    if properties:
+        props = " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in properties.items()) + ")"
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)}{props} AS {query}")
     return spark.table(name)
 
 
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """One property of a table or view, or None when it is not set."""
+    for row in spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect():
+        if row[0] == key:
+            return row[1]
+    return None
+
+
 def backup_tables(spark: SparkSession, source: str, target: str, tables: Sequence[str],
                   location: str | None = None) -> dict[str, DataFrame]:
     """Copy tables from one database into another under the same names.

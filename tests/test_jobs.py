@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tablewash.plans import awards, college
 from tablewash.session import work_dir
-from tablewash.sources import write_table
 from tablewash.plans._datasets import fresh_dataset
 
 
@@ -15,16 +14,17 @@ def rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_student_upsert_is_idempotent(spark, odd):
+def test_student_upsert_is_idempotent_and_compacts(spark, odd):
     inputs = college.CollegeInputs(spark, odd)
     dataset = fresh_dataset(spark, "upsert")
-    table = f"{dataset}.Student"
-    write_table(college.clean_students(inputs.enrolments.select("sid", "fname", "lname", "dob")), table,
-                college.STUDENT_SCHEMA)
-    once = rows(college.merge_students(spark, table, inputs.new_students))
-    twice = rows(college.merge_students(spark, table, inputs.new_students))
+    college.create_student_table(spark, dataset, college.clean_students(
+        inputs.enrolments.select("sid", "fname", "lname", "dob")))
+    once = rows(college.merge_students(spark, dataset, inputs.new_students))
+    twice = rows(college.merge_students(spark, dataset, inputs.new_students))
     assert once == twice
     assert once == rows(inputs.students)
+    assert rows(college.compact_students(spark, dataset)) == once
+    assert rows(college.merge_students(spark, dataset, inputs.new_students)) == once
 
 
 def test_snapshot_job_dumps_every_stage_under_one_run_folder(spark, sf001):
