@@ -413,7 +413,8 @@ def rebuild_college(spark: SparkSession, raw_dataset: str, out_dataset: str, loc
     Each run writes into a new build dataset: the five staged tables first,
     then the three cleaned tables from the staged tables as stored.  Only
     when all eight are written are the names in ``out_dataset`` (created if
-    absent) pointed at them, as views.  So a rerun gives the same tables, a
+    absent) pointed at them, as views.  Build datasets live under
+    ``location``, or under the shared checkpoint folder when none is given.  So a rerun gives the same tables, a
     run stopped part way leaves the published tables untouched, and no data
     written by an earlier run is deleted.  A failed build's own dataset is
     dropped.
@@ -421,7 +422,7 @@ def rebuild_college(spark: SparkSession, raw_dataset: str, out_dataset: str, loc
     if out_dataset.lower() == raw_dataset.lower():
         raise ValueError("the output dataset must differ from the raw dataset")
     build = unique_name(f"{out_dataset}_build")
-    create_dataset(spark, build, location=f"{location.rstrip('/')}/{build}" if location else None)
+    create_dataset(spark, build, location=f"{location.rstrip('/')}/{build}" if location else work_dir(spark, build))
     try:
         stage_college(spark, raw_dataset, build)
         clean_college(spark, build, quarantine_dir)
