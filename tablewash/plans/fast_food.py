@@ -129,6 +129,31 @@ def approx_salary_quantiles(employees: DataFrame, accuracy: int = 10000) -> Data
     return approx_quantiles_by_key(rows, ["employed_at"], "salary", [0.5, 0.9], ["p50", "p90"], accuracy)
 
 
+def salary_outliers(employees: DataFrame, fence: float = 1.5, min_paid: int = 4,
+                    accuracy: int = 10000) -> DataFrame:
+    """Employee records whose salary lies outside their employer's Tukey fences.
+
+    Per employer with at least ``min_paid`` non-NULL salaries, ``q1`` and
+    ``q3`` are approximate quartiles (Greenwald-Khanna, rank error at most
+    n / ``accuracy``; exact for smaller groups); a record is an outlier when
+    its salary is below ``q1 - fence * (q3 - q1)`` or above
+    ``q3 + fence * (q3 - q1)``.  The quartiles are one small row per
+    employer, joined back to the records, so the hot employer is never
+    gathered into one task.
+    """
+    paid = employees.filter(F.col("employed_at").isNotNull() & F.col("salary").isNotNull())
+    quartiles = (paid.groupBy("employed_at")
+                 .agg(F.percentile_approx("salary", [0.25, 0.75], accuracy).alias("_q"),
+                      F.count(F.lit(1)).alias("_n"))
+                 .filter(F.col("_n") >= min_paid)
+                 .select("employed_at", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")))
+    spread = F.col("q3") - F.col("q1")
+    joined = paid.join(quartiles, "employed_at")
+    outside = (F.col("salary") < F.col("q1") - F.lit(fence) * spread) | \
+              (F.col("salary") > F.col("q3") + F.lit(fence) * spread)
+    return joined.filter(outside).select("employed_at", "fname", "lname", "salary", "q1", "q3")
+
+
 def duplicate_employee_records(employees: DataFrame) -> DataFrame:
     counts = employees.groupBy("employed_at", "salary", "fname", "lname").agg(F.count(F.lit(1)).alias("copies"))
     return counts.filter(F.col("copies") >= 2)
@@ -195,6 +220,7 @@ payroll_per_employer_job = _on_employees(payroll_per_employer)
 top_paid_per_restaurant_job = _on_employees(top_paid_per_restaurant)
 approx_salary_quantiles_job = _on_employees(approx_salary_quantiles)
 duplicate_employee_records_job = _on_employees(duplicate_employee_records)
+salary_outliers_job = _on_employees(salary_outliers)
 orphan_employees_job = _on_both(orphan_employees)
 city_payroll_job = _on_both(city_payroll)
 staff_per_food_job = _on_both(staff_per_food)

@@ -101,3 +101,23 @@ def test_late_lines_match_a_sequential_scan(spark, odd):
         "line", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row_index"))
     small_chunks = sorted(tuple(r) for r in late_lines(positioned, chunk_rows=97).collect())
     assert small_chunks == expected
+
+
+def test_salary_outliers_match_exact_quartiles_on_small_groups(spark, odd):
+    from tablewash.plans.fast_food import salary_outliers
+
+    path = os.path.join(odd, "employees.parquet")
+    pdf = pd.read_parquet(path).dropna(subset=["employed_at", "salary"])
+    expected = Counter()
+    for key, group in pdf.groupby("employed_at"):
+        ordered = sorted(group["salary"].tolist())
+        n = len(ordered)
+        if n < 4:
+            continue
+        q1, q3 = ordered[math.ceil(0.25 * n) - 1], ordered[math.ceil(0.75 * n) - 1]
+        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        for row in group.itertuples():
+            if row.salary < lo or row.salary > hi:
+                expected[(int(key), row.fname, row.lname, int(row.salary), q1, q3)] += 1
+    got = Counter(tuple(r) for r in salary_outliers(spark.read.parquet(path)).collect())
+    assert got == expected
