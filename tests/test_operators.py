@@ -98,3 +98,18 @@ def test_combine_per_key_handles_empty_partitions_and_null_keys(spark):
     assert sorted(map(tuple, out.collect()), key=repr) == sorted([(1, 8), (None, 4)], key=repr)
     empty = combine_per_key(df.filter("v > 100"), ["k"], "v", lambda s: 0, sum, lambda t: t, "k bigint, total bigint")
     assert empty.count() == 0
+
+
+def test_python_backed_operators_accept_empty_inputs(spark):
+    from tablewash.operators import flat_map, frequent_items, heavy_hitters, map_with_side_input, multi_output
+
+    empty = spark.createDataFrame([], "k string, v bigint")
+    assert frequent_items(empty, "k", 10).count() == 0
+    assert heavy_hitters(empty, "k", 0.1, 0.01).count() == 0
+    assert flat_map(empty, lambda r: [{"k": r["k"]}], "k string").count() == 0
+    outputs = multi_output(empty, lambda r: [("a", {"k": r["k"]})], ["a", "b"], "k string")
+    assert outputs["a"].count() == 0 and outputs["b"].count() == 0
+    side = spark.createDataFrame([], "key string")
+    same = map_with_side_input(spark.createDataFrame([("x", 1)], "k string, v bigint"), side, "key",
+                               lambda batch, values: batch, "k string, v bigint")
+    assert [tuple(r) for r in same.collect()] == [("x", 1)]
