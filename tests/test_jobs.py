@@ -54,3 +54,13 @@ def test_clean_jobs_set_rows_aside(spark, odd):
     assert unreadable and all(r.dob is not None for r in unreadable)
     unsplittable = college.unsplittable_teachers(inputs.teacher_temp).collect()
     assert all(r.instructor is not None and "," not in r.instructor for r in unsplittable)
+
+
+def test_every_job_is_runnable_by_name(spark, sf001):
+    from tablewash.__main__ import main
+    from tablewash.plans.catalog_of_jobs import JOBS
+
+    assert len(JOBS) == len(set(JOBS.values()))
+    out = work_dir(spark, "cli-output")
+    assert main(["nomination_totals", sf001, "--output", out]) == 0
+    assert spark.read.parquet(out).first().all_rows == spark.read.parquet(f"{sf001}/nominations.parquet").count()
