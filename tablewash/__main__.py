@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
-    spark-submit --py-files tablewash.zip -m tablewash <job> <data_dir> [--output PATH] [--show N]
-    python -m tablewash <job> <data_dir> --output /shared/results/<job>
+    python -m tablewash <job> <data_dir> [--output PATH] [--show N]
+    python -m tablewash --list
 
 ``data_dir`` holds the input tables as ``<table>.parquet``.  With
 ``--output`` the job's result is written there as Parquet (the folder must
