@@ -99,22 +99,32 @@ def tagged_role_rows(rows: DataFrame) -> DataFrame:
     return tag_rows(rows, role_conditions(), "role")
 
 
+def _retitle(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Re-key per-text counts by title case and add them up.
+
+    Counting per raw text first (a partial aggregate) means title case, an
+    interpreted expression, runs once per distinct text, not once per line.
+    """
+    titled = counts.withColumn("name", title_case("name"))
+    return titled.groupBy(*keys).agg(F.sum("nominations").alias("nominations"))
+
+
 def role_counts(parsed: DataFrame, title: bool = False) -> DataFrame:
     """``role, name, nominations`` in one pass over the rows.
 
-    With ``title`` the entity is title-cased first, which merges spellings
-    that differ only in letter case.
+    With ``title`` the entity is title-cased, which merges spellings that
+    differ only in letter case.
     """
-    name = title_case("entity") if title else F.col("entity")
-    tagged = tag_rows(parsed.select(name.alias("name"), "category"), role_conditions(), "role")
-    return tagged.groupBy("role", "name").agg(F.count(F.lit(1)).alias("nominations"))
+    tagged = tag_rows(parsed.select(F.col("entity").alias("name"), "category"), role_conditions(), "role")
+    counts = tagged.groupBy("role", "name").agg(F.count(F.lit(1)).alias("nominations"))
+    return _retitle(counts, ["role", "name"]) if title else counts
 
 
 def single_role_counts(parsed: DataFrame, role: str, title: bool = True) -> DataFrame:
     """``name, nominations`` for one role only."""
-    name = title_case("entity") if title else F.col("entity")
     rows = parsed.filter(contains_any("category", [ROLE_SUBSTRINGS[role]]))
-    return rows.groupBy(name.alias("name")).agg(F.count(F.lit(1)).alias("nominations"))
+    counts = rows.groupBy(F.col("entity").alias("name")).agg(F.count(F.lit(1)).alias("nominations"))
+    return _retitle(counts, ["name"]) if title else counts
 
 
 # ---------------------------------------------------------------------------
