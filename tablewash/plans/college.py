@@ -76,6 +76,8 @@ def stage_student_temp(enrolments: DataFrame, new_students: DataFrame) -> DataFr
 
 
 def stage_teacher_temp(raw_class: DataFrame, sort_col: str | None = None) -> DataFrame:
+    """Distinct (tid, instructor, dept) of offerings with a tid, values as stored;
+    ordered by ``sort_col`` when one is given (as stored: ``tid``)."""
     return distinct_sorted(raw_class.filter(F.col("tid").isNotNull()).select("tid", "instructor", "dept"), sort_col)
 
 
@@ -86,11 +88,14 @@ def stage_class(raw_class: DataFrame, sort_col: str | None = None) -> DataFrame:
 
 
 def stage_teaches(raw_class: DataFrame, sort_col: str | None = None) -> DataFrame:
+    """Distinct (tid, cno) links of offerings with both keys present."""
     return distinct_sorted(raw_class.filter(F.col("tid").isNotNull() & F.col("cno").isNotNull())
                            .select("tid", "cno"), sort_col)
 
 
 def stage_takes_temp(enrolments: DataFrame, sort_col: str | None = None) -> DataFrame:
+    """Distinct (sid, cno, grade) of enrolments with both keys present, keys
+    unrepaired; a NULL grade is a value like any other."""
     return distinct_sorted(enrolments.filter(F.col("sid").isNotNull() & F.col("cno").isNotNull())
                            .select("sid", "cno", "grade"), sort_col)
 
