@@ -636,7 +636,10 @@ course_enrolment_counts_job = _on_inputs(lambda c: course_enrolment_counts(c.tak
 grade_distribution_per_course_job = _on_inputs(lambda c: grade_distribution_per_course(c.takes))
 course_grade_shift_job = _on_inputs(lambda c: course_grade_shift(c.takes))
 student_course_load_job = _on_inputs(lambda c: student_course_load(c.takes, c.staged_class))
-students_without_enrolment_job = _on_inputs(lambda c: students_without_enrolment(c.students, c.takes))
+# Key repair never changes a sid, so the enrolled ids come straight from the
+# enrolments that staging keeps (both keys present), without the repair join.
+students_without_enrolment_job = _on_inputs(lambda c: students_without_enrolment(
+    c.students, c.enrolments.filter(F.col("sid").isNotNull() & F.col("cno").isNotNull())))
 conflicting_student_records_job = _on_inputs(lambda c: conflicting_student_records(c.student_temp))
 teacher_course_load_job = _on_inputs(lambda c: teacher_course_load(c.teaches, c.teachers))
 course_title_conflicts_job = _on_inputs(lambda c: course_title_conflicts(c.staged_class))
