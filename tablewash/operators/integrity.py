@@ -1,10 +1,14 @@
-"""Foreign-key checks against a parent table.
+"""Foreign-key checks against a parent table, safe for hot keys.
 
 The parent is reduced to its distinct keys before every join, so a key that
-the parent lists several times never multiplies rows.  The join strategy is
-left to Spark: a broadcast hash join when the planner (or AQE at run time)
-measures the key set as small, otherwise a sort-merge join whose skewed
-partitions AQE splits.
+the parent lists several times never multiplies rows.  The lookup is then
+*salted*: each probing row gets a salt in ``[0, salt)`` (round robin within
+its partition) and the distinct parent keys are repeated once per salt, so a
+key holding a large share of the probing rows is spread over ``salt``
+partitions when Spark chooses a sort-merge join.  (AQE's own skew-join
+splitting does not apply here, because the deduplicated side feeds the join
+without a shuffle of its own.)  When the repeated key set is small, the
+planner or AQE still broadcasts it from measured sizes; nothing is forced.
 """
 
 from __future__ import annotations
@@ -16,6 +20,29 @@ from pyspark.sql import functions as F
 
 from ..functions.text import prefix_before
 
+# Partitions a hot lookup key is spread over in a sort-merge join.
+LOOKUP_SALT = 16
+
+
+def salted_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, how: str = "inner",
+                salt: int = LOOKUP_SALT) -> DataFrame:
+    """Equi-join ``left[left_on] == right[right_on]`` with the left side salted.
+
+    ``right`` should be the smaller side (distinct keys, or per-key
+    summaries): it is repeated ``salt`` times.  Each left row meets each
+    matching right row exactly once, so results equal the plain join.  The
+    right key column is not kept.
+    """
+    if salt <= 1:
+        keyed = right.withColumnRenamed(right_on, "_right_key")
+        return left.join(keyed, F.col(left_on) == F.col("_right_key"), how).drop("_right_key")
+    salted_left = left.withColumn("_salt", (F.monotonically_increasing_id() % salt).cast("int"))
+    repeated = (right.withColumnRenamed(right_on, "_right_key")
+                .withColumn("_right_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1)))))
+    cond = (F.col(left_on) == F.col("_right_key")) & (F.col("_salt") == F.col("_right_salt"))
+    joined = salted_left.join(repeated, cond, how)
+    return joined.drop("_salt", "_right_key", "_right_salt")
+
 
 def _parent_keys(parent: DataFrame, parent_on: str) -> DataFrame:
     return (parent.select(F.col(parent_on).alias("_parent_key"))
@@ -23,18 +50,18 @@ def _parent_keys(parent: DataFrame, parent_on: str) -> DataFrame:
 
 
 def flag_exists(df: DataFrame, parent: DataFrame, on: str, flag: str = "found",
-                parent_on: str | None = None) -> DataFrame:
+                parent_on: str | None = None, salt: int = LOOKUP_SALT) -> DataFrame:
     """Add a boolean ``flag``: does the row's key occur in the parent?
 
     Never adds or drops rows.  A NULL key is never found.
     """
     keys = _parent_keys(parent, parent_on or on).withColumn("_hit", F.lit(True))
-    joined = df.join(keys, F.col(on) == F.col("_parent_key"), "left")
-    return joined.withColumn(flag, F.coalesce(F.col("_hit"), F.lit(False))).drop("_parent_key", "_hit")
+    joined = salted_join(df, keys, on, "_parent_key", "left", salt)
+    return joined.withColumn(flag, F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
 
 
 def repair_foreign_key(df: DataFrame, parent: DataFrame, on: str, parent_on: str | None = None,
-                       repair: Callable[[Column], Column] | None = None) -> DataFrame:
+                       repair: Callable[[Column], Column] | None = None, salt: int = LOOKUP_SALT) -> DataFrame:
     """Keep keys found in the parent; replace the others by ``repair(key)``.
 
     The default repair cuts the key at its first ``-``.  The repaired key is
@@ -42,13 +69,13 @@ def repair_foreign_key(df: DataFrame, parent: DataFrame, on: str, parent_on: str
     them), and exactly one row comes out per row in.
     """
     repair = repair or (lambda c: prefix_before(c, "-"))
-    flagged = flag_exists(df, parent, on, "_found", parent_on)
+    flagged = flag_exists(df, parent, on, "_found", parent_on, salt)
     fixed = F.when(F.col("_found"), F.col(on)).otherwise(repair(F.col(on)))
     return flagged.withColumn(on, fixed).drop("_found")
 
 
-def find_orphans(df: DataFrame, parent: DataFrame, on: str, parent_on: str | None = None) -> DataFrame:
+def find_orphans(df: DataFrame, parent: DataFrame, on: str, parent_on: str | None = None,
+                 salt: int = LOOKUP_SALT) -> DataFrame:
     """Rows whose non-NULL key matches no parent key (a NULL key refers to nothing)."""
     keys = _parent_keys(parent, parent_on or on)
-    return (df.filter(F.col(on).isNotNull())
-            .join(keys, F.col(on) == F.col("_parent_key"), "left_anti"))
+    return salted_join(df.filter(F.col(on).isNotNull()), keys, on, "_parent_key", "left_anti", salt)
