@@ -295,29 +295,32 @@ def late_lines(positioned: DataFrame, chunk_rows: int = LATE_LINE_CHUNK) -> Data
     on any earlier line.
 
     The running maximum is computed in two levels so no task sees the whole
-    file: a per-chunk summary (small, one row per chunk) gives the maximum
-    year before each chunk, and a window within each chunk gives the maximum
-    before each line of it.
+    file: a per-chunk summary (small, one row per chunk, with the file's line
+    offset folded in) gives the maximum year before each chunk, and a window
+    within each chunk gives the maximum before each line of it.  The only
+    join of line rows is on (file, chunk), so no key holds more than
+    ``chunk_rows`` lines.
     """
     split = split_lines(positioned.select("line", "file", "row_index"))
-    years = (split.filter(F.size("_parts") >= len(AWARD_FIELDS))
-             .select("line", "file", "row_index",
-                     F.get(F.col("_parts"), 0).try_cast("bigint").alias("year"),
-                     (F.col("row_index") / F.lit(chunk_rows)).cast("bigint").alias("chunk"))
-             .filter(F.col("year").isNotNull()))
-    file_rows = positioned.groupBy("file").agg(F.max("row_index").alias("last_index"))
-    file_offsets = file_rows.select(
-        "file",
-        F.coalesce(F.sum(F.col("last_index") + 1).over(
-            Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"))
-    chunks = years.groupBy("file", "chunk").agg(F.max("year").alias("chunk_max"))
-    chunk_before = chunks.select(
-        "file", "chunk",
+    well_formed = F.size("_parts") >= len(AWARD_FIELDS)
+    lines = split.select(
+        "line", "file", "row_index",
+        F.when(well_formed, F.get(F.col("_parts"), 0).try_cast("bigint")).alias("year"),
+        (F.col("row_index") / F.lit(chunk_rows)).cast("bigint").alias("chunk"))
+    # Small tables: one row per chunk, then one per file.
+    chunks = lines.groupBy("file", "chunk").agg(F.max("year").alias("chunk_max"),
+                                               F.max("row_index").alias("last_index"))
+    files = chunks.groupBy("file").agg((F.max("last_index") + 1).alias("n_lines"))
+    offsets = files.select("file", F.coalesce(F.sum("n_lines").over(
+        Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"))
+    chunk_info = chunks.join(offsets, "file").select(
+        "file", "chunk", "offset",
         F.max("chunk_max").over(Window.orderBy("file", "chunk")
                                 .rowsBetween(Window.unboundedPreceding, -1)).alias("max_before_chunk"))
+    # The large side: a running maximum within each chunk (bounded by chunk_rows).
     within = Window.partitionBy("file", "chunk").orderBy("row_index").rowsBetween(Window.unboundedPreceding, -1)
-    running = years.withColumn("max_in_chunk", F.max("year").over(within))
-    joined = running.join(chunk_before, ["file", "chunk"]).join(file_offsets, "file")
+    running = lines.filter(F.col("year").isNotNull()).withColumn("max_in_chunk", F.max("year").over(within))
+    joined = running.join(chunk_info, ["file", "chunk"])
     latest = F.greatest(F.col("max_in_chunk"), F.col("max_before_chunk"))
     return (joined.withColumn("latest_earlier_year", latest)
             .filter(F.col("year") < F.col("latest_earlier_year"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import split_fields, strip
 from ..operators.aggregate import mean_by_key, top_n_per_group
-from ..operators.integrity import find_orphans
+from ..operators.integrity import find_orphans, salted_join
 from ..operators.reshape import explode_delimited, explode_items
 from ..operators.sketches import approx_quantiles_by_key
 from ..session import work_dir
@@ -117,7 +117,7 @@ def staff_per_food(employees: DataFrame, restaurants: DataFrame) -> DataFrame:
     staff = (employees.filter(F.col("employed_at").isNotNull()).groupBy("employed_at")
              .agg(F.count(F.lit(1)).alias("staff")))
     items = menu_items(restaurants)
-    joined = items.join(staff, F.col("id") == F.col("employed_at"), "left")
+    joined = salted_join(items, staff, "id", "employed_at", "left")
     return joined.groupBy("food").agg(
         F.count(F.lit(1)).alias("restaurants"),
         F.coalesce(F.sum("staff"), F.lit(0)).cast("bigint").alias("staff"),
