@@ -25,18 +25,26 @@ LOOKUP_SALT = 16
 
 
 def salted_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, how: str = "inner",
-                salt: int = LOOKUP_SALT) -> DataFrame:
+                salt: int = LOOKUP_SALT, salt_by: str = "position") -> DataFrame:
     """Equi-join ``left[left_on] == right[right_on]`` with the left side salted.
 
     ``right`` should be the smaller side (distinct keys, or per-key
     summaries): it is repeated ``salt`` times.  Each left row meets each
     matching right row exactly once, so results equal the plain join.  The
-    right key column is not kept.
+    right key column is not kept.  ``salt_by="position"`` salts round robin
+    (repeated copies of one row are spread too); ``"hash"`` salts by a hash
+    of the row's columns, for streams, where row positions do not exist.
     """
     if salt <= 1:
         keyed = right.withColumnRenamed(right_on, "_right_key")
         return left.join(keyed, F.col(left_on) == F.col("_right_key"), how).drop("_right_key")
-    salted_left = left.withColumn("_salt", (F.monotonically_increasing_id() % salt).cast("int"))
+    if salt_by == "position":
+        salt_value = F.monotonically_increasing_id() % salt
+    elif salt_by == "hash":
+        salt_value = F.pmod(F.xxhash64(*left.columns), F.lit(salt))
+    else:
+        raise ValueError("salt_by must be 'position' or 'hash'")
+    salted_left = left.withColumn("_salt", salt_value.cast("int"))
     repeated = (right.withColumnRenamed(right_on, "_right_key")
                 .withColumn("_right_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1)))))
     cond = (F.col(left_on) == F.col("_right_key")) & (F.col("_salt") == F.col("_right_salt"))
@@ -50,18 +58,19 @@ def _parent_keys(parent: DataFrame, parent_on: str) -> DataFrame:
 
 
 def flag_exists(df: DataFrame, parent: DataFrame, on: str, flag: str = "found",
-                parent_on: str | None = None, salt: int = LOOKUP_SALT) -> DataFrame:
+                parent_on: str | None = None, salt: int = LOOKUP_SALT, salt_by: str = "position") -> DataFrame:
     """Add a boolean ``flag``: does the row's key occur in the parent?
 
     Never adds or drops rows.  A NULL key is never found.
     """
     keys = _parent_keys(parent, parent_on or on).withColumn("_hit", F.lit(True))
-    joined = salted_join(df, keys, on, "_parent_key", "left", salt)
+    joined = salted_join(df, keys, on, "_parent_key", "left", salt, salt_by)
     return joined.withColumn(flag, F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
 
 
 def repair_foreign_key(df: DataFrame, parent: DataFrame, on: str, parent_on: str | None = None,
-                       repair: Callable[[Column], Column] | None = None, salt: int = LOOKUP_SALT) -> DataFrame:
+                       repair: Callable[[Column], Column] | None = None, salt: int = LOOKUP_SALT,
+                       salt_by: str = "position") -> DataFrame:
     """Keep keys found in the parent; replace the others by ``repair(key)``.
 
     The default repair cuts the key at its first ``-``.  The repaired key is
@@ -69,7 +78,7 @@ def repair_foreign_key(df: DataFrame, parent: DataFrame, on: str, parent_on: str
     them), and exactly one row comes out per row in.
     """
     repair = repair or (lambda c: prefix_before(c, "-"))
-    flagged = flag_exists(df, parent, on, "_found", parent_on, salt)
+    flagged = flag_exists(df, parent, on, "_found", parent_on, salt, salt_by)
     fixed = F.when(F.col("_found"), F.col(on)).otherwise(repair(F.col(on)))
     return flagged.withColumn(on, fixed).drop("_found")
 

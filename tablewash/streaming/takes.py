@@ -28,7 +28,8 @@ ENROLMENT_SCHEMA = "sid string, fname string, lname string, dob string, cno stri
 def repaired_takes_stream(enrolments: DataFrame, staged_class: DataFrame) -> DataFrame:
     staged = (enrolments.filter(F.col("sid").isNotNull() & F.col("cno").isNotNull())
               .select("sid", "cno", "grade").dropDuplicates(["sid", "cno", "grade"]))
-    return repair_foreign_key(staged, staged_class, "cno")
+    # Rows are distinct here, so a hash of the row is an even salt.
+    return repair_foreign_key(staged, staged_class, "cno", salt_by="hash")
 
 
 def start_takes_repair(spark: SparkSession, source_dir: str, staged_class: DataFrame, table_path: str,

@@ -113,3 +113,16 @@ def test_python_backed_operators_accept_empty_inputs(spark):
     same = map_with_side_input(spark.createDataFrame([("x", 1)], "k string, v bigint"), side, "key",
                                lambda batch, values: batch, "k string, v bigint")
     assert [tuple(r) for r in same.collect()] == [("x", 1)]
+
+
+def test_salted_join_modes_equal_the_plain_join(spark):
+    from tablewash.operators import salted_join
+
+    left = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3), ("c", 4)], "k string, v int")
+    right = spark.createDataFrame([("a", "x"), ("b", "y")], "key string, w string")
+    plain = sorted(map(tuple, left.join(right, left.k == right.key, "left").drop("key").collect()), key=repr)
+    for mode in ("position", "hash"):
+        got = sorted(map(tuple, salted_join(left, right, "k", "key", "left", salt_by=mode).collect()), key=repr)
+        assert got == plain
+    anti = salted_join(left, right, "k", "key", "left_anti", salt_by="hash").collect()
+    assert sorted(r.v for r in anti) == [3, 4]
