@@ -64,3 +64,11 @@ def test_key_repair_reduces_the_parent_to_distinct_keys(spark, sf001):
     text = plan(inputs.takes)
     assert "LeftOuter" in text
     assert "ReadSchema: struct<cno:string>" in text
+
+
+def test_lookup_joins_are_salted(spark, sf001):
+    inputs = college.CollegeInputs(spark, sf001)
+    for df in (inputs.takes, college.student_teacher_links(inputs.takes, inputs.teaches),
+               fast_food.orphan_employees_job(spark, sf001)):
+        text = plan(df)
+        assert "_salt" in text and "_right_salt" in text, text
