@@ -22,8 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import contains_any, strip, title_case, WHITESPACE_CLASS
-from ..functions.unicode import nfc
+from ..functions.text import contains_any, title_case, WHITESPACE_CLASS
+from ..functions.unicode import canonical_text
 from ..operators.aggregate import group_values, top_n_per_group
 from ..operators.reshape import key_by
 from ..operators.routing import tag_rows
@@ -169,11 +169,12 @@ def entity_spelling_variants(nominations: DataFrame) -> DataFrame:
     """Entity texts that differ only in case, outer spaces or Unicode composition.
 
     Rows are first reduced to one row per distinct text (with its row count),
-    so the Python NFC step runs once per spelling, not once per nomination.
+    so the Python step (NFC, trim, Unicode lower case) runs once per
+    spelling, not once per nomination.
     """
     texts = (nominations.filter(F.col("entity").isNotNull())
              .groupBy("entity").agg(F.count(F.lit(1)).alias("n")))
-    canon = texts.withColumn("canonical", F.lower(strip(nfc("entity"))))
+    canon = texts.withColumn("canonical", canonical_text("entity"))
     grouped = canon.groupBy("canonical").agg(
         F.array_sort(F.collect_list("entity")).alias("variants"),
         F.count(F.lit(1)).alias("n_variants"),

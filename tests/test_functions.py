@@ -163,3 +163,12 @@ def test_on_error_raise_fails_on_malformed_values(spark):
         one_column(spark, ["plato"]).select(split_person_name("v", on_error="raise")).collect()
     ok = one_column(spark, ["1/5/1999", None]).select(normalize_date("v", on_error="raise")).collect()
     assert [r[0] for r in ok] == [dt.date(1999, 1, 5), None]
+
+
+def test_canonical_text(spark):
+    from tablewash.functions import canonical_text
+
+    # Made-up names: decomposed accent, outer white space, capitals, a dotted capital I.
+    df = one_column(spark, ["Amélie ", "　AMÉLIE", "İris", None])
+    got = [r[0] for r in df.select(canonical_text("v")).collect()]
+    assert got == ["amélie", "amélie", "i̇ris", None]
