@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tablewash.plans.awards import acting_counts, parse_award_lines
 from tablewash.plans.college import clean_takes, stage_class, stage_takes_temp
 from tablewash.session import work_dir
-from tablewash.streaming.nominations import current_counts, start_acting_counts
+from tablewash.streaming.nominations import compact_counts, current_counts, start_acting_counts
 from tablewash.streaming.takes import ENROLMENT_SCHEMA, start_takes_repair
 
 # Made-up nomination lines, including malformed and repeated ones.
@@ -32,14 +32,19 @@ def run_until_done(queries):
 def test_acting_counts_stream_survives_restarts(spark):
     base = work_dir(spark, "stream-test")
     source, counts, malformed, checkpoint = (f"{base}/{p}" for p in ("src", "counts", "bad", "ckpt"))
-    for part in (LINES[:4], LINES[4:7], LINES[7:]):
+    snapshots = f"{base}/snapshots"
+    for i, part in enumerate((LINES[:4], LINES[4:7], LINES[7:])):
         spark.createDataFrame([(line,) for line in part], "line string").write.mode("append").parquet(source)
         run_until_done(start_acting_counts(spark, source, counts, malformed, checkpoint, trigger={"availableNow": True}))
+        if i == 1:
+            compact_counts(spark, counts, snapshots)
     run_until_done(start_acting_counts(spark, source, counts, malformed, checkpoint, trigger={"availableNow": True}))
     everything = spark.createDataFrame([(line,) for line in LINES], "line string")
     parsed, bad = parse_award_lines(everything)
     expected = sorted(map(tuple, acting_counts(parsed).collect()), key=repr)
     assert sorted(map(tuple, current_counts(spark, counts).collect()), key=repr) == expected
+    assert sorted(map(tuple, current_counts(spark, counts, snapshots).collect()), key=repr) == expected
+    assert sorted(map(tuple, compact_counts(spark, counts, snapshots).collect()), key=repr) == expected
     assert sorted(r.line for r in spark.read.parquet(malformed).collect()) == sorted(r.line for r in bad.collect())
 
 
