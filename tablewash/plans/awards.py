@@ -261,6 +261,36 @@ def category_year_gaps(nominations: DataFrame) -> DataFrame:
     return every_year.join(present, ["category", "year"], "left_anti")
 
 
+def nominee_category_switches(nominations: DataFrame) -> DataFrame:
+    """``entity, previous_year, year, from_side, to_side``: each time a
+    nominee's nominations move between acting and other categories.
+
+    A nominee's year is on the ``acting`` side when all its nominations that
+    year are in acting categories, ``other`` when none are, and ``both`` when
+    they are mixed; a switch is a year whose side differs from the nominee's
+    previous nominated year.  Rows with no entity, year or category are left
+    out.  Rows are first reduced to one per (entity, year) with a partial
+    aggregate, so the per-nominee window holds at most one row per year even
+    for a nominee with a large share of all rows.
+    """
+    per_year = (nominations
+                .filter(F.col("entity").isNotNull() & F.col("year").isNotNull()
+                        & F.col("category").isNotNull())
+                .groupBy("entity", "year")
+                .agg(F.bool_and(is_acting("category")).alias("all_acting"),
+                     F.bool_or(is_acting("category")).alias("any_acting")))
+    side = (F.when(F.col("all_acting"), "acting")
+            .when(F.col("any_acting"), "both").otherwise("other"))
+    by_year = Window.partitionBy("entity").orderBy("year")
+    sided = per_year.select("entity", "year", side.alias("to_side"))
+    lagged = sided.select("entity",
+                          F.lag("year").over(by_year).alias("previous_year"),
+                          "year",
+                          F.lag("to_side").over(by_year).alias("from_side"),
+                          "to_side")
+    return lagged.filter(F.col("from_side").isNotNull() & (F.col("from_side") != F.col("to_side")))
+
+
 def frequent_acting_nominees(nominations: DataFrame, support: float = 0.001,
                              error: float = 0.0001) -> DataFrame:
     """Acting entities holding at least ``support`` of the acting rows.
@@ -486,6 +516,7 @@ nomination_totals_job = _on_nominations(nomination_totals)
 category_counts_job = _on_nominations(category_counts)
 title_cased_entities_job = _on_nominations(title_cased_entities)
 category_year_gaps_job = _on_nominations(category_year_gaps)
+nominee_category_switches_job = _on_nominations(nominee_category_switches)
 acting_rows_job = _on_nominations(acting_rows)
 tagged_role_rows_job = _on_nominations(tagged_role_rows)
 
@@ -639,3 +670,19 @@ SELECT category, CAST(year AS BIGINT) AS year FROM (
   SELECT category, unnest(range(lo, hi + 1)) AS year FROM spans)
 EXCEPT
 SELECT category, year FROM present"""
+
+NOMINEE_CATEGORY_SWITCHES_SQL = f"""
+WITH per_year AS (
+  SELECT entity, year, bool_and({_IS_ACTING}) AS all_acting, bool_or({_IS_ACTING}) AS any_acting
+  FROM nominations WHERE entity IS NOT NULL AND year IS NOT NULL AND category IS NOT NULL
+  GROUP BY entity, year),
+sided AS (
+  SELECT entity, year,
+         CASE WHEN all_acting THEN 'acting' WHEN any_acting THEN 'both' ELSE 'other' END AS side
+  FROM per_year),
+lagged AS (
+  SELECT entity, lag(year) OVER (PARTITION BY entity ORDER BY year) AS previous_year, year,
+         lag(side) OVER (PARTITION BY entity ORDER BY year) AS from_side, side AS to_side
+  FROM sided)
+SELECT entity, previous_year, year, from_side, to_side FROM lagged
+WHERE from_side IS NOT NULL AND from_side <> to_side"""

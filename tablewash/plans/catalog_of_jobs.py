@@ -32,6 +32,7 @@ JOBS = {
     "acting_nomination_rows": awards.acting_rows_job,
     "tagged_role_rows": awards.tagged_role_rows_job,
     "category_year_gaps": awards.category_year_gaps_job,
+    "nominee_category_switches": awards.nominee_category_switches_job,
     "stage_student_temp": college.stage_student_temp_job,
     "stage_teacher_temp": college.stage_teacher_temp_job,
     "stage_class": college.stage_class_job,

@@ -35,6 +35,7 @@ CASES = {
     "acting_rows": (awards.acting_rows_job, awards.ACTING_ROWS_SQL),
     "tagged_roles": (awards.tagged_role_rows_job, awards.TAGGED_ROLE_ROWS_SQL),
     "category_year_gaps": (awards.category_year_gaps_job, awards.CATEGORY_YEAR_GAPS_SQL),
+    "category_switches": (awards.nominee_category_switches_job, awards.NOMINEE_CATEGORY_SWITCHES_SQL),
     "student_temp": (college.stage_student_temp_job, college.STUDENT_TEMP_SQL),
     "teacher_temp": (college.stage_teacher_temp_job, college.TEACHER_TEMP_SQL),
     "staged_class": (college.stage_class_job, college.STAGED_CLASS_SQL),

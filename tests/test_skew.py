@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewash.operators import dedup_by_key, find_orphans, repair_foreign_key, top_n_per_group
+from tablewash.plans.awards import nominee_category_switches
 from tablewash.plans.college import course_enrolment_counts, distinct_sorted, student_teacher_links
 
 
@@ -141,3 +142,47 @@ def test_salted_lookup_spreads_hot_keys_over_partitions(spark, hot_enrolments, p
     # they sit in one or two partitions, with it no partition holds a quarter.
     assert max(unsalted) >= len(rows) / 3
     assert max(sizes) < len(rows) / 4
+
+
+def _brute_force_switches(rows):
+    sides = {}
+    for year, category, _, entity in rows:
+        if entity is None or year is None or category is None:
+            continue
+        acting = "ACTOR" in category or "ACTRESS" in category
+        sides.setdefault(entity, {}).setdefault(year, set()).add(acting)
+    out = set()
+    for entity, years in sides.items():
+        previous = None
+        for year in sorted(years):
+            flags = years[year]
+            side = "both" if len(flags) == 2 else ("acting" if True in flags else "other")
+            if previous is not None and previous[1] != side:
+                out.add((entity, previous[0], year, previous[1], side))
+            previous = (year, side)
+    return out
+
+
+def test_category_switches_with_a_hot_nominee(spark):
+    # Made-up nominations: one nominee holds a third of the rows and changes
+    # side every few years; odd rows carry NULLs, repeats and mixed years.
+    rows = []
+    for i in range(30000):
+        if i % 3 == 0:
+            year = 1930 + (i // 3) % 90
+            category = "ACTOR IN A LEADING ROLE" if (year // 4) % 2 else "DIRECTING"
+            rows.append((year, category, i % 7 == 0, "Hot Person"))
+        else:
+            rows.append((1930 + i % 90, ["ACTRESS", "WRITING", "BEST PICTURE"][i % 3], False, f"N{i % 211}"))
+    rows += [
+        (1950, "ACTOR", True, "Mixed One"), (1950, "DIRECTING", False, "Mixed One"),
+        (1951, "ACTOR", False, "Mixed One"), (1951, "ACTOR", False, "Mixed One"),
+        (1952, None, False, "Mixed One"), (1953, "WRITING", None, "Mixed One"),
+        (None, "ACTOR", False, "Mixed One"), (1960, "ACTOR", False, None),
+        (1961, "Actor tribute", False, "Lower Case"), (1962, "ACTRESS", False, "Lower Case"),
+    ]
+    df = spark.createDataFrame(rows, "year bigint, category string, winner boolean, entity string")
+    got = {tuple(r) for r in nominee_category_switches(df).collect()}
+    assert got == _brute_force_switches(rows)
+    assert ("Mixed One", 1950, 1951, "both", "acting") in got
+    assert ("Lower Case", 1961, 1962, "other", "acting") in got
