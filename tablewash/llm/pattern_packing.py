@@ -47,6 +47,24 @@ def uncached_tokenizer(definition: str):
     return tokenizer
 
 
+def encode_words(tokenizer, words: list[str], mark: str = "|", together: int = 500) -> dict[str, bytes]:
+    """Ids of many words at once, told apart by a mark that none of them holds.
+
+    One call for a few hundred words takes a third of the time of one call each.
+    """
+    words = [word for word in words if mark not in word]
+    groups = [words[at:at + together] for at in range(0, len(words), together)]
+    lines = tokenizer.encode_batch_fast([f" {mark} ".join(group) for group in groups], add_special_tokens=False)
+    mark_id = tokenizer.encode(mark, add_special_tokens=False).ids[0]
+    found = {}
+    for group, line in zip(groups, lines):
+        ids = np.array(line.ids, "<u4")
+        cuts = (np.flatnonzero(ids == mark_id) * 4).tolist()
+        data = ids.tobytes()
+        found.update(zip(group, map(data.__getitem__, map(slice, [0, *(c + 4 for c in cuts)], [*cuts, len(data)]))))
+    return found
+
+
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
                  end_id: int = END_OF_TEXT, remembered: int = 1_000_000) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32, ids``: every document's ids, cut at ``capacity``.
@@ -68,9 +86,13 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPA
                 tokenizer = uncached_tokenizer(vocabulary.value)
                 words = EncodedWords(
                     lambda word: array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes(), remembered)
+            split = [(text or "").replace("\n", " ").split(" ") for text in batch.column("text").to_pylist()]
+            new = {word for parts in split for word in parts if word not in words}
+            if len(words) + len(new) > remembered:
+                words.clear()
+            words.update(encode_words(tokenizer, list(new)))
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                parts = (text or "").replace("\n", " ").split(" ")
+            for doc_id, parts in zip(batch.column("doc_id").to_pylist(), split):
                 ids = b"".join(map(words.__getitem__, parts)) + last
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at:at + 4 * capacity]
