@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import work_dir
 
@@ -32,6 +33,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def extended(df: DataFrame, **new: str) -> T.StructType:
+    """The schema of ``df`` followed by new columns, given as name=type."""
+    added = T._parse_datatype_string(", ".join(f"{name} {kind}" for name, kind in new.items()))
+    return T.StructType([*df.schema.fields, *added.fields])
+
+
 def fold_remainder(doc_id: Column) -> Column:
     """CRC-32 of the id's text modulo 5; remainder 0 marks the held-out fold."""
     return F.crc32(doc_id.cast("string").cast("binary")) % HELD_OUT_FOLDS
@@ -79,3 +86,18 @@ class EncodedWords(dict):
             self.clear()
         value = self[word] = self.encode(word)
         return value
+
+
+def majority_labels(labels: DataFrame, column: str) -> DataFrame:
+    """``doc_id, label`` (0 or 1) outside the held-out fold; ids whose labels tie are left out."""
+    known = labels.filter(F.col(column).isNotNull() & (fold_remainder(F.col("doc_id")) != 0))
+    share = known.groupBy("doc_id").agg(F.avg(column).alias("_share")).filter("_share <> 0.5")
+    return share.select("doc_id", (F.col("_share") > 0.5).cast("int").alias("label"))
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
+    """``label`` and the other columns of at most ``max_rows`` labelled documents, one per id."""
+    chosen = bounded_sample(majority_labels(labels, column), "doc_id", max_rows)
+    others = [c for c in documents.columns if c != "doc_id"]
+    found = documents.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")
+    return found.agg(F.min(F.struct(*others)).alias("_row")).select("label", "_row.*")

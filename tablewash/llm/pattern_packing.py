@@ -65,6 +65,17 @@ def encode_words(tokenizer, words: list[str], mark: str = "|", together: int = 5
     return found
 
 
+def without_tail(word: str) -> tuple[str, str]:
+    """The word in the form that shares its ids with most others, and its last full stop or comma.
+
+    The tokenizer lower-cases and always splits punctuation from letters, so both
+    parts can be encoded apart.
+    """
+    tail = word[-1:] if word[-1:] in (".", ",") and word[-2:-1].isalpha() else ""
+    base = word[:len(word) - len(tail)]
+    return base.lower() if base.isascii() else base, tail
+
+
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
                  end_id: int = END_OF_TEXT, remembered: int = 1_000_000) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32, ids``: every document's ids, cut at ``capacity``.
@@ -87,10 +98,12 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPA
                 words = EncodedWords(
                     lambda word: array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes(), remembered)
             split = [(text or "").replace("\n", " ").split(" ") for text in batch.column("text").to_pylist()]
-            new = {word for parts in split for word in parts if word not in words}
-            if len(words) + len(new) > remembered:
+            if len(words) > remembered:
                 words.clear()
-            words.update(encode_words(tokenizer, list(new)))
+            new = {word: without_tail(word) for parts in split for word in parts if word not in words}
+            words.update(encode_words(tokenizer, list({base for base, _ in new.values() if base not in words})))
+            for word, (base, tail) in new.items():
+                words[word] = words[base] + words[tail] if tail else words[base]
             rows = []
             for doc_id, parts in zip(batch.column("doc_id").to_pylist(), split):
                 ids = b"".join(map(words.__getitem__, parts)) + last
@@ -211,7 +224,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, block_rows: int = 1
     pieces = pieces.drop(*added)
     total = pieces.count()
     # Rows that agree in all that is hashed and sorted are interchangeable.
-    block = F.pmod(F.xxhash64(*pieces.columns), F.lit(max(1, -(-total // block_rows) * 4)))
+    block = F.pmod(F.xxhash64(*pieces.columns), F.lit(64 + total // block_rows))
     pieces = pieces.withColumn("_block", block)
     per_block = pieces.groupBy("length", "_block").agg(F.count(F.lit(1)).alias("_n"))
     counts = np.zeros(capacity + 1, np.int64)
