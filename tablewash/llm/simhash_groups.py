@@ -177,6 +177,17 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int = 3, rows_per_task
     return met.mapInArrow(join, "a bigint, b bigint")
 
 
+def group_fingerprints(marked: DataFrame, max_bits: int = 3) -> DataFrame:
+    """Add ``component_id`` to rows with ``doc_id`` and ``fingerprint``; they are read several times, so store them."""
+    known = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("_first"))
+    groups = connected_components(close_fingerprints(known, max_bits))
+    member = known.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "_first", F.coalesce("component", "fingerprint").alias("_root"))
+    lowest = member.groupBy("_root").agg(F.min("_first").alias("component_id"))
+    named = member.join(lowest, "_root").select("fingerprint", "component_id")
+    return marked.join(named, "fingerprint").select(*marked.columns, "component_id")
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Add ``fingerprint`` and ``component_id``, the smallest ``doc_id`` that near copies lead to.
 
@@ -184,19 +195,13 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits
     others. ``component_id`` is null only if no member has an id. Repeated rows
     stay. Columns with the new names are replaced.
     """
-    marked = stored(with_fingerprints(documents.drop("component_id"), shingle_words), "fingerprints")
-    known = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("_first"))
-    links = close_fingerprints(known, max_bits)
-    groups = connected_components(links)
-    member = known.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "_first", F.coalesce("component", "fingerprint").alias("_root"))
-    lowest = member.groupBy("_root").agg(F.min("_first").alias("component_id"))
-    named = member.join(lowest, "_root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select(*marked.columns, "component_id")
+    marked = with_fingerprints(documents.drop("component_id"), shingle_words)
+    return group_fingerprints(stored(marked, "fingerprints"), max_bits)
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     documents = read_table_file(spark, data_dir, "documents").select("doc_id", "text")
-    return near_duplicate_groups(documents).select(
+    marked = stored(with_fingerprints(documents).drop("text"), "fingerprints")
+    return group_fingerprints(marked).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
