@@ -9,7 +9,7 @@ from .._columns import as_column, ColumnOrName
 
 # Shape a rewritten date must have: four-digit year, then one- or two-digit
 # month and day.
-ISO_LIKE_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+ISO_LIKE_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def reorder_slashed_date(col: ColumnOrName) -> Column:
@@ -28,7 +28,7 @@ def reorder_slashed_date(col: ColumnOrName) -> Column:
 # A slashed spelling whose first three parts are month, day and a four-digit
 # year (parts after the third are ignored).  Matching it is the same as
 # reordering the parts and then requiring the ISO-like shape.
-SLASHED_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(/.*)?$"
+SLASHED_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?s:/.*)?\z"
 
 
 def normalize_date(col: ColumnOrName, on_error: str = "null") -> Column:

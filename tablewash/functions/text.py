@@ -78,10 +78,18 @@ def title_case(col: ColumnOrName) -> Column:
     Matches Python's ``str.title``: anything that is not a letter (digits,
     spaces, apostrophes, hyphens, combining marks) is kept and ends a run, so
     ``o'neil,mary-jane`` becomes ``O'Neil,Mary-Jane``.  ``initcap`` only
-    starts a word after a space and would give ``O'neil``.
+    starts a word after a space and would give ``O'neil``.  A letter without a
+    single upper-case letter (``ß``) stays as it is, and ``İ`` becomes a plain
+    ``i`` inside a word, so applying it twice changes nothing more.
     """
     runs = F.regexp_extract_all(as_column(col), F.lit(LETTER_RUNS), 0)
-    cased = F.transform(runs, lambda x: F.concat(F.upper(F.substring(x, 1, 1)), F.lower(F.substring(x, 2, 2 ** 31 - 1))))
+
+    def cased_run(run: Column) -> Column:
+        first, rest = F.substring(run, 1, 1), F.substring(run, 2, 2 ** 31 - 1)
+        upper = F.when(F.length(F.upper(first)) == 1, F.upper(first)).otherwise(first)
+        return F.concat(upper, F.lower(F.translate(rest, "İ", "i")))
+
+    cased = F.transform(runs, cased_run)
     return F.when(as_column(col).isNotNull(), F.array_join(cased, ""))
 
 

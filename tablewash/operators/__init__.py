@@ -11,8 +11,8 @@ from .aggregate import (
     top_n_per_group,
     union_distinct,
 )
-from .custom import combine_per_key, flat_map, map_with_side_input, multi_output, SideInputTooLarge
-from .integrity import find_orphans, flag_exists, LOOKUP_SALT, repair_foreign_key, salted_join
+from .custom import combine_per_key, flat_map, map_with_side_input, multi_output
+from .integrity import find_orphans, flag_exists, lookup_join, LOOKUP_SALT, repair_foreign_key, salted_join
 from .reshape import explode_delimited, explode_items, key_by
 from .routing import route, split_tagged, tag_rows
 from .sketches import approx_distinct_by_key, approx_quantiles_by_key, frequent_items, heavy_hitters
@@ -21,7 +21,7 @@ __all__ = [
     "approx_distinct_by_key", "approx_quantiles_by_key", "combine_per_key", "count_by_key",
     "count_rows", "dedup_by_key", "exact_mean", "explode_delimited", "explode_items",
     "find_orphans", "flag_exists", "flat_map", "frequent_items", "group_values",
-    "heavy_hitters", "key_by", "LOOKUP_SALT", "map_with_side_input", "mean_by_key", "multi_output",
-    "repair_foreign_key", "route", "salted_join", "select_distinct", "SideInputTooLarge", "split_tagged",
+    "heavy_hitters", "key_by", "lookup_join", "LOOKUP_SALT", "map_with_side_input", "mean_by_key", "multi_output",
+    "repair_foreign_key", "route", "salted_join", "select_distinct", "split_tagged",
     "tag_rows", "top_n_per_group", "union_distinct",
 ]

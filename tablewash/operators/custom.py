@@ -2,8 +2,7 @@
 
 These wrappers are the extension points for logic that built-in expressions
 cannot state.  All of them move rows to Python in Arrow batches; none pulls
-data to the driver except :func:`map_with_side_input`, which does so only for
-a side table below an explicit size bound.
+data to the driver.  Integers stay exact, also in columns with NULLs.
 """
 
 from __future__ import annotations
@@ -13,9 +12,13 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from .integrity import flag_exists
 
 RowFunction = Callable[[Mapping[str, Any]], Iterable[Mapping[str, Any]]]
 
@@ -26,10 +29,16 @@ def _as_schema(schema: T.StructType | str) -> T.StructType:
     return schema
 
 
-def _rows_to_frame(rows: list[Mapping[str, Any]], names: list[str]) -> pd.DataFrame:
-    if not rows:
-        return pd.DataFrame({n: pd.Series([], dtype=object) for n in names})
-    return pd.DataFrame.from_records(rows, columns=names)
+def _to_batch(rows: list[tuple], schema: T.StructType) -> pa.RecordBatch:
+    kinds = to_arrow_schema(schema)
+    columns = zip(*rows) if rows else [()] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kinds)], schema=kinds)
+
+
+def _to_frame(batches: Iterable[pa.RecordBatch]) -> pd.DataFrame | None:
+    """The batches as one frame whose integers stay integers beside NULLs; None if there are none."""
+    parts = list(batches)
+    return pa.Table.from_batches(parts).to_pandas(integer_object_nulls=True) if parts else None
 
 
 def flat_map(df: DataFrame, fn: RowFunction, schema: T.StructType | str) -> DataFrame:
@@ -42,14 +51,12 @@ def flat_map(df: DataFrame, fn: RowFunction, schema: T.StructType | str) -> Data
     out_schema = _as_schema(schema)
     names = out_schema.names
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[Mapping[str, Any]] = []
-            for record in batch.astype(object).where(batch.notna(), None).to_dict("records"):
-                out.extend(fn(record) or ())
-            yield _rows_to_frame(out, names)
+            out = [row for record in batch.to_pylist() for row in fn(record) or ()]
+            yield _to_batch([tuple(row.get(name) for name in names) for row in out], out_schema)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
 def multi_output(df: DataFrame, fn: Callable[[Mapping[str, Any]], Iterable[tuple[str, Mapping[str, Any]]]],
@@ -114,8 +121,8 @@ def combine_per_key(df: DataFrame, keys: Sequence[str], value: str,
     combine, so a key holding a third of all rows is spread over all
     partitions.  The states are then hash-partitioned by key and stage two
     merges and finishes them.  Every value reaches ``partial`` exactly once;
-    NULL keys form one group.  Each task holds one input partition's key and
-    value columns (or one partition's states), never a whole group.
+    NULL keys form one group.  Each task holds one batch of rows and one state
+    per key, never a whole group.
     """
     import pickle
 
@@ -128,67 +135,43 @@ def combine_per_key(df: DataFrame, keys: Sequence[str], value: str,
     def key_of(frame: pd.DataFrame, row: int) -> tuple:
         return tuple(conv(frame[k].iloc[row]) for k, conv in zip(keys, converters))
 
-    def first_stage(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if not parts:
-            yield _records([], [*keys, "_state"])
-            return
-        frame = pd.concat(parts, ignore_index=True)
-        values = frame[value]
-        rows = []
-        for positions in _key_segments(frame, keys):
-            state = partial(values.iloc[positions])
-            rows.append((*key_of(frame, positions[0]), pickle.dumps(state)))
-        yield _records(rows, [*keys, "_state"])
-
-    def second_stage(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if not parts:
-            yield _records([], out_schema.names)
+    def first_stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        states: dict[tuple, Any] = {}
+        for batch in batches:
+            frame = _to_frame([batch])
+            for positions in _key_segments(frame, keys):
+                key, state = key_of(frame, positions[0]), partial(frame[value].iloc[positions])
+                states[key] = merge([states[key], state]) if key in states else state
+        yield _to_batch([(*key, pickle.dumps(state)) for key, state in states.items()], state_schema)
+
+    def second_stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frame = _to_frame(batches)
+        if frame is None:
             return
-        frame = pd.concat(parts, ignore_index=True)
         blobs = frame["_state"].to_numpy()
         rows = []
         for positions in _key_segments(frame, keys):
             state = merge([pickle.loads(blobs[p]) for p in positions])
             rows.append((*key_of(frame, positions[0]), finish(state)))
-        yield _records(rows, out_schema.names)
-
-    partial_states = df.select(*keys, value).mapInPandas(first_stage, state_schema)
-    return partial_states.repartition(*keys).mapInPandas(second_stage, out_schema)
+        yield _to_batch(rows, out_schema)
 
+    partial_states = df.select(*keys, value).mapInArrow(first_stage, state_schema)
+    return partial_states.repartition(*keys).mapInArrow(second_stage, out_schema)
 
-def _records(rows: list[tuple], names: list[str]) -> pd.DataFrame:
-    if not rows:
-        return pd.DataFrame({c: pd.Series([], dtype=object) for c in names})
-    return pd.DataFrame.from_records(rows, columns=names)
 
-
-def map_with_side_input(df: DataFrame, side: DataFrame, side_col: str,
+def map_with_side_input(df: DataFrame, side: DataFrame, on: str, side_col: str,
                         fn: Callable[[pd.DataFrame, frozenset], pd.DataFrame],
-                        schema: T.StructType | str, max_side_values: int = 1_000_000) -> DataFrame:
-    """Apply ``fn(batch, side_values)`` with the distinct values of a small side table.
+                        schema: T.StructType | str) -> DataFrame:
+    """Apply ``fn(batch, listed)``, where ``listed`` holds the side table's values that occur in the batch.
 
-    The side is reduced to its distinct non-NULL values and counted first;
-    only if it holds at most ``max_side_values`` values is it collected and
-    broadcast to the executors.  Above the bound a ``SideInputTooLarge`` is
-    raised so the caller can switch to a join.
+    The batch can only match these values of ``side[side_col]`` by its column
+    ``on``, so ``fn`` sees what it would find in the whole list.  They are
+    marked by a join; the list itself never travels, whatever its size.
     """
-    distinct = side.select(side_col).filter(F.col(side_col).isNotNull()).distinct()
-    n = distinct.count()
-    if n > max_side_values:
-        raise SideInputTooLarge(f"side input holds {n} values, more than {max_side_values}")
-    spark: SparkSession = df.sparkSession
-    values = frozenset(r[0] for r in distinct.collect())
-    shared = spark.sparkContext.broadcast(values)
+    columns = df.columns
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lookup = shared.value
         for batch in batches:
-            yield fn(batch, lookup)
-
-    return df.mapInPandas(run, _as_schema(schema))
-
+            yield fn(batch[columns], frozenset(batch.loc[batch["_listed"], on]))
 
-class SideInputTooLarge(ValueError):
-    """The side table is above the size that may be broadcast."""
+    return flag_exists(df, side, on, "_listed", side_col).mapInPandas(run, _as_schema(schema))

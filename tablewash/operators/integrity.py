@@ -1,14 +1,15 @@
 """Foreign-key checks against a parent table, safe for hot keys.
 
 The parent is reduced to its distinct keys before every join, so a key that
-the parent lists several times never multiplies rows.  The lookup is then
-*salted*: each probing row gets a salt in ``[0, salt)`` (round robin within
-its partition) and the distinct parent keys are repeated once per salt, so a
-key holding a large share of the probing rows is spread over ``salt``
-partitions when Spark chooses a sort-merge join.  (AQE's own skew-join
-splitting does not apply here, because the deduplicated side feeds the join
-without a shuffle of its own.)  When the repeated key set is small, the
-planner or AQE still broadcasts it from measured sizes; nothing is forced.
+the parent lists several times never multiplies rows.  The distinct keys are
+written to the shared work folder and read back, so both sides of the join
+have a shuffle of their own and adaptive execution can split the partition of
+a hot key by its measured size.  Small key sets are broadcast by the planner
+from measured sizes; nothing is forced.
+
+A stream has no adaptive execution.  There, :func:`salted_join` spreads a key
+over a fixed number of partitions by a hash of the row, which a repeated task
+computes again.
 """
 
 from __future__ import annotations
@@ -19,37 +20,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import prefix_before
+from ..session import stored
 
-# Partitions a hot lookup key is spread over in a sort-merge join.
+# Partitions that a hot lookup key of a stream is spread over.
 LOOKUP_SALT = 16
 
 
+def lookup_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, how: str = "inner") -> DataFrame:
+    """Equi-join ``left[left_on] == right[right_on]`` with per-key rows that are stored first.
+
+    ``right`` holds distinct keys or one summary per key.  Its key column is
+    not kept.
+    """
+    keyed = stored(right.withColumnRenamed(right_on, "_right_key"), "lookup")
+    return left.join(keyed, F.col(left_on) == F.col("_right_key"), how).drop("_right_key")
+
+
 def salted_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, how: str = "inner",
-                salt: int = LOOKUP_SALT, salt_by: str = "position") -> DataFrame:
-    """Equi-join ``left[left_on] == right[right_on]`` with the left side salted.
-
-    ``right`` should be the smaller side (distinct keys, or per-key
-    summaries): it is repeated ``salt`` times.  Each left row meets each
-    matching right row exactly once, so results equal the plain join.  The
-    right key column is not kept.  ``salt_by="position"`` salts round robin
-    (repeated copies of one row are spread too); ``"hash"`` salts by a hash
-    of the row's columns, for streams, where row positions do not exist.
+                salt: int = LOOKUP_SALT) -> DataFrame:
+    """The same join for a stream on the left: its rows are spread by a hash of all their columns.
+
+    ``right`` is repeated ``salt`` times.  Each left row meets each matching
+    right row exactly once.
     """
-    if salt <= 1:
-        keyed = right.withColumnRenamed(right_on, "_right_key")
-        return left.join(keyed, F.col(left_on) == F.col("_right_key"), how).drop("_right_key")
-    if salt_by == "position":
-        salt_value = F.monotonically_increasing_id() % salt
-    elif salt_by == "hash":
-        salt_value = F.pmod(F.xxhash64(*left.columns), F.lit(salt))
-    else:
-        raise ValueError("salt_by must be 'position' or 'hash'")
-    salted_left = left.withColumn("_salt", salt_value.cast("int"))
+    salted_left = left.withColumn("_salt", F.pmod(F.xxhash64(*left.columns), F.lit(salt)).cast("int"))
     repeated = (right.withColumnRenamed(right_on, "_right_key")
                 .withColumn("_right_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1)))))
     cond = (F.col(left_on) == F.col("_right_key")) & (F.col("_salt") == F.col("_right_salt"))
-    joined = salted_left.join(repeated, cond, how)
-    return joined.drop("_salt", "_right_key", "_right_salt")
+    return salted_left.join(repeated, cond, how).drop("_salt", "_right_key", "_right_salt")
 
 
 def _parent_keys(parent: DataFrame, parent_on: str) -> DataFrame:
@@ -58,19 +56,19 @@ def _parent_keys(parent: DataFrame, parent_on: str) -> DataFrame:
 
 
 def flag_exists(df: DataFrame, parent: DataFrame, on: str, flag: str = "found",
-                parent_on: str | None = None, salt: int = LOOKUP_SALT, salt_by: str = "position") -> DataFrame:
+                parent_on: str | None = None) -> DataFrame:
     """Add a boolean ``flag``: does the row's key occur in the parent?
 
     Never adds or drops rows.  A NULL key is never found.
     """
     keys = _parent_keys(parent, parent_on or on).withColumn("_hit", F.lit(True))
-    joined = salted_join(df, keys, on, "_parent_key", "left", salt, salt_by)
+    join = salted_join if df.isStreaming else lookup_join
+    joined = join(df, keys, on, "_parent_key", "left")
     return joined.withColumn(flag, F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
 
 
 def repair_foreign_key(df: DataFrame, parent: DataFrame, on: str, parent_on: str | None = None,
-                       repair: Callable[[Column], Column] | None = None, salt: int = LOOKUP_SALT,
-                       salt_by: str = "position") -> DataFrame:
+                       repair: Callable[[Column], Column] | None = None) -> DataFrame:
     """Keep keys found in the parent; replace the others by ``repair(key)``.
 
     The default repair cuts the key at its first ``-``.  The repaired key is
@@ -78,13 +76,12 @@ def repair_foreign_key(df: DataFrame, parent: DataFrame, on: str, parent_on: str
     them), and exactly one row comes out per row in.
     """
     repair = repair or (lambda c: prefix_before(c, "-"))
-    flagged = flag_exists(df, parent, on, "_found", parent_on, salt, salt_by)
+    flagged = flag_exists(df, parent, on, "_found", parent_on)
     fixed = F.when(F.col("_found"), F.col(on)).otherwise(repair(F.col(on)))
     return flagged.withColumn(on, fixed).drop("_found")
 
 
-def find_orphans(df: DataFrame, parent: DataFrame, on: str, parent_on: str | None = None,
-                 salt: int = LOOKUP_SALT) -> DataFrame:
+def find_orphans(df: DataFrame, parent: DataFrame, on: str, parent_on: str | None = None) -> DataFrame:
     """Rows whose non-NULL key matches no parent key (a NULL key refers to nothing)."""
     keys = _parent_keys(parent, parent_on or on)
-    return salted_join(df.filter(F.col(on).isNotNull()), keys, on, "_parent_key", "left_anti", salt)
+    return lookup_join(df.filter(F.col(on).isNotNull()), keys, on, "_parent_key", "left_anti")

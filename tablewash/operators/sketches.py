@@ -36,8 +36,7 @@ def _partition_summary(capacity: int, col: str, out: str):
     return summarise
 
 
-def frequent_items(df: DataFrame, col: str, capacity: int, out: str = "approx_count",
-                   max_summaries: int = 2048) -> DataFrame:
+def frequent_items(df: DataFrame, col: str, capacity: int, out: str = "approx_count") -> DataFrame:
     """Misra-Gries frequent-item summary of a string column, in one pass.
 
     Each partition streams its Arrow batches through a summary of at most
@@ -48,13 +47,9 @@ def frequent_items(df: DataFrame, col: str, capacity: int, out: str = "approx_co
     number of non-NULL values, and every item with ``c > N/(capacity+1)`` is
     returned (mergeable summaries, Agarwal et al., 2012).  Memory per task is
     O(capacity) plus one Arrow batch.
-
-    The input is first coalesced (without a shuffle) to at most
-    ``max_summaries`` partitions, so the merge moves at most
-    ``max_summaries * capacity`` counters however many files are scanned.
     """
     schema = T.StructType([T.StructField(col, T.StringType()), T.StructField(out, T.LongType())])
-    values = df.select(col).coalesce(max_summaries)
+    values = df.select(col)
     partial = values.mapInPandas(_partition_summary(capacity, col, out), schema)
     merged = partial.groupBy(col).agg(F.sum(out).alias(out))
     # The (capacity+1)-th largest merged counter, as a scalar subquery.

@@ -247,18 +247,18 @@ def title_cased_entities(nominations: DataFrame) -> DataFrame:
 
 
 def category_year_gaps(nominations: DataFrame) -> DataFrame:
-    """``category, year``: years inside a category's first-to-last year span
-    in which it has no nomination, a sign of a missing section of an export.
+    """``category, first_missing, last_missing``: ranges of years between two
+    nominated years of a category in which it has none, a sign of a missing
+    section of an export.
 
-    The span of each category is expanded with ``sequence`` (bounded by the
-    number of years, not rows) and anti-joined with the distinct
-    (category, year) pairs present.
+    Each distinct year is compared with the category's next one, so a wildly
+    mistyped year gives one long range.
     """
     present = (nominations.filter(F.col("category").isNotNull() & F.col("year").isNotNull())
                .select("category", "year").distinct())
-    spans = present.groupBy("category").agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
-    every_year = spans.select("category", F.explode(F.sequence("lo", "hi")).alias("year"))
-    return every_year.join(present, ["category", "year"], "left_anti")
+    following = F.lead("year").over(Window.partitionBy("category").orderBy("year"))
+    return (present.withColumn("_next", following).filter(F.col("_next") - 1 > F.col("year"))
+            .select("category", (F.col("year") + 1).alias("first_missing"), (F.col("_next") - 1).alias("last_missing")))
 
 
 def nominee_category_switches(nominations: DataFrame) -> DataFrame:
@@ -664,12 +664,10 @@ SELECT *, 'actress' AS role FROM nominations WHERE contains(category, 'ACTRESS')
 
 CATEGORY_YEAR_GAPS_SQL = """
 WITH present AS (
-  SELECT DISTINCT category, year FROM nominations WHERE category IS NOT NULL AND year IS NOT NULL),
-spans AS (SELECT category, min(year) AS lo, max(year) AS hi FROM present GROUP BY category)
-SELECT category, CAST(year AS BIGINT) AS year FROM (
-  SELECT category, unnest(range(lo, hi + 1)) AS year FROM spans)
-EXCEPT
-SELECT category, year FROM present"""
+  SELECT DISTINCT category, year FROM nominations WHERE category IS NOT NULL AND year IS NOT NULL)
+SELECT a.category, a.year + 1 AS first_missing, min(b.year) - 1 AS last_missing
+FROM present a JOIN present b ON a.category = b.category AND b.year > a.year
+GROUP BY a.category, a.year HAVING min(b.year) > a.year + 1"""
 
 NOMINEE_CATEGORY_SWITCHES_SQL = f"""
 WITH per_year AS (

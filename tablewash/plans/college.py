@@ -26,7 +26,7 @@ from ..functions.dates import date_is_readable, normalize_date
 from ..functions.names import name_is_splittable, split_person_name
 from ..functions.text import map_values, to_bigint_or_null
 from ..operators.aggregate import dedup_by_key
-from ..operators.integrity import find_orphans, flag_exists, repair_foreign_key, salted_join
+from ..operators.integrity import find_orphans, flag_exists, lookup_join, repair_foreign_key
 from ..operators.sketches import approx_distinct_by_key
 from ..session import unique_name, work_dir
 from ..sources.catalog import (
@@ -211,7 +211,7 @@ def student_course_load(takes: DataFrame, staged_class: DataFrame) -> DataFrame:
     """
     credits = (staged_class.groupBy("cno").agg(F.max("credits").alias("credits"))
                .withColumn("known", F.lit(True)))
-    courses = salted_join(takes.select("sid", "cno").distinct(), credits, "cno", "cno", "left")
+    courses = lookup_join(takes.select("sid", "cno").distinct(), credits, "cno", "cno", "left")
     return courses.groupBy("sid").agg(
         F.count("cno").alias("courses"),
         F.count_if(F.coalesce(F.col("known"), F.lit(False))).alias("known_courses"),
@@ -266,11 +266,11 @@ def student_teacher_links(takes: DataFrame, teaches: DataFrame) -> DataFrame:
 
     Both sides are reduced to distinct (person, course) pairs first, so each
     (sid, tid, cno) triple is produced once and the count needs no distinct;
-    the join is salted so the hot course is spread over several partitions.
+    the hot course is split over several partitions by adaptive execution.
     """
     enrolled = takes.select("sid", "cno").distinct()
     taught = teaches.select("tid", "cno").distinct()
-    linked = salted_join(enrolled, taught, "cno", "cno")
+    linked = lookup_join(enrolled, taught, "cno", "cno")
     return linked.groupBy("sid", "tid").agg(F.count(F.lit(1)).alias("courses"))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import split_fields, strip
 from ..operators.aggregate import mean_by_key, top_n_per_group
-from ..operators.integrity import find_orphans, salted_join
+from ..operators.integrity import find_orphans, lookup_join
 from ..operators.reshape import explode_delimited, explode_items
 from ..operators.sketches import approx_quantiles_by_key
 from ..session import work_dir
@@ -117,7 +117,7 @@ def staff_per_food(employees: DataFrame, restaurants: DataFrame) -> DataFrame:
     staff = (employees.filter(F.col("employed_at").isNotNull()).groupBy("employed_at")
              .agg(F.count(F.lit(1)).alias("staff")))
     items = menu_items(restaurants)
-    joined = salted_join(items, staff, "id", "employed_at", "left")
+    joined = lookup_join(items, staff, "id", "employed_at", "left")
     return joined.groupBy("food").agg(
         F.count(F.lit(1)).alias("restaurants"),
         F.coalesce(F.sum("staff"), F.lit(0)).cast("bigint").alias("staff"),
@@ -129,26 +129,22 @@ def approx_salary_quantiles(employees: DataFrame, accuracy: int = 10000) -> Data
     return approx_quantiles_by_key(rows, ["employed_at"], "salary", [0.5, 0.9], ["p50", "p90"], accuracy)
 
 
-def salary_outliers(employees: DataFrame, fence: float = 1.5, min_paid: int = 4,
-                    accuracy: int = 10000) -> DataFrame:
+def salary_outliers(employees: DataFrame, fence: float = 1.5, accuracy: int = 10000) -> DataFrame:
     """Employee records whose salary lies outside their employer's Tukey fences.
 
-    Per employer with at least ``min_paid`` non-NULL salaries, ``q1`` and
-    ``q3`` are approximate quartiles (Greenwald-Khanna, rank error at most
+    Per employer, ``q1`` and ``q3`` are approximate quartiles (Greenwald-Khanna, rank error at most
     n / ``accuracy``; exact for smaller groups); a record is an outlier when
     its salary is below ``q1 - fence * (q3 - q1)`` or above
     ``q3 + fence * (q3 - q1)``.  The quartiles are one small row per
-    employer, joined back to the records, so the hot employer is never
-    gathered into one task.
+    employer, stored and joined back to the records, so adaptive execution
+    can split the hot employer.
     """
     paid = employees.filter(F.col("employed_at").isNotNull() & F.col("salary").isNotNull())
     quartiles = (paid.groupBy("employed_at")
-                 .agg(F.percentile_approx("salary", [0.25, 0.75], accuracy).alias("_q"),
-                      F.count(F.lit(1)).alias("_n"))
-                 .filter(F.col("_n") >= min_paid)
+                 .agg(F.percentile_approx("salary", [0.25, 0.75], accuracy).alias("_q"))
                  .select("employed_at", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")))
     spread = F.col("q3") - F.col("q1")
-    joined = paid.join(quartiles, "employed_at")
+    joined = lookup_join(paid, quartiles.withColumnRenamed("employed_at", "_employer"), "employed_at", "_employer")
     outside = (F.col("salary") < F.col("q1") - F.lit(fence) * spread) | \
               (F.col("salary") > F.col("q3") + F.lit(fence) * spread)
     return joined.filter(outside).select("employed_at", "fname", "lname", "salary", "q1", "q3")

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.custom import combine_per_key, flat_map, map_with_side_input, multi_output, SideInputTooLarge
+from ..operators.custom import combine_per_key, flat_map, map_with_side_input, multi_output
 from ..sources.tables import read_table_file
 from .awards import ROLE_SUBSTRINGS
-from .college import clean_takes, stage_class, stage_takes_temp
+from .college import stage_class, stage_takes_temp
 
 
 def acting_pair(record):
@@ -81,18 +81,9 @@ def mean_salary_by_group_function(employees: DataFrame) -> DataFrame:
     return combine_per_key(employees, ["employed_at"], "salary", salary_partial, salary_merge, salary_finish, schema)
 
 
-def repair_with_side_input(takes_temp: DataFrame, staged_class: DataFrame,
-                           max_side_values: int = 1_000_000) -> DataFrame:
-    """Repair keys with the staged course list as a broadcast side input.
-
-    Above ``max_side_values`` distinct keys the side is not broadcast and the
-    same repair runs as a join instead.
-    """
-    schema = "sid string, cno string, grade string"
-    try:
-        return map_with_side_input(takes_temp, staged_class, "cno", repair_batch, schema, max_side_values)
-    except SideInputTooLarge:
-        return clean_takes(takes_temp, staged_class)
+def repair_with_side_input(takes_temp: DataFrame, staged_class: DataFrame) -> DataFrame:
+    """Repair keys with a user function that is given the staged courses listed for its batch."""
+    return map_with_side_input(takes_temp, staged_class, "cno", "cno", repair_batch, "sid string, cno string, grade string")
 
 
 def roles_by_multi_output(nominations: DataFrame) -> dict[str, DataFrame]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings the jobs are designed around.  They are all safe to
 # change on a live session; cluster-level sizing (executors, memory,
@@ -63,6 +63,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("on a cluster, spark.checkpoint.dir must name a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tablewash-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
@@ -73,6 +75,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared work area and read it back.
+
+    Cuts the lineage: a lost executor costs nothing that was stored, and every
+    later reader sees the same rows.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe identifier that no earlier run has used."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

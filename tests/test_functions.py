@@ -172,3 +172,21 @@ def test_canonical_text(spark):
     df = one_column(spark, ["Amélie ", "　AMÉLIE", "İris", None])
     got = [r[0] for r in df.select(canonical_text("v")).collect()]
     assert got == ["amélie", "amélie", "i̇ris", None]
+
+
+def test_dates_end_where_the_text_ends(spark):
+    from tablewash.functions.dates import normalize_date
+
+    rows = [("08/22/1998\r", None), ("1999-01-05\n", None), ("1/5/1999/x\nmore", "1999-01-05"), ("1/5/1999", "1999-01-05")]
+    got = spark.createDataFrame(rows, "raw string, day string").select("raw", "day", normalize_date("raw").cast("string").alias("got"))
+    assert [r.got for r in got.collect()] == [day for _, day in rows]
+
+
+def test_title_case_twice_equals_once(spark):
+    from tablewash.functions.text import title_case
+
+    names = ["\u00dfeta", "\ufb01lm", "\u0149ame", "AL\u0130 KEMAL", "o'neil,mary-jane", "\u00c9MILE"]
+    once = spark.createDataFrame([(n,) for n in names], "n string").select(title_case("n").alias("n"))
+    first, second = ([r.n for r in df.collect()] for df in (once, once.select(title_case("n").alias("n"))))
+    assert first == second
+    assert first[3:] == ["Ali Kemal", "O'Neil,Mary-Jane", "\u00c9mile"]

@@ -1,3 +1,4 @@
+import pytest
 """DataFrame operators on small hand-made tables, and their invariants."""
 
 from decimal import Decimal
@@ -110,19 +111,48 @@ def test_python_backed_operators_accept_empty_inputs(spark):
     outputs = multi_output(empty, lambda r: [("a", {"k": r["k"]})], ["a", "b"], "k string")
     assert outputs["a"].count() == 0 and outputs["b"].count() == 0
     side = spark.createDataFrame([], "key string")
-    same = map_with_side_input(spark.createDataFrame([("x", 1)], "k string, v bigint"), side, "key",
+    same = map_with_side_input(spark.createDataFrame([("x", 1)], "k string, v bigint"), side, "k", "key",
                                lambda batch, values: batch, "k string, v bigint")
     assert [tuple(r) for r in same.collect()] == [("x", 1)]
 
 
-def test_salted_join_modes_equal_the_plain_join(spark):
-    from tablewash.operators import salted_join
+def test_lookup_joins_equal_the_plain_join(spark):
+    from tablewash.operators import lookup_join, salted_join
 
     left = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3), ("c", 4)], "k string, v int")
     right = spark.createDataFrame([("a", "x"), ("b", "y")], "key string, w string")
     plain = sorted(map(tuple, left.join(right, left.k == right.key, "left").drop("key").collect()), key=repr)
-    for mode in ("position", "hash"):
-        got = sorted(map(tuple, salted_join(left, right, "k", "key", "left", salt_by=mode).collect()), key=repr)
-        assert got == plain
-    anti = salted_join(left, right, "k", "key", "left_anti", salt_by="hash").collect()
+    for join in (lookup_join, salted_join):
+        assert sorted(map(tuple, join(left, right, "k", "key", "left").collect()), key=repr) == plain
+    anti = salted_join(left, right, "k", "key", "left_anti").collect()
     assert sorted(r.v for r in anti) == [3, 4]
+
+
+def test_user_functions_receive_exact_integers(spark):
+    from tablewash.operators import combine_per_key, flat_map
+
+    big = 2 ** 53
+    df = spark.createDataFrame([(big, big + 1), (big + 1, 1), (None, None), (1, None)], "k bigint, v bigint").coalesce(1)
+    out = combine_per_key(df, ["k"], "v", lambda s: sum(int(v) for v in s.dropna()), sum, lambda t: t, "k bigint, total bigint")
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted([(big, big + 1), (big + 1, 1), (None, 0), (1, 0)], key=repr)
+    kinds = flat_map(df, lambda r: [{"kind": type(r["k"]).__name__, "k": r["k"]}], "kind string, k bigint").collect()
+    assert {tuple(r) for r in kinds} == {("int", big), ("int", big + 1), ("NoneType", None), ("int", 1)}
+
+
+def test_work_folder_must_be_shared_on_a_cluster():
+    from types import SimpleNamespace
+
+    from tablewash.session import checkpoint_dir
+
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default=None: default))
+    with pytest.raises(RuntimeError, match="share"):
+        checkpoint_dir(session)
+
+
+def test_one_wild_year_gives_one_range(spark):
+    from tablewash.plans.awards import category_year_gaps
+
+    rows = [("DIRECTING", y) for y in (1990, 1991, 1994, 19900101199)] + [("MUSIC", 1990), (None, 1), ("MUSIC", None)]
+    got = category_year_gaps(spark.createDataFrame(rows, "category string, year bigint")).collect()
+    assert sorted(map(tuple, got)) == [("DIRECTING", 1992, 1993), ("DIRECTING", 1995, 19900101198)]

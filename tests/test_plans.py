@@ -63,12 +63,14 @@ def test_key_repair_reduces_the_parent_to_distinct_keys(spark, sf001):
     inputs = college.CollegeInputs(spark, sf001)
     text = plan(inputs.takes)
     assert "LeftOuter" in text
-    assert "ReadSchema: struct<cno:string>" in text
+    assert "ReadSchema: struct<_right_key:string,_hit:boolean>" in text
 
 
-def test_lookup_joins_are_salted(spark, sf001):
+def test_lookup_joins_have_a_shuffle_on_each_side(spark, sf001):
+    """Only then can adaptive execution split the partition of a hot key."""
     inputs = college.CollegeInputs(spark, sf001)
     for df in (inputs.takes, college.student_teacher_links(inputs.takes, inputs.teaches),
                fast_food.orphan_employees_job(spark, sf001)):
         text = plan(df)
-        assert "_salt" in text and "_right_salt" in text, text
+        assert "_salt" not in text and "monotonically_increasing_id" not in text, text
+        assert "lookup-" in text, text

@@ -126,21 +126,25 @@ def test_sorted_distinct_with_repeated_copies(spark):
     assert [r.k for r in got] == sorted(r.k for r in got)
 
 
-def test_salted_lookup_spreads_hot_keys_over_partitions(spark, hot_enrolments, parent):
+def test_lookup_spreads_hot_keys_over_partitions(spark, hot_enrolments, parent):
     rows, df = hot_enrolments
     _, parent_df = parent
     with sort_merge_with_skew_splitting(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        # Splitting goes by compressed bytes, and thousands of copies of one short row are few bytes.
+        spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "0.1")
+        spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100b")
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100b")
         try:
             repaired = repair_foreign_key(df, parent_df, "cno")
             sizes = repaired.rdd.glom().map(len).collect()
-            unsalted = repair_foreign_key(df, parent_df, "cno", salt=1).rdd.glom().map(len).collect()
+            by_key = df.repartition(8, "cno").rdd.glom().map(len).collect()
         finally:
             spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    assert sum(sizes) == len(rows) == sum(unsalted)
-    # One key holds a third of the rows and another a fifth: without the salt
-    # they sit in one or two partitions, with it no partition holds a quarter.
-    assert max(unsalted) >= len(rows) / 3
+    assert sum(sizes) == len(rows) == sum(by_key)
+    # One key holds a third of the rows and another a fifth: dealt by key alone
+    # they sit in one or two partitions, split no partition holds a quarter.
+    assert max(by_key) >= len(rows) / 3
     assert max(sizes) < len(rows) / 4
 
 
