@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import work_dir
 
 HELD_OUT_FOLDS = 5
 
@@ -22,17 +21,6 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder of the shared work area and read it back.
-
-    Cuts the lineage: a lost executor costs nothing that was stored, and every
-    later reader sees the same rows.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def extended(df: DataFrame, **new: str) -> T.StructType:
     """The schema of ``df`` followed by new columns, given as name=type."""
     added = T._parse_datatype_string(", ".join(f"{name} {kind}" for name, kind in new.items()))

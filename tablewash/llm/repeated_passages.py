@@ -31,8 +31,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import stored
 from ..sources.tables import read_table_file
-from .common import extended, stored, text_slices
+from .common import extended, text_slices
 
 GRAM = 32
 LENGTH = 100
@@ -204,7 +205,7 @@ def repeated_mark_bitmap(documents: DataFrame, length: int, bits: int = BITMAP_B
     return bitmap
 
 
-def repeated_ranges(documents: DataFrame, length: int = LENGTH, shard_bytes: int = 4 << 20,
+def repeated_ranges(documents: DataFrame, length: int = LENGTH, shard_bytes: int = 2 << 20,
                     most_stretches: int = 2_000) -> DataFrame:
     """``doc_id, tag, ranges``: byte ranges of each document that occurred earlier.
 

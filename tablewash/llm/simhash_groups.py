@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import stored
 from ..sources.tables import read_table_file
-from .common import extended, stored, text_slices
+from .common import extended, text_slices
 from .components import connected_components
 
 KEY_BLOCKS = 3
