@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.llm.common import stored, tokenizer_file
+from tablewash.llm.common import tokenizer_file
 from tablewash.llm.pattern_packing import pack_pieces, token_pieces
 from tablewash.llm.repeated_passages import remove_repeated_passages
 from tablewash.llm.secret_spans import find_secrets, mask_secrets
 from tablewash.llm.simhash_groups import near_duplicate_groups
 from tablewash.llm.toxic_spans import fit_toxicity, score_toxicity
+from tablewash.session import stored
 from tablewash.sources.tables import read_table_file
 
 
