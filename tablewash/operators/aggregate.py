@@ -8,10 +8,14 @@ one partial row per input partition, not as all of its rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 
 def count_by_key(df: DataFrame, keys: Sequence[str] | str, out: str = "count") -> DataFrame:
     """Rows per key (NULL keys form their own group)."""
@@ -82,15 +86,25 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str] | str, order_by: Sequence[st
     return best.select(*keys, *picked)
 
 
-def top_n_per_group(df: DataFrame, groups: Sequence[str], order: Column, n: int, rank_col: str = "rank") -> DataFrame:
-    """Rows whose rank within their group is at most ``n``, ties kept.
+def top_n_per_group(df: DataFrame, groups: Sequence[str], value: str, n: int, rank_col: str = "rank") -> DataFrame:
+    """Rows whose rank by descending ``value`` within their group is at most ``n``, ties kept.
 
-    The rank is 1 plus the number of rows of the group that order strictly
-    before the row.  Spark trims each group to its top rows on every
-    partition before the shuffle, so a huge group never moves whole.
+    The rank is 1 plus the number of rows of the group with a larger value;
+    NULL values come last and NULL keys form their own group.  Rows are
+    counted per group and value, and only each group's ``n`` largest values
+    are ranked.  These few values are stored and joined back to the rows, so
+    adaptive execution can split a huge group even if all its rows tie.
+    ``df`` is read twice.
     """
-    w = Window.partitionBy(*groups).orderBy(order)
-    return df.withColumn(rank_col, F.rank().over(w)).filter(F.col(rank_col) <= n)
+    keys = [*groups, value]
+    largest_first = Window.partitionBy(*groups).orderBy(F.col(value).desc())
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    largest = counts.withColumn("_place", F.row_number().over(largest_first)).filter(F.col("_place") <= n)
+    larger = F.sum("_rows").over(largest_first.rowsBetween(Window.unboundedPreceding, -1))
+    ranked = largest.withColumn(rank_col, (F.coalesce(larger, F.lit(0)) + 1).cast("int")).filter(F.col(rank_col) <= n)
+    top = stored(ranked.select(*[F.col(k).alias(f"_top_{k}") for k in keys], rank_col), "top-values")
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_top_{k}")) for k in keys])
+    return df.join(top, same).select(*df.columns, rank_col)
 
 
 def select_distinct(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -6,10 +6,12 @@ import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import stored
+
 
 def _prune(summary: pd.Series, capacity: int) -> pd.Series:
     """Misra-Gries reduction: keep at most ``capacity`` counters.
@@ -25,52 +27,73 @@ def _prune(summary: pd.Series, capacity: int) -> pd.Series:
     return kept
 
 
-def _partition_summary(capacity: int, col: str, out: str):
+def _summaries(df: DataFrame, col: str, capacity: int, out: str) -> DataFrame:
+    """Stored counters of all partitions, summed by item; the NULL item counts all rows of ``df``."""
+    schema = T.StructType([T.StructField(col, T.StringType()), T.StructField(out, T.LongType())])
+
+    def folded(summary: pd.Series, counts: pd.Series) -> pd.Series:
+        both = counts if summary.empty else summary.add(counts, fill_value=0).astype("int64")
+        return _prune(both, capacity)
+
+    def counters(summary: pd.Series, rows: int) -> pd.DataFrame:
+        return pd.DataFrame({col: [*summary.index, None], out: [*summary.astype("int64"), rows]})
+
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
+        summary, rows = pd.Series(dtype="int64"), 0
+        for batch in batches:
+            rows += len(batch)
+            summary = folded(summary, batch[col].dropna().value_counts())
+        yield counters(summary, rows)
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary, rows = pd.Series(dtype="int64"), 0
         for batch in batches:
-            counts = batch[col].dropna().value_counts()
-            summary = counts if summary.empty else summary.add(counts, fill_value=0).astype("int64")
-            summary = _prune(summary, capacity)
-        yield pd.DataFrame({col: summary.index.astype(object), out: summary.values.astype("int64")})
-    return summarise
+            rows += int(batch.loc[batch[col].isna(), out].sum())
+            summary = folded(summary, batch.groupby(col)[out].sum())
+        yield counters(summary, rows)
+
+    partial = df.select(col).mapInPandas(summarise, schema)
+    # Each task merges the summaries of many partitions into one, so what is summed by item stays small.
+    dealt = partial.withColumn("_part", F.spark_partition_id()).repartition("_part").drop("_part")
+    return stored(dealt.mapInPandas(merge, schema).groupBy(col).agg(F.sum(out).alias(out)), "item-counters")
+
+
+def _pruned(summaries: DataFrame, col: str, capacity: int, out: str) -> DataFrame:
+    items = summaries.filter(F.col(col).isNotNull())
+    # The (capacity+1)-th largest merged counter, as a scalar subquery.
+    cut = items.select(F.col(out)).orderBy(F.col(out).desc()).offset(capacity).limit(1).scalar()
+    return items.withColumn(out, F.col(out) - F.coalesce(cut, F.lit(0))).filter(F.col(out) > 0)
 
 
 def frequent_items(df: DataFrame, col: str, capacity: int, out: str = "approx_count") -> DataFrame:
     """Misra-Gries frequent-item summary of a string column, in one pass.
 
     Each partition streams its Arrow batches through a summary of at most
-    ``capacity`` counters; the partition summaries are merged by key with a
-    distributed sum, and the merged summary is pruned once more to
-    ``capacity`` counters.  Every returned estimate ``e`` of an item with true
-    count ``c`` satisfies ``c - N/(capacity+1) <= e <= c`` where ``N`` is the
-    number of non-NULL values, and every item with ``c > N/(capacity+1)`` is
-    returned (mergeable summaries, Agarwal et al., 2012).  Memory per task is
-    O(capacity) plus one Arrow batch.
+    ``capacity`` counters.  The summaries are merged in stages: many
+    partitions' summaries into one, then all of these by a sum per item,
+    pruned once more to ``capacity`` counters.  Every returned estimate ``e``
+    of an item with true count ``c`` satisfies
+    ``c - N/(capacity+1) <= e <= c`` where ``N`` is the number of non-NULL
+    values, and every item with ``c > N/(capacity+1)`` is returned (mergeable
+    summaries, Agarwal et al., 2012).  Memory per task is O(capacity) plus one
+    Arrow batch.
     """
-    schema = T.StructType([T.StructField(col, T.StringType()), T.StructField(out, T.LongType())])
-    values = df.select(col)
-    partial = values.mapInPandas(_partition_summary(capacity, col, out), schema)
-    merged = partial.groupBy(col).agg(F.sum(out).alias(out))
-    # The (capacity+1)-th largest merged counter, as a scalar subquery.
-    cut = merged.select(F.col(out)).orderBy(F.col(out).desc()).offset(capacity).limit(1).scalar()
-    pruned = merged.withColumn(out, F.col(out) - F.coalesce(cut, F.lit(0)))
-    return pruned.filter(F.col(out) > 0)
+    return _pruned(_summaries(df, col, capacity, out), col, capacity, out)
 
 
 def heavy_hitters(df: DataFrame, col: str, support: float, error: float, out: str = "approx_count") -> DataFrame:
     """Items whose share of all ``N`` rows is at least ``support``.
 
-    Uses :func:`frequent_items` with enough counters that the count error is
-    at most ``error * N``; items are kept when their estimate reaches
-    ``(support - error) * N``.  So every item at ``support`` or above is
-    returned and none below ``support - error``.  NULL is never an item but
-    its rows count in ``N``.
+    Uses the summary of :func:`frequent_items` with enough counters that the
+    count error is at most ``error * N``; items are kept when their estimate
+    reaches ``(support - error) * N``.  So every item at ``support`` or above
+    is returned and none below ``support - error``.  NULL is never an item but
+    its rows count in ``N``, which the same pass counts.
     """
     capacity = math.ceil(1.0 / error)
-    summary = frequent_items(df, col, capacity, out)
-    total = df.agg(F.count(F.lit(1))).scalar()
-    return summary.filter(F.col(out) >= F.lit(support - error) * total)
+    summaries = _summaries(df, col, capacity, out)
+    total = summaries.filter(F.col(col).isNull()).select(out).scalar()
+    return _pruned(summaries, col, capacity, out).filter(F.col(out) >= F.lit(support - error) * total)
 
 
 def approx_distinct_by_key(df: DataFrame, keys: Sequence[str], col: str, rsd: float = 0.01,
@@ -86,8 +109,3 @@ def approx_quantiles_by_key(df: DataFrame, keys: Sequence[str], col: str, probab
     q = F.percentile_approx(col, list(probabilities), accuracy)
     grouped = df.groupBy(*keys).agg(q.alias("_q"))
     return grouped.select(*keys, *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
-
-
-def exact_share(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator`` as DOUBLE."""
-    return numerator.cast("double") / denominator.cast("double")

@@ -28,7 +28,7 @@ from ..operators.aggregate import group_values, top_n_per_group
 from ..operators.reshape import key_by
 from ..operators.routing import tag_rows
 from ..operators.sketches import heavy_hitters
-from ..session import work_dir
+from ..session import stored, work_dir
 from ..sources.catalog import create_view, register_file_table
 from ..sources.tables import read_table_file, run_folder, snapshot, write_table
 from ..sources.text import parse_delimited, read_json_lines, split_lines, write_lines
@@ -162,7 +162,7 @@ def top_nominees_per_category(nominations: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most nominated entities per category, ties at the cut kept."""
     counts = (nominations.filter(F.col("category").isNotNull() & F.col("entity").isNotNull())
               .groupBy("category", "entity").agg(F.count(F.lit(1)).alias("nominations")))
-    return top_n_per_group(counts, ["category"], F.col("nominations").desc(), n)
+    return top_n_per_group(stored(counts, "nominee-counts"), ["category"], "nominations", n)
 
 
 def entity_spelling_variants(nominations: DataFrame) -> DataFrame:

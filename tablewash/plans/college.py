@@ -29,10 +29,8 @@ from ..operators.aggregate import dedup_by_key
 from ..operators.integrity import find_orphans, flag_exists, lookup_join, repair_foreign_key
 from ..operators.sketches import approx_distinct_by_key
 from ..session import unique_name, work_dir
-from ..sources.catalog import (
-    backup_tables, create_dataset, create_view, drop_dataset, register_file_table, table_property,
-)
-from ..sources.tables import append_or_create, read_table_file, write_table
+from ..sources.catalog import backup_tables, create_dataset, create_view, drop_dataset, register_file_table
+from ..sources.tables import read_table_file, write_table
 from ._datasets import fresh_dataset
 
 # Department codes that are expanded to full names; other values pass through.
@@ -319,16 +317,11 @@ def upsert_students(existing: DataFrame, batch: DataFrame) -> DataFrame:
     Batch dates are rendered as ``YYYY-MM-DD`` and read by the cleaning rule;
     each batch row competes with the existing row of its sid (NULL sids form
     one group) and the group keeps its smallest row by fname, lname, dob.
-    Existing rows of sids absent from the batch pass through unchanged, and
-    merging the same batch again changes nothing.
+    So merging the same batch again changes nothing.
     """
     cleaned = batch.select("sid", "fname", "lname",
                            normalize_date(F.col("dob").cast("string")).alias("dob"))
-    touched = cleaned.select("sid").distinct()
-    affected = existing.join(touched, existing["sid"].eqNullSafe(touched["sid"]), "left_semi")
-    untouched = existing.join(touched, existing["sid"].eqNullSafe(touched["sid"]), "left_anti")
-    merged = dedup_by_key(affected.unionByName(cleaned), ["sid"], ["fname", "lname", "dob"])
-    return untouched.unionByName(merged)
+    return dedup_by_key(existing.unionByName(cleaned), ["sid"], ["fname", "lname", "dob"])
 
 
 # ---------------------------------------------------------------------------
@@ -527,19 +520,25 @@ stage_teaches_job = _stage_job("Teaches")
 stage_takes_temp_job = _stage_job("Takes_Temp")
 
 
-def clean_students_job(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
-    """Clean staged students into ``Student``; unreadable dates are stored aside."""
+def clean_students_job(spark: SparkSession, data_dir: str, dataset: str | None = None,
+                       quarantine_dir: str | None = None) -> DataFrame:
+    """Clean staged students into ``Student``; rows with unreadable dates are stored
+    in the new folder ``unreadable_dob`` of ``quarantine_dir``."""
     dataset = dataset or fresh_dataset(spark, "college")
+    aside = quarantine_dir or work_dir(spark, "college-quarantine")
     inputs = CollegeInputs(spark, data_dir)
-    unreadable_birth_dates(inputs.student_temp).write.parquet(work_dir(spark, "unreadable-dob"))
+    unreadable_birth_dates(inputs.student_temp).write.parquet(f"{aside.rstrip('/')}/unreadable_dob")
     return write_table(inputs.students, f"{dataset}.Student", STUDENT_SCHEMA)
 
 
-def clean_teachers_job(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
-    """Clean staged teachers into ``Teacher``; unsplittable names are stored aside."""
+def clean_teachers_job(spark: SparkSession, data_dir: str, dataset: str | None = None,
+                       quarantine_dir: str | None = None) -> DataFrame:
+    """Clean staged teachers into ``Teacher``; rows whose name can't be split are stored
+    in the new folder ``unsplittable_instructor`` of ``quarantine_dir``."""
     dataset = dataset or fresh_dataset(spark, "college")
+    aside = quarantine_dir or work_dir(spark, "college-quarantine")
     inputs = CollegeInputs(spark, data_dir)
-    unsplittable_teachers(inputs.teacher_temp).write.parquet(work_dir(spark, "unsplittable-instructor"))
+    unsplittable_teachers(inputs.teacher_temp).write.parquet(f"{aside.rstrip('/')}/unsplittable_instructor")
     return write_table(inputs.teachers, f"{dataset}.Teacher", TEACHER_SCHEMA)
 
 
@@ -549,79 +548,44 @@ def clean_takes_job(spark: SparkSession, data_dir: str, dataset: str | None = No
     return write_table(inputs.takes, f"{dataset}.Takes", TAKES_SCHEMA)
 
 
-def rebuild_college_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_college_job(spark: SparkSession, data_dir: str, dataset: str | None = None,
+                        quarantine_dir: str | None = None) -> DataFrame:
+    """Rebuild the college tables and publish them in ``dataset``, or in a new one."""
     raw = register_raw_college(spark, data_dir)
-    out = fresh_dataset(spark, "college")
-    return rebuild_college(spark, raw, out, quarantine_dir=work_dir(spark, "college-quarantine"))
+    return rebuild_college(spark, raw, dataset or fresh_dataset(spark, "college"),
+                           quarantine_dir=quarantine_dir or work_dir(spark, "college-quarantine"))
 
 
-def college_backup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = register_raw_college(spark, data_dir)
-    backup = unique_name("college_bkp")
-    return backup_college(spark, raw, backup, work_dir(spark, backup))
-
-
-def student_view_sql(log_table: str) -> str:
-    """One row per sid over a student log: the smallest by fname, lname, dob,
-    NULLs last (NULL sids form one group).  ``row_number() = 1`` is planned
-    as a group limit applied on every partition before the shuffle."""
-    return f"""
-        SELECT sid, fname, lname, dob FROM (
-          SELECT sid, fname, lname, dob,
-                 row_number() OVER (PARTITION BY sid ORDER BY fname ASC NULLS LAST, lname ASC NULLS LAST,
-                                                            dob ASC NULLS LAST) AS _pick
-          FROM {log_table})
-        WHERE _pick = 1"""
-
-
-# View property naming the log table behind a ``Student`` view.
-STUDENT_LOG_PROPERTY = "student_log"
-
+def college_backup_job(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
+    """Copy the raw tables into ``dataset``, or into a new one."""
+    return backup_college(spark, register_raw_college(spark, data_dir), dataset or fresh_dataset(spark, "college_bkp"))
 
-def _publish_student_view(spark: SparkSession, dataset: str, log_name: str) -> DataFrame:
-    return create_view(spark, f"{dataset}.Student", student_view_sql(f"`{dataset}`.`{log_name}`"),
-                       {STUDENT_LOG_PROPERTY: log_name})
 
+def publish_students(spark: SparkSession, dataset: str, students: DataFrame) -> DataFrame:
+    """Store cleaned students as a new version and point the view ``Student`` of ``dataset`` at it.
 
-def create_student_table(spark: SparkSession, dataset: str, students: DataFrame) -> DataFrame:
-    """Store cleaned students as an append-only ``Student_log`` with the view
-    ``Student`` (one row per sid) over it."""
-    write_table(students, f"{dataset}.Student_log", STUDENT_SCHEMA, mode="errorifexists")
-    return _publish_student_view(spark, dataset, "Student_log")
-
-
-def merge_students(spark: SparkSession, dataset: str, batch: DataFrame) -> DataFrame:
-    """Merge newly admitted students into the ``Student`` view of ``dataset`` by sid.
-
-    The batch's rows, dates rendered as ``YYYY-MM-DD`` and read by the
-    cleaning rule, are appended to the log behind the view; the view keeps
-    each sid's smallest row, so the result equals cleaning the union of old
-    and new rows.  A merge costs one append of the batch, and merging the
-    same batch again cannot change the view (the same rows compete again).
+    Readers scan one stored table.  Earlier versions stay in place for their
+    owner to archive or drop.
     """
-    cleaned = batch.select("sid", "fname", "lname", normalize_date(F.col("dob").cast("string")).alias("dob"))
-    log_name = table_property(spark, f"{dataset}.Student", STUDENT_LOG_PROPERTY)
-    if log_name is None:
-        raise ValueError(f"{dataset}.Student is not a student log view (see create_student_table)")
-    append_or_create(cleaned, f"{dataset}.{log_name}", STUDENT_SCHEMA)
-    return spark.table(f"{dataset}.Student")
+    version = unique_name("Student_version")
+    write_table(students, f"{dataset}.{version}", STUDENT_SCHEMA, mode="errorifexists")
+    return create_view(spark, f"{dataset}.Student", f"SELECT * FROM `{dataset}`.`{version}`")
 
 
-def compact_students(spark: SparkSession, dataset: str) -> DataFrame:
-    """Write the current view rows as a new, compact log and point ``Student`` at it.
+def merge_students(spark: SparkSession, dataset: str, batch: DataFrame) -> DataFrame:
+    """Merge newly admitted students into ``Student`` of ``dataset`` by sid (see :func:`upsert_students`).
 
-    Earlier logs stay in place for their owner to archive or drop.
+    ``Student`` must be a view, as :func:`publish_students` and
+    :func:`rebuild_college` make it.
     """
-    version = unique_name("Student_log")
-    write_table(spark.table(f"{dataset}.Student"), f"{dataset}.{version}", STUDENT_SCHEMA, mode="errorifexists")
-    return _publish_student_view(spark, dataset, version)
+    return publish_students(spark, dataset, upsert_students(spark.table(f"{dataset}.Student"), batch))
 
 
 def incremental_student_upsert_job(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
     """Build ``Student`` from current enrolments alone, then merge the new students into it."""
     dataset = dataset or fresh_dataset(spark, "college")
     inputs = CollegeInputs(spark, data_dir)
-    create_student_table(spark, dataset, clean_students(inputs.enrolments.select("sid", "fname", "lname", "dob")))
+    publish_students(spark, dataset, clean_students(inputs.enrolments.select("sid", "fname", "lname", "dob")))
     return merge_students(spark, dataset, inputs.new_students)
 
 

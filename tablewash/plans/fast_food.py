@@ -85,7 +85,7 @@ def orphan_employees(employees: DataFrame, restaurants: DataFrame) -> DataFrame:
 
 def top_paid_per_restaurant(employees: DataFrame, n: int = 3) -> DataFrame:
     rows = employees.filter(F.col("employed_at").isNotNull() & F.col("salary").isNotNull())
-    ranked = top_n_per_group(rows, ["employed_at"], F.col("salary").desc(), n)
+    ranked = top_n_per_group(rows, ["employed_at"], "salary", n)
     return ranked.select("employed_at", "fname", "lname", "salary", "rank")
 
 

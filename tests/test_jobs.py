@@ -6,25 +6,42 @@ import re
 from pyspark.sql import functions as F
 
 from tablewash.plans import awards, college
-from tablewash.session import work_dir
 from tablewash.plans._datasets import fresh_dataset
+from tablewash.session import unique_name, work_dir
+from tablewash.sources.catalog import drop_dataset
 
 
 def rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_student_upsert_is_idempotent_and_compacts(spark, odd):
+def test_student_upsert_is_idempotent_and_stored(spark, odd):
     inputs = college.CollegeInputs(spark, odd)
     dataset = fresh_dataset(spark, "upsert")
-    college.create_student_table(spark, dataset, college.clean_students(
+    college.publish_students(spark, dataset, college.clean_students(
         inputs.enrolments.select("sid", "fname", "lname", "dob")))
-    once = rows(college.merge_students(spark, dataset, inputs.new_students))
+    merged = college.merge_students(spark, dataset, inputs.new_students)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "Scan" in plan and "Exchange" not in plan
+    once = rows(merged)
     twice = rows(college.merge_students(spark, dataset, inputs.new_students))
     assert once == twice
     assert once == rows(inputs.students)
-    assert rows(college.compact_students(spark, dataset)) == once
-    assert rows(college.merge_students(spark, dataset, inputs.new_students)) == once
+
+
+def test_jobs_store_under_given_names(spark, odd):
+    from tablewash.__main__ import main
+
+    dataset, aside, out = unique_name("named"), work_dir(spark, "aside"), work_dir(spark, "cli-output")
+    assert main(["clean_students", odd, "--dataset", dataset, "--quarantine", aside, "--output", out]) == 0
+    inputs = college.CollegeInputs(spark, odd)
+    assert rows(spark.table(f"{dataset}.Student")) == rows(inputs.students) == rows(spark.read.parquet(out))
+    assert rows(spark.read.parquet(f"{aside}/unreadable_dob")) == rows(college.unreadable_birth_dates(inputs.student_temp))
+    backup = unique_name("named_backup")
+    college.college_backup_job(spark, odd, backup)
+    assert rows(spark.table(f"{backup}.New_Student")) == rows(inputs.new_students)
+    drop_dataset(spark, dataset)
+    drop_dataset(spark, backup)
 
 
 def test_snapshot_job_dumps_every_stage_under_one_run_folder(spark, sf001):

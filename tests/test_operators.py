@@ -79,9 +79,9 @@ def test_group_values_keeps_repeats_and_nulls(spark):
 
 def test_top_n_keeps_ties(spark):
     df = spark.createDataFrame([("g", v) for v in [5, 5, 4, 3, 3, 1]], "g string, v int")
-    got = sorted((r.v, r["rank"]) for r in top_n_per_group(df, ["g"], F.col("v").desc(), 3).collect())
+    got = sorted((r.v, r["rank"]) for r in top_n_per_group(df, ["g"], "v", 3).collect())
     assert got == [(4, 3), (5, 1), (5, 1)]
-    got = sorted((r.v, r["rank"]) for r in top_n_per_group(df, ["g"], F.col("v").desc(), 4).collect())
+    got = sorted((r.v, r["rank"]) for r in top_n_per_group(df, ["g"], "v", 4).collect())
     assert got == [(3, 4), (3, 4), (4, 3), (5, 1), (5, 1)]
 
 

@@ -110,11 +110,19 @@ def test_one_row_per_key_with_a_hot_key(spark):
 
 def test_top_n_with_a_hot_group_of_ties(spark):
     # Made-up salaries: one employer holds a third of the rows, all tied at the top.
-    rows = [(1, 100)] * 3000 + [(1, 90)] * 10 + [(k, k * 10) for k in range(2, 3000)] * 2
-    df = spark.createDataFrame(rows, "employer bigint, salary bigint").repartition(8)
-    got = top_n_per_group(df, ["employer"], F.col("salary").desc(), 3)
-    assert got.filter("employer = 1").count() == 3000
+    rows = [(1, 100)] * 10000 + [(1, 90)] * 10 + [(k, k * 10) for k in range(2, 10000)] * 2
+    df = spark.createDataFrame([(*row, f"name {n}") for n, row in enumerate(rows)],
+                               "employer bigint, salary bigint, name string").repartition(8)
+    with sort_merge_with_skew_splitting(spark):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        try:
+            got = top_n_per_group(df, ["employer"], "salary", 3)
+            sizes = got.rdd.glom().map(len).collect()
+        finally:
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert got.filter("employer = 1").count() == 10000
     assert got.filter("employer = 2").count() == 2
+    assert max(sizes) < sum(sizes) / 4
 
 
 def test_sorted_distinct_with_repeated_copies(spark):
