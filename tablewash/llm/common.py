@@ -50,7 +50,7 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-                limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+                limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``limit`` bytes of text, or one row."""
     for batch in batches:
         if not batch.num_rows:
