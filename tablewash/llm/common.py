@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 
 HELD_OUT_FOLDS = 5
+BATCH_BYTES = "4m"
 
 
 def tokenizer_file(name: str) -> str:
@@ -49,6 +50,17 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     return rows.orderBy(place, *rows.columns).limit(max_rows)
 
 
+def map_texts(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+              schema: T.StructType | str) -> DataFrame:
+    """``mapInArrow`` over batches of about 4 MB, or one row.
+
+    Spark counts rows by default, and ten thousand long texts take much memory on
+    both sides. The session keeps the setting, as the plan reads it when it runs.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``limit`` bytes of text, or one row."""

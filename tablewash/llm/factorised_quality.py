@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table_file
-from .common import extended, is_held_out, labelled_sample, text_slices
+from .common import extended, is_held_out, labelled_sample, map_texts, text_slices
 
 WORD_BUCKETS = 1 << 15
 BINS = 16
@@ -108,7 +108,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_documents: int = 6_
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array([i.tobytes() for i, _ in rows]),
                                               pa.array([v.tobytes() for _, v in rows])], names=["label", "index", "value"])
 
-    rows = sample.mapInArrow(run, "label int, index binary, value binary").collect()
+    rows = map_texts(sample, run, "label int, index binary, value binary").collect()
     machine = FactorisationMachine()
     if rows:
         index = [np.frombuffer(row["index"], np.int32) for row in rows]
@@ -134,7 +134,7 @@ def score_quality(documents: DataFrame, machine: FactorisationMachine) -> DataFr
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
                                              names=[*batch.schema.names, "score"])
 
-    return kept.mapInArrow(run, extended(kept, score="double"))
+    return map_texts(kept, run, extended(kept, score="double"))
 
 
 def quality_scores_job(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table_file
-from .common import bounded_sample, extended, fold_remainder, is_held_out, text_slices
+from .common import bounded_sample, extended, fold_remainder, is_held_out, map_texts, text_slices
 
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
@@ -71,7 +71,7 @@ def language_log_probabilities(documents: DataFrame, max_documents: int = 20_000
                                              names=["lang", "counts"])
 
     counts: dict[str, np.ndarray] = {}
-    for lang, data in taught.mapInArrow(count, "lang string, counts binary").toLocalIterator():
+    for lang, data in map_texts(taught, count, "lang string, counts binary").toLocalIterator():
         counts[lang] = counts.get(lang, 0) + np.frombuffer(data, np.int64)
     languages = sorted(counts)
     table = np.stack([counts[lang] for lang in languages], axis=1) + smoothing if languages else np.ones((buckets, 0))
@@ -105,7 +105,7 @@ def predict_language(documents: DataFrame, languages: list[str], log_probabiliti
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found), pa.array(scores)],
                                              names=[*batch.schema.names, "lang_pred", "score"])
 
-    return kept.mapInArrow(run, extended(kept, lang_pred="string", score="double"))
+    return map_texts(kept, run, extended(kept, lang_pred="string", score="double"))
 
 
 def languages_job(spark: SparkSession, data_dir: str) -> DataFrame:

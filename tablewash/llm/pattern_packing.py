@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..session import stored
 from ..sources.tables import read_table_file
-from .common import EncodedWords, text_slices, tokenizer_file
+from .common import EncodedWords, map_texts, text_slices, tokenizer_file
 
 CAPACITY = 4096
 END_OF_TEXT = 1
@@ -115,7 +115,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPA
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                              names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
+    return map_texts(documents.select(F.col("doc_id").cast("bigint"), "text"), run, schema)
 
 
 def full_patterns(counts: np.ndarray, most_slots: int = 4, partners: int = 12) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table_file
-from .common import EncodedWords, extended, text_slices, tokenizer_file
+from .common import EncodedWords, extended, map_texts, text_slices, tokenizer_file
 
 SPACE = "▁"  # the mark that stands for a space inside pieces
 BYTE_PIECE = 6  # piece type of the 256 single-byte pieces
@@ -183,7 +183,7 @@ def encode_with_offsets(documents: DataFrame, model_path: str, text: str = "text
             columns = [pa.array(ids, pa.binary()), pa.array(ends, pa.binary()), pa.array(encoder.decode(ids), pa.string())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, *new])
 
-    return kept.mapInArrow(run, extended(kept, ids="binary", ends="binary", decoded="string"))
+    return map_texts(kept, run, extended(kept, ids="binary", ends="binary", decoded="string"))
 
 
 def piece_digests_job(spark: SparkSession, data_dir: str) -> DataFrame:

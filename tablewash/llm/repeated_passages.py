@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from ..session import stored
 from ..sources.tables import read_table_file
-from .common import extended, text_slices
+from .common import extended, map_texts, text_slices
 
 GRAM = 32
 LENGTH = 100
@@ -195,7 +195,7 @@ def repeated_mark_bitmap(documents: DataFrame, length: int, bits: int = BITMAP_B
             own = np.append(own, own[loops])
             yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.uint32).view(np.int32))], names=["mark"])
 
-    twice = documents.select("text").mapInArrow(marks, "mark int").groupBy("mark").count().filter("count > 1")
+    twice = map_texts(documents.select("text"), marks, "mark int").groupBy("mark").count().filter("count > 1")
     bucket = F.pmod(F.col("mark").cast("bigint"), F.lit(bits))
     rows = twice.groupBy(F.floor(bucket / _BUCKET_BITS).alias("part")).agg(
         F.bitmap_construct_agg(F.pmod(bucket, F.lit(_BUCKET_BITS))).alias("bits"))
@@ -230,7 +230,7 @@ def repeated_ranges(documents: DataFrame, length: int = LENGTH, shard_bytes: int
                     "size": pa.array(count + length - 1)}
                 yield pa.RecordBatch.from_arrays([*columns.values()], names=[*columns])
         kinds = "mark bigint, string binary, loops boolean" if with_bytes else "size bigint"
-        return documents.mapInArrow(run, f"key binary, doc_id bigint, tag bigint, begin bigint, {kinds}")
+        return map_texts(documents, run, f"key binary, doc_id bigint, tag bigint, begin bigint, {kinds}")
 
     # Null ids come last in the order of documents.
     place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "tag", "begin")
@@ -331,7 +331,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH) -> Data
                                              names=[*kept_columns, *new])
 
     schema = extended(documents, kept="binary", n_bytes="bigint", n_removed="bigint", n_spans="bigint")
-    return joined.mapInArrow(cut, schema)
+    return map_texts(joined, cut, schema)
 
 
 def passages_job(spark: SparkSession, data_dir: str) -> DataFrame:

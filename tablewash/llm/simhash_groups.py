@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..session import stored
 from ..sources.tables import read_table_file
-from .common import extended, text_slices
+from .common import extended, map_texts, text_slices
 from .components import connected_components
 
 KEY_BLOCKS = 3
@@ -53,7 +53,7 @@ def with_fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own.view(np.int64))],
                                              names=[*batch.schema.names, "fingerprint"])
 
-    return kept.mapInArrow(run, extended(kept, fingerprint="bigint"))
+    return map_texts(kept, run, extended(kept, fingerprint="bigint"))
 
 
 def arrangements(max_bits: int) -> list[np.ndarray]:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table_file
-from .common import EncodedWords, extended, is_held_out, labelled_sample, text_slices
+from .common import EncodedWords, extended, is_held_out, labelled_sample, map_texts, text_slices
 
 BUCKETS = 1 << 16  # the number after the last bucket stands for "no stem of this length"
 STEMS = range(3, 9)
@@ -186,7 +186,7 @@ def _tag_documents(documents: DataFrame, model: SpanModel) -> DataFrame:
                 [*batch.columns, pa.array(np.add.reduceat(one, starts)), pa.array(most), pa.array(spans, kind)],
                 names=[*batch.schema.names, "_total", "_most", "toxic_spans"])
 
-    return documents.mapInArrow(run, extended(
+    return map_texts(documents, run, extended(
         documents, _total="double", _most="double", toxic_spans="array<struct<start:bigint,end:bigint>>"))
 
 
@@ -208,7 +208,7 @@ def toxic_units(sample: DataFrame, least: int = 8, purity: float = 0.9) -> froze
             yield pa.RecordBatch.from_arrays([pa.array(units, pa.string()), pa.array(near, pa.int64())],
                                              names=["unit", "near"])
 
-    seen = sample.filter("label = 1").mapInArrow(surroundings, "unit string, near bigint").distinct()
+    seen = map_texts(sample.filter("label = 1"), surroundings, "unit string, near bigint").distinct()
     often = seen.groupBy("unit").count().filter((F.col("count") >= least) & ~F.col("unit").isin("", "-"))
     candidates = frozenset(row["unit"] for row in often.select("unit").collect())  # bounded by the sample
 
@@ -222,7 +222,7 @@ def toxic_units(sample: DataFrame, least: int = 8, purity: float = 0.9) -> froze
             yield pa.RecordBatch.from_arrays([pa.array(units, pa.string()), pa.array(labels, pa.int32()),
                                               pa.array(counts.values(), pa.int64())], names=["unit", "label", "n"])
 
-    held = sample.mapInArrow(holders, "unit string, label int, n bigint").groupBy("unit")
+    held = map_texts(sample, holders, "unit string, label int, n bigint").groupBy("unit")
     chosen = held.agg(F.sum(F.col("n") * F.col("label")).alias("toxic"), F.sum("n").alias("all"))
     return frozenset(row["unit"] for row in chosen.filter(F.col("toxic") >= purity * F.col("all")).collect())
 
@@ -249,7 +249,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_documents: int = 8
             yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in found], pa.binary()),
                                               pa.array([t for _, t in found], pa.binary())], names=["buckets", "tags"])
 
-    rows = sample.mapInArrow(sentences, "buckets binary, tags binary").collect() if listed else []
+    rows = map_texts(sample, sentences, "buckets binary, tags binary").collect() if listed else []
     if rows:
         tags = [np.frombuffer(row["tags"], np.uint8) for row in rows]
         first = np.zeros(sum(map(len, tags)), bool)
