@@ -17,6 +17,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs assume (AQE, skew joins, UTC)."""
@@ -79,11 +81,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared work area and read it back.
 
     Cuts the lineage: a lost executor costs nothing that was stored, and every
-    later reader sees the same rows.
+    later reader sees the same rows. The shuffle files behind the rows have then
+    served their purpose, so Spark is told to delete them at the end of the write.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def unique_name(prefix: str) -> str:
