@@ -200,7 +200,7 @@ def repeated_mark_bitmap(documents: DataFrame, length: int, bits: int = BITMAP_B
     rows = twice.groupBy(F.floor(bucket / _BUCKET_BITS).alias("part")).agg(
         F.bitmap_construct_agg(F.pmod(bucket, F.lit(_BUCKET_BITS))).alias("bits"))
     bitmap = np.zeros(bits // 8, np.uint8)
-    for part, data in rows.toLocalIterator():
+    for part, data in stored(rows, "mark-bitmap").toLocalIterator():
         bitmap[part * _BUCKET_BITS // 8:(part + 1) * _BUCKET_BITS // 8] = np.frombuffer(data, np.uint8)
     return bitmap
 
@@ -258,7 +258,7 @@ def repeated_ranges(documents: DataFrame, length: int = LENGTH, shard_bytes: int
 
     flat = several.select("mark", "key", "string", "first.*")
     inner = flat.repartition(int(shards), "mark").drop("mark").mapInArrow(search, f"key binary, inner {RANGES}")
-    inner = inner.union(_merged_runs(firsts.join(crowded, "mark"), length))
+    inner = stored(inner.union(_merged_runs(firsts.join(crowded, "mark"), length)), "repeated-runs")
     decided = firsts.select("key", "first").join(inner, "key", "left")
     seen = candidates(False).join(decided, "key")
     is_first = place.eqNullSafe(F.col("first"))
