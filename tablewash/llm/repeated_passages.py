@@ -206,7 +206,7 @@ def repeated_mark_bitmap(documents: DataFrame, length: int, bits: int = BITMAP_B
 
 
 def repeated_ranges(documents: DataFrame, length: int = LENGTH, shard_bytes: int = 2 << 20,
-                    most_stretches: int = 2_000) -> DataFrame:
+                    most_stretches: int = 2_000, array_bytes: int = 1 << 18) -> DataFrame:
     """``doc_id, tag, ranges``: byte ranges of each document that occurred earlier.
 
     ``documents`` has ``doc_id, tag, text``; ``tag`` tells texts with one id apart.
@@ -247,8 +247,13 @@ def repeated_ranges(documents: DataFrame, length: int = LENGTH, shard_bytes: int
         rows = pa.Table.from_batches([*batches]) if (batches := [b for b in batches if b.num_rows]) else None
         if rows is None:
             return
-        rows = rows.combine_chunks().sort_by([(c, "ascending") for c in ("unknown", "doc_id", "tag", "begin")])
-        found = repeated_runs(rows.column("string").to_pylist(), np.arange(rows.num_rows), length)
+        rows = rows.combine_chunks().sort_by([(c, "ascending") for c in ("mark", "unknown", "doc_id", "tag", "begin")])
+        strings, marks = rows.column("string").to_pylist(), rows.column("mark").to_numpy()
+        # Equal runs have equal marks, so each array takes some whole marks, few enough for the processor's cache.
+        new = np.flatnonzero(marks[1:] != marks[:-1]) + 1
+        group = np.cumsum([0, *map(len, strings)])[new] // array_bytes
+        cuts = [0, *new[np.diff(group, prepend=0) > 0].tolist(), len(strings)]
+        found = [begins for a, b in zip(cuts, cuts[1:]) for begins in repeated_runs(strings[a:b], np.arange(b - a), length)]
         kept = [at for at, begins in enumerate(found) if len(begins)]
         ranges = pa.array([_ranges(found[at], length) for at in kept],
                           pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))
@@ -257,7 +262,7 @@ def repeated_ranges(documents: DataFrame, length: int = LENGTH, shard_bytes: int
                                              names=["key", "inner"])
 
     flat = several.select("mark", "key", "string", "first.*")
-    inner = flat.repartition(int(shards), "mark").drop("mark").mapInArrow(search, f"key binary, inner {RANGES}")
+    inner = flat.repartition(int(shards), "mark").mapInArrow(search, f"key binary, inner {RANGES}")
     inner = stored(inner.union(_merged_runs(firsts.join(crowded, "mark"), length)), "repeated-runs")
     decided = firsts.select("key", "first").join(inner, "key", "left")
     seen = candidates(False).join(decided, "key")
