@@ -28,6 +28,18 @@ ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+# Sizes and characters of usual encodings, smallest first: hexadecimal, three kinds of base 32, base 36, letters,
+# base 58 and base 62. The first that fits is right, as an even choice from many characters is also even among fewer.
+ENCODINGS = (
+    (16, "[0-9a-f]+|[0-9A-F]+"),
+    (32, "[a-z2-7]+|[A-Z2-7]+|[0-9a-v]+|[0-9A-V]+|[0-9a-hjkmnp-tv-z]+|[0-9A-HJKMNP-TV-Z]+"),
+    (36, "[a-z0-9]+|[A-Z0-9]+"),
+    (52, "[A-Za-z]+"),
+    (58, "[1-9A-HJ-NP-Za-km-z]+"),
+    (62, "[A-Za-z0-9]+"),
+)
+NAME = "^.*[+/_=-](?=([a-z0-9]{20,}|[A-Z0-9]{20,})=*$)"  # name or path before a value in one letter case
+PADDING = "(?<=[^=])={1,6}$"
 KINDS = ("assign", "access", "hex", "random")
 BANDS = (24, 32, 48, 64, 128)  # lengths at which a new band begins
 BINS = 400  # p-values are compared by tenths of their negative logarithm, up to 40
@@ -60,24 +72,34 @@ def _code(character: Column) -> Column:
 
 
 def random_score(token: Column) -> Column:
-    """Negative log10 of the runs test's p-value; 0 if another test rejects randomness."""
-    n = F.length(token).cast("double")
-    alphabet = (F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16.0).when(token.rlike("^[A-Z2-7]+=*$"), 32.0)
-                .when(token.rlike("^[A-Za-z0-9]+$"), 62.0).otherwise(64.0))
-    characters = F.split(token, "")
+    """Negative log10 of the runs test's p-value; 0 if another test rejects randomness.
+
+    A name or path before a value in one letter case is left out.
+    """
+    value = F.regexp_replace(token, NAME, "")
+    parts = F.struct(value.alias("value"), F.regexp_replace(value, PADDING, "").alias("bare"))
+    return F.get(F.transform(F.array(parts), lambda part: _value_score(part["value"], part["bare"])), F.lit(0))
+
+
+def _value_score(value: Column, bare: Column) -> Column:
+    """Score of a value; ``bare`` is the value without padding, which is not drawn from the alphabet."""
+    n = F.length(bare).cast("double")
+    alphabet = F.coalesce(*[F.when(bare.rlike(f"^({characters})$"), float(size)) for size, characters in ENCODINGS],
+                          F.lit(64.0))
+    characters = F.split(bare, "")
     squares = F.aggregate(F.array_distinct(characters), F.lit(0.0), lambda total, character: total + F.pow(
-        n - F.length(F.replace(token, character, F.lit(""))), F.lit(2.0)))
+        n - F.length(F.replace(bare, character, F.lit(""))), F.lit(2.0)))
     uneven = (alphabet / n * squares - n - (alphabet - 1)) / F.sqrt(2 * (alphabet - 1))
     codes = F.transform(characters, _code)
     mean = F.aggregate(codes, F.lit(0.0), lambda total, code: total + code) / n
     spread = F.aggregate(codes, F.lit(0.0), lambda total, code: total + (code - mean) * (code - mean))
-    next_ = F.slice(codes, F.lit(2), F.length(token) - 1)
-    products = F.zip_with(F.slice(codes, F.lit(1), F.length(token) - 1), next_, lambda a, b: (a - mean) * (b - mean))
+    next_ = F.slice(codes, F.lit(2), F.length(bare) - 1)
+    products = F.zip_with(F.slice(codes, F.lit(1), F.length(bare) - 1), next_, lambda a, b: (a - mean) * (b - mean))
     serial = F.aggregate(products, F.lit(0.0), lambda total, product: total + product) / F.greatest(spread, F.lit(1e-9))
     classes = F.regexp_replace(F.regexp_replace(F.regexp_replace(
-        token, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
+        value, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
     changes = F.length(classes) - 1
-    expected = (n - 1) * WORD_CHANGES
+    expected = (F.length(value) - 1) * WORD_CHANGES
     z = F.greatest((changes - expected) / F.sqrt(expected * (1 - WORD_CHANGES)), F.lit(0.0))
     tail = (0.717 * z + 0.416 * z * z) / 2.302585 + 0.30103  # normal tail, by a known approximation
     return F.when((uneven <= 4) & (F.abs(serial) * F.sqrt(n) <= 3.5), tail).otherwise(0.0)
