@@ -18,6 +18,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -242,10 +243,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_documents: int = 8
             found = []
             for label, text in zip(batch.column("label").to_pylist(), batch.column("text").to_pylist()):
                 for sentence in re.split(r"(?<=[.!?])\s+", text or ""):
-                    words = sentence.split()[:1000]
+                    words = sentence.split()
                     tags = [int(label == 1 and not listed.isdisjoint(word_and_stems(word))) for word in words]
                     if words and (any(tags) or zlib.crc32(sentence.encode("utf-8", "replace")) % 16 == 0):
-                        found.append((np.array([*map(token_buckets, words)], "<i4").tobytes(), bytes(tags)))
+                        buckets = np.fromiter(chain.from_iterable(map(token_buckets, words)), "<i4")
+                        found.append((buckets.tobytes(), bytes(tags)))
             yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in found], pa.binary()),
                                               pa.array([t for _, t in found], pa.binary())], names=["buckets", "tags"])
 
