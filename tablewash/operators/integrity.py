@@ -14,7 +14,8 @@ computes again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,3 +86,37 @@ def find_orphans(df: DataFrame, parent: DataFrame, on: str, parent_on: str | Non
     """Rows whose non-NULL key matches no parent key (a NULL key refers to nothing)."""
     keys = _parent_keys(parent, parent_on or on)
     return lookup_join(df.filter(F.col(on).isNotNull()), keys, on, "_parent_key", "left_anti")
+
+
+def broken_rules(tables: Mapping[str, DataFrame], rules: Sequence[tuple[str, str, str, str | None]]) -> DataFrame:
+    """Check key rules over several tables: ``table_name, column_name, rule, row_count, violations``.
+
+    A rule is ``(table, column, kind, parent)``. ``not_null`` counts rows without
+    a value, ``unique`` all rows whose value stands in more than one row, and
+    ``exists`` rows whose value the ``parent`` table lacks in its column of the
+    same name. Rows with a NULL count for ``not_null`` alone. ``column`` may name
+    several columns, joined by commas. Every rule gives a row, also for empty
+    tables.
+
+    Keys of one name are counted together, whichever tables and rules they serve.
+    So one shuffle answers all rules, and a frequent key reaches it as one row
+    from every partition.
+    """
+    used = {(name, column) for table, column, _, parent in rules for name in (table, parent) if name}
+    places = {name: f"n{at}" for at, name in enumerate(tables)}
+    keyed = [tables[table].select(
+        F.lit(column).alias("key"), F.array(*[F.col(c).cast("string") for c in column.split(",")]).alias("value"),
+        *[F.lit(int(name == table)).alias(place) for name, place in places.items()]) for table, column in sorted(used)]
+    counts = reduce(DataFrame.union, keyed).groupBy("key", "value").agg(*[F.sum(p).alias(p) for p in places.values()])
+    missing = F.exists("value", lambda part: part.isNull())
+
+    def total(column: str, table: str, broken: Column) -> Column:
+        return F.coalesce(F.sum(F.when((F.col("key") == column) & broken, F.col(places[table]))), F.lit(0))
+
+    results = []
+    for table, column, kind, parent in rules:
+        broken = {"not_null": lambda: missing, "unique": lambda: ~missing & (F.col(places[table]) > 1),
+                  "exists": lambda: ~missing & (F.col(places[parent]) == 0)}[kind]()
+        results.append(F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(kind).alias("rule"),
+                                total(column, table, F.lit(True)).alias("row_count"), total(column, table, broken).alias("violations")))
+    return counts.agg(F.array(*results).alias("rules")).select(F.explode("rules").alias("r")).select("r.*")

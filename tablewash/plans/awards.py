@@ -471,10 +471,8 @@ def role_counts_as_given_job(spark: SparkSession, data_dir: str, dataset: str |
             .unionByName(actress.select(F.lit("actress").alias("role"), "name", "nominations")))
 
 
-def nomination_view_job(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
-    """Names the nominations files as a table and defines the count view over it."""
-    dataset = dataset or fresh_dataset(spark, "oscars")
-    register_file_table(spark, f"{dataset}.Academy_Award", f"{data_dir.rstrip('/')}/nominations.parquet")
+def define_nomination_view(spark: SparkSession, dataset: str) -> DataFrame:
+    """The view ``oscar_nominations`` over the table ``Academy_Award`` of ``dataset``."""
     categories = ", ".join("'" + c.replace("'", "''") + "'" for c in VIEW_CATEGORIES)
     return create_view(spark, f"{dataset}.oscar_nominations", f"""
         SELECT entity, count(*) AS nomination_count
@@ -484,6 +482,13 @@ def nomination_view_job(spark: SparkSession, data_dir: str, dataset: str | None
         ORDER BY nomination_count DESC""")
 
 
+def nomination_view_job(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
+    """Names the nominations files as a table and defines the count view over it."""
+    dataset = dataset or fresh_dataset(spark, "oscars")
+    register_file_table(spark, f"{dataset}.Academy_Award", f"{data_dir.rstrip('/')}/nominations.parquet")
+    return define_nomination_view(spark, dataset)
+
+
 def late_award_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = spark.read.parquet(f"{data_dir.rstrip('/')}/award_lines.parquet").select(
         "line", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row_index"))
@@ -530,12 +535,12 @@ _WS = WHITESPACE_CLASS
 _IS_ACTING = "(contains(category, 'ACTOR') OR contains(category, 'ACTRESS'))"
 
 
-def _title_sql(expr: str) -> str:
+def title_sql(expr: str) -> str:
     return (f"array_to_string(list_transform(regexp_extract_all({expr}, '\\p{{L}}+|\\P{{L}}+'), "
             f"lambda r: upper(r[1]) || lower(r[2:])), '')")
 
 
-_SPLIT_LINES_SQL = f"""
+AWARD_LINES_CTE = f"""
 split AS (
   SELECT line, string_split(regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g'), chr(9)) AS parts
   FROM award_lines),
@@ -544,30 +549,30 @@ parsed AS (
   FROM split WHERE len(parts) >= 4)"""
 
 ACTING_COUNTS_FROM_LINES_SQL = f"""
-WITH {_SPLIT_LINES_SQL}
+WITH {AWARD_LINES_CTE}
 SELECT entity AS name, count(*) AS count FROM parsed WHERE {_IS_ACTING} GROUP BY entity"""
 
-PARSED_AWARD_LINES_SQL = f"WITH {_SPLIT_LINES_SQL} SELECT year, category, winner, entity FROM parsed"
+PARSED_AWARD_LINES_SQL = f"WITH {AWARD_LINES_CTE} SELECT year, category, winner, entity FROM parsed"
 
 MALFORMED_AWARD_LINES_SQL = f"""
-WITH {_SPLIT_LINES_SQL}
+WITH {AWARD_LINES_CTE}
 SELECT line, CAST(len(parts) AS INTEGER) AS fields FROM split WHERE len(parts) < 4"""
 
 ACTING_COUNTS_FROM_TABLE_SQL = f"""
 SELECT entity AS name, count(*) AS count FROM nominations WHERE {_IS_ACTING} GROUP BY entity"""
 
 ACTOR_COUNTS_TITLE_CASED_SQL = f"""
-WITH {_SPLIT_LINES_SQL}
-SELECT {_title_sql('entity')} AS name, count(*) AS nominations
+WITH {AWARD_LINES_CTE}
+SELECT {title_sql('entity')} AS name, count(*) AS nominations
 FROM parsed WHERE contains(category, 'ACTOR') GROUP BY 1"""
 
 ACTRESS_COUNTS_TITLE_CASED_SQL = f"""
-WITH {_SPLIT_LINES_SQL}
-SELECT {_title_sql('entity')} AS name, count(*) AS nominations
+WITH {AWARD_LINES_CTE}
+SELECT {title_sql('entity')} AS name, count(*) AS nominations
 FROM parsed WHERE contains(category, 'ACTRESS') GROUP BY 1"""
 
 ROLE_COUNTS_AS_GIVEN_SQL = f"""
-WITH {_SPLIT_LINES_SQL}
+WITH {AWARD_LINES_CTE}
 SELECT 'actor' AS role, entity AS name, count(*) AS nominations
 FROM parsed WHERE contains(category, 'ACTOR') GROUP BY entity
 UNION ALL
@@ -652,7 +657,7 @@ CATEGORY_COUNTS_SQL = """
 SELECT category, count(*) AS rows, count(DISTINCT entity) AS entities FROM nominations GROUP BY category"""
 
 TITLE_CASED_ENTITIES_SQL = f"""
-SELECT entity, {_title_sql('entity')} AS title
+SELECT entity, {title_sql('entity')} AS title
 FROM (SELECT DISTINCT entity FROM nominations WHERE entity IS NOT NULL)"""
 
 ACTING_ROWS_SQL = f"SELECT * FROM nominations WHERE {_IS_ACTING}"

@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from . import awards, college, fast_food, housekeeping, user_functions
+from . import (
+    award_dataset,
+    awards,
+    college,
+    college_reports,
+    fast_food,
+    housekeeping,
+    raw_profile,
+    user_functions,
+)
 
 JOBS = {
     "nomination_count_from_file": awards.acting_counts_from_file_job,
@@ -33,6 +42,8 @@ JOBS = {
     "tagged_role_rows": awards.tagged_role_rows_job,
     "category_year_gaps": awards.category_year_gaps_job,
     "nominee_category_switches": awards.nominee_category_switches_job,
+    "build_awards_dataset": award_dataset.build_awards_dataset_job,
+    "reconcile_award_sources": award_dataset.reconcile_award_sources_job,
     "stage_student_temp": college.stage_student_temp_job,
     "stage_teacher_temp": college.stage_teacher_temp_job,
     "stage_class": college.stage_class_job,
@@ -61,12 +72,18 @@ JOBS = {
     "split_instructor_names": college.split_instructor_names_job,
     "department_full_names": college.department_full_names_job,
     "teacher_name_spellings": college.teacher_name_spellings_job,
+    "exam_clashes": college_reports.exam_clashes_job,
+    "student_transcripts": college_reports.student_transcripts_job,
+    "college_integrity_report": college_reports.college_integrity_report_job,
+    "college_rejects": college_reports.college_rejects_job,
+    "student_load_changes": college_reports.student_load_changes_job,
     "restaurant_foods": fast_food.restaurant_foods_job,
     "mean_salary": fast_food.mean_salary_job,
     "counts_text_round_trip": fast_food.mean_salary_text_round_trip_job,
     "menu_size_per_restaurant": fast_food.menu_size_per_restaurant_job,
     "restaurants_per_food": fast_food.restaurants_per_food_job,
     "repeated_menu_items": fast_food.repeated_menu_items_job,
+    "similar_menus": fast_food.similar_menus_job,
     "restaurant_payroll": fast_food.payroll_per_employer_job,
     "orphan_employees": fast_food.orphan_employees_job,
     "top_paid_per_restaurant": fast_food.top_paid_per_restaurant_job,
@@ -75,6 +92,7 @@ JOBS = {
     "approx_salary_quantiles": fast_food.approx_salary_quantiles_job,
     "duplicate_employee_records": fast_food.duplicate_employee_records_job,
     "salary_outliers": fast_food.salary_outliers_job,
+    "raw_table_profile": raw_profile.raw_table_profile_job,
     "class_copy_count": housekeeping.class_copy_count_job,
     "cs_class_count_history": housekeeping.cs_class_count_history_job,
     "custom_flat_map_acting_pairs": user_functions.acting_pairs_job,

@@ -26,11 +26,20 @@ from ..functions.dates import date_is_readable, normalize_date
 from ..functions.names import name_is_splittable, split_person_name
 from ..functions.text import map_values, to_bigint_or_null
 from ..operators.aggregate import dedup_by_key
+from ..operators.compare import changed_rows
 from ..operators.integrity import find_orphans, flag_exists, lookup_join, repair_foreign_key
 from ..operators.sketches import approx_distinct_by_key
 from ..session import unique_name, work_dir
-from ..sources.catalog import backup_tables, create_dataset, create_view, drop_dataset, register_file_table
-from ..sources.tables import read_table_file, write_table
+from ..sources.catalog import (
+    backup_tables,
+    check_emptiable,
+    create_dataset,
+    create_view,
+    drop_dataset,
+    empty_dataset,
+    register_file_table,
+)
+from ..sources.tables import insert_select, read_table_file, write_table
 from ._datasets import fresh_dataset
 
 # Department codes that are expanded to full names; other values pass through.
@@ -348,6 +357,9 @@ STAGED_LAYOUT = {
     "Takes_Temp": (TAKES_SCHEMA, "sid"),
 }
 
+COLLEGE_TABLES = [*STAGED_LAYOUT, "Student", "Teacher", "Takes"]
+LOAD_LOG_SCHEMA = "load int, table_name string, row_count bigint, added bigint, removed bigint"
+
 
 def distinct_sorted(rows: DataFrame, sort_col: str | None) -> DataFrame:
     """Distinct rows, stored in ascending ``sort_col`` order.
@@ -412,15 +424,19 @@ def rebuild_college(spark: SparkSession, raw_dataset: str, out_dataset: str, loc
 
     Each run writes into a new build dataset: the five staged tables first,
     then the three cleaned tables from the staged tables as stored.  Only
-    when all eight are written are the names in ``out_dataset`` (created if
-    absent) pointed at them, as views.  Build datasets live under
-    ``location``, or under the shared checkpoint folder when none is given.  So a rerun gives the same tables, a
-    run stopped part way leaves the published tables untouched, and no data
-    written by an earlier run is deleted.  A failed build's own dataset is
-    dropped.
+    when all eight are written is ``out_dataset`` (created if absent) emptied
+    and filled with views of them.  Build datasets live under ``location``, or
+    under the shared checkpoint folder when none is given.
+
+    So a rerun gives the same tables, a run that stops before publishing
+    leaves the published tables untouched, and one that stops while publishing
+    is mended by the next.  No data written by an earlier run is deleted: an
+    output dataset that holds tables of its own, made elsewhere, is refused
+    before anything is built.  A failed build's own dataset is dropped.
     """
     if out_dataset.lower() == raw_dataset.lower():
         raise ValueError("the output dataset must differ from the raw dataset")
+    check_emptiable(spark, out_dataset)
     build = unique_name(f"{out_dataset}_build")
     create_dataset(spark, build, location=f"{location.rstrip('/')}/{build}" if location else work_dir(spark, build))
     try:
@@ -431,10 +447,35 @@ def rebuild_college(spark: SparkSession, raw_dataset: str, out_dataset: str, loc
         raise
     create_dataset(spark, out_dataset, location=f"{location.rstrip('/')}/{out_dataset}" if location else None,
                    if_not_exists=True)
-    tables = [*STAGED_LAYOUT, "Student", "Teacher", "Takes"]
-    for t in tables:
+    empty_dataset(spark, out_dataset)
+    for t in COLLEGE_TABLES:
         create_view(spark, f"{out_dataset}.{t}", f"SELECT * FROM `{build}`.`{t}`")
-    return table_row_counts(spark, out_dataset, tables)
+    return table_row_counts(spark, out_dataset, COLLEGE_TABLES)
+
+
+def load_college(spark: SparkSession, raw_dataset: str, out_dataset: str, log_table: str,
+                 location: str | None = None) -> DataFrame:
+    """Rebuild the college tables and log how each differs from the load before; returns the log.
+
+    The log has a row per load and table: ``load`` (from 1), ``table_name``,
+    ``row_count``, and the rows ``added`` and ``removed`` since the load
+    before, repeats counted.  It is created by the first load, which compares
+    with empty tables; later loads append to its named columns.  Keep it
+    outside ``out_dataset``, which every load empties.
+    """
+    if log_table.lower().split(".")[0] == out_dataset.lower():
+        raise ValueError("the log must lie outside the output dataset")
+    first = not spark.catalog.tableExists(log_table)
+    before = {} if first else {t: spark.table(f"{out_dataset}.{t}") for t in COLLEGE_TABLES}
+    rebuild_college(spark, raw_dataset, out_dataset, location)
+    load = 1 if first else spark.table(log_table).agg(F.max("load") + 1).first()[0]
+    changes = [changed_rows(before.get(t), spark.table(f"{out_dataset}.{t}")).select(
+        F.lit(load).cast("int").alias("load"), F.lit(t).alias("table_name"), "row_count", "added", "removed")
+        for t in COLLEGE_TABLES]
+    entries = reduce(DataFrame.unionByName, changes)
+    if first:
+        return write_table(entries, log_table, LOAD_LOG_SCHEMA, mode="errorifexists")
+    return insert_select(entries, log_table, entries.columns)
 
 
 def backup_college(spark: SparkSession, raw_dataset: str, backup_dataset: str, location: str | None = None) -> DataFrame:
@@ -681,20 +722,26 @@ clean_teachers AS (
   WHERE rn = 1)"""
 
 
-def _college_sql(select: str) -> str:
+def college_sql(select: str, fill: bool = False) -> str:
+    """A query over the staged and cleaned tables; it may begin with a comma and further tables.
+
+    With ``fill``, ``{dob}``, ``{parts}`` and ``{credits}`` stand for the cleaning of these columns.
+    """
+    if fill:
+        select = select.format(dob=_dob_sql("dob"), parts=_NAME_PARTS, credits=_strip_sql("credits"))
     return f"WITH {_COLLEGE_CTES}\n{select}"
 
 
-STUDENT_TEMP_SQL = _college_sql("SELECT * FROM student_temp")
-TEACHER_TEMP_SQL = _college_sql("SELECT * FROM teacher_temp ORDER BY tid")
-STAGED_CLASS_SQL = _college_sql("SELECT * FROM staged_class ORDER BY cno")
-TEACHES_SQL = _college_sql("SELECT * FROM teaches ORDER BY tid")
-TAKES_TEMP_SQL = _college_sql("SELECT * FROM takes_temp ORDER BY sid")
-CLEAN_STUDENTS_SQL = _college_sql("SELECT * FROM clean_students")
-CLEAN_TEACHERS_SQL = _college_sql("SELECT * FROM clean_teachers")
-CLEAN_TAKES_SQL = _college_sql("SELECT * FROM takes")
+STUDENT_TEMP_SQL = college_sql("SELECT * FROM student_temp")
+TEACHER_TEMP_SQL = college_sql("SELECT * FROM teacher_temp ORDER BY tid")
+STAGED_CLASS_SQL = college_sql("SELECT * FROM staged_class ORDER BY cno")
+TEACHES_SQL = college_sql("SELECT * FROM teaches ORDER BY tid")
+TAKES_TEMP_SQL = college_sql("SELECT * FROM takes_temp ORDER BY sid")
+CLEAN_STUDENTS_SQL = college_sql("SELECT * FROM clean_students")
+CLEAN_TEACHERS_SQL = college_sql("SELECT * FROM clean_teachers")
+CLEAN_TAKES_SQL = college_sql("SELECT * FROM takes")
 
-REBUILT_TABLE_COUNTS_SQL = _college_sql("""
+REBUILT_TABLE_COUNTS_SQL = college_sql("""
 SELECT 'Student_Temp' AS table_name, count(*) AS row_count FROM student_temp
 UNION ALL SELECT 'Teacher_Temp', count(*) FROM teacher_temp
 UNION ALL SELECT 'Class', count(*) FROM staged_class
@@ -709,50 +756,50 @@ SELECT 'Class' AS table_name, count(*) AS row_count FROM class_offerings
 UNION ALL SELECT 'Current_Student', count(*) FROM enrolments
 UNION ALL SELECT 'New_Student', count(*) FROM new_students"""
 
-COURSE_KEY_EXISTS_SQL = _college_sql(
+COURSE_KEY_EXISTS_SQL = college_sql(
     "SELECT sid, cno, grade, cno IN (SELECT cno FROM class_keys) AS found FROM takes_temp")
-ORPHANS_BEFORE_REPAIR_SQL = _college_sql(
+ORPHANS_BEFORE_REPAIR_SQL = college_sql(
     "SELECT * FROM takes_temp WHERE cno NOT IN (SELECT cno FROM class_keys)")
-ORPHANS_AFTER_REPAIR_SQL = _college_sql(
+ORPHANS_AFTER_REPAIR_SQL = college_sql(
     "SELECT * FROM takes WHERE cno NOT IN (SELECT cno FROM class_keys)")
 
-COURSE_ENROLMENT_COUNTS_SQL = _college_sql("""
+COURSE_ENROLMENT_COUNTS_SQL = college_sql("""
 SELECT cno, count(*) AS enrolments, count(DISTINCT sid) AS students,
        cno IN (SELECT cno FROM class_keys) AS known
 FROM takes GROUP BY cno""")
 
-GRADE_DISTRIBUTION_PER_COURSE_SQL = _college_sql("""
+GRADE_DISTRIBUTION_PER_COURSE_SQL = college_sql("""
 SELECT cno, grade, count(*) AS rows,
        CAST(count(*) AS DOUBLE) / CAST(sum(count(*)) OVER (PARTITION BY cno) AS DOUBLE) AS share
 FROM takes GROUP BY cno, grade""")
 
-STUDENT_COURSE_LOAD_SQL = _college_sql("""
+STUDENT_COURSE_LOAD_SQL = college_sql("""
 SELECT t.sid, count(*) AS courses, count(c.cno) AS known_courses,
        CAST(coalesce(sum(c.credits), 0) AS BIGINT) AS credits
 FROM (SELECT DISTINCT sid, cno FROM takes) AS t
 LEFT JOIN (SELECT cno, max(credits) AS credits FROM staged_class GROUP BY cno) AS c ON t.cno = c.cno
 GROUP BY t.sid""")
 
-STUDENTS_WITHOUT_ENROLMENT_SQL = _college_sql("""
+STUDENTS_WITHOUT_ENROLMENT_SQL = college_sql("""
 SELECT * FROM clean_students WHERE sid IS NOT NULL AND sid NOT IN (SELECT sid FROM takes)""")
 
-CONFLICTING_STUDENT_RECORDS_SQL = _college_sql(f"""
+CONFLICTING_STUDENT_RECORDS_SQL = college_sql(f"""
 SELECT sid, count(*) AS records,
        coalesce(list_sort(list(DISTINCT lname) FILTER (WHERE lname IS NOT NULL)), []::VARCHAR[]) AS lnames,
        count(DISTINCT {_dob_sql('dob')}) AS dobs
 FROM student_temp WHERE sid IS NOT NULL GROUP BY sid HAVING count(*) >= 2""")
 
-TEACHER_COURSE_LOAD_SQL = _college_sql("""
+TEACHER_COURSE_LOAD_SQL = college_sql("""
 SELECT t.tid, count(DISTINCT t.cno) AS courses, any_value(c.fname) AS fname, any_value(c.lname) AS lname
 FROM teaches AS t LEFT JOIN clean_teachers AS c ON t.tid = c.tid GROUP BY t.tid""")
 
-COURSE_TITLE_CONFLICTS_SQL = _college_sql("""
+COURSE_TITLE_CONFLICTS_SQL = college_sql("""
 SELECT cno, count(*) AS rows,
        coalesce(list_sort(list(DISTINCT cname) FILTER (WHERE cname IS NOT NULL)), []::VARCHAR[]) AS titles,
        coalesce(list_sort(list(DISTINCT credits) FILTER (WHERE credits IS NOT NULL)), []::BIGINT[]) AS credit_values
 FROM staged_class GROUP BY cno HAVING count(*) >= 2""")
 
-STUDENT_TEACHER_LINKS_SQL = _college_sql("""
+STUDENT_TEACHER_LINKS_SQL = college_sql("""
 SELECT e.sid, t.tid, count(DISTINCT e.cno) AS courses
 FROM takes AS e JOIN teaches AS t ON e.cno = t.cno GROUP BY e.sid, t.tid""")
 
@@ -780,7 +827,7 @@ SELECT tid, count(*) AS spellings, list_sort(list(instructor)) AS variants,
                            THEN {{'fname': {_title_sql(_FIRST)}, 'lname': {_title_sql(_LAST)}}} END) AS names
 FROM spellings GROUP BY tid HAVING count(*) >= 2"""
 
-COURSE_GRADE_SHIFT_SQL = _college_sql("""
+COURSE_GRADE_SHIFT_SQL = college_sql("""
 SELECT cno, grade, rows, share, college_share, share - college_share AS shift FROM (
   SELECT c.cno, c.grade, c.rows,
          CAST(c.rows AS DOUBLE) / CAST(sum(c.rows) OVER (PARTITION BY c.cno) AS DOUBLE) AS share,

@@ -17,6 +17,8 @@ parts exactly as split.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from ..functions.text import split_fields, strip
 from ..operators.aggregate import mean_by_key, top_n_per_group
 from ..operators.integrity import find_orphans, lookup_join
 from ..operators.reshape import explode_delimited, explode_items
+from ..operators.similarity import similar_sets
 from ..operators.sketches import approx_quantiles_by_key
 from ..session import work_dir
 from ..sources.tables import read_table_file, write_table
@@ -68,6 +71,15 @@ def repeated_menu_items(restaurants: DataFrame) -> DataFrame:
     return counts.filter(F.col("listed") >= 2)
 
 
+def similar_menus(restaurants: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFrame:
+    """``id_a, id_b, shared, similarity``: pairs of restaurants with nearly the same menu items.
+
+    Every pair is a row, so a menu that many restaurants share gives many.
+    """
+    items = F.filter(F.transform(split_fields("serves", ","), lambda part: strip(part)), lambda part: part != "")
+    return similar_sets(restaurants.select("id", items.alias("items")), "id", "items", least)
+
+
 def payroll_per_employer(employees: DataFrame) -> DataFrame:
     """Per employed_at (NULL is one group): headcount, paid staff, total, min, max."""
     return employees.groupBy("employed_at").agg(
@@ -212,6 +224,7 @@ def _on_restaurants(fn):
 menu_size_per_restaurant_job = _on_restaurants(menu_size_per_restaurant)
 restaurants_per_food_job = _on_restaurants(restaurants_per_food)
 repeated_menu_items_job = _on_restaurants(repeated_menu_items)
+similar_menus_job = _on_restaurants(similar_menus)
 payroll_per_employer_job = _on_employees(payroll_per_employer)
 top_paid_per_restaurant_job = _on_employees(top_paid_per_restaurant)
 approx_salary_quantiles_job = _on_employees(approx_salary_quantiles)
@@ -292,6 +305,14 @@ DUPLICATE_EMPLOYEE_RECORDS_SQL = """
 SELECT employed_at, salary, fname, lname, count(*) AS copies
 FROM employees GROUP BY employed_at, salary, fname, lname HAVING count(*) >= 2"""
 
+SIMILAR_MENUS_SQL = f"""
+WITH {_ITEMS_CTE},
+sizes AS (SELECT id, count(*) AS n FROM items GROUP BY id),
+common AS (SELECT a.id AS id_a, b.id AS id_b, count(*) AS shared
+           FROM items a JOIN items b ON a.food = b.food AND a.id < b.id GROUP BY a.id, b.id)
+SELECT id_a, id_b, shared, shared / (a.n + b.n - shared) AS similarity
+FROM common JOIN sizes a ON a.id = id_a JOIN sizes b ON b.id = id_b WHERE 5 * shared >= 4 * (a.n + b.n - shared)"""
+
 REPEATED_MENU_ITEMS_SQL = f"""
 SELECT id, food, count(*) AS listed FROM (
   SELECT id, {_strip_sql('part')} AS food

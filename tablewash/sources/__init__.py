@@ -1,6 +1,15 @@
 """Sources and sinks: text lines, delimited files, catalog tables, datasets and views."""
 
-from .catalog import backup_tables, create_dataset, create_view, drop_dataset, register_file_table, reset_dataset
+from .catalog import (
+    backup_tables,
+    check_emptiable,
+    create_dataset,
+    create_view,
+    drop_dataset,
+    empty_dataset,
+    register_file_table,
+    reset_dataset,
+)
 from .tables import (
     append_or_create,
     conform,
@@ -14,8 +23,8 @@ from .tables import (
 from .text import parse_delimited, read_delimited, read_json_lines, read_lines, split_lines, write_lines
 
 __all__ = [
-    "append_or_create", "backup_tables", "conform", "create_dataset", "create_table_as",
-    "create_view", "drop_dataset", "insert_select", "parse_delimited", "read_delimited", "read_json_lines", "read_lines",
+    "append_or_create", "backup_tables", "check_emptiable", "conform", "create_dataset", "create_table_as",
+    "create_view", "drop_dataset", "empty_dataset", "insert_select", "parse_delimited", "read_delimited", "read_json_lines", "read_lines",
     "read_table_file", "register_file_table", "reset_dataset", "run_folder", "snapshot",
     "split_lines", "write_lines", "write_table",
 ]

@@ -47,6 +47,30 @@ def reset_dataset(spark: SparkSession, name: str, location: str | None = None) -
     create_dataset(spark, name, location)
 
 
+def check_emptiable(spark: SparkSession, name: str) -> None:
+    """Raise ``PermissionError`` if the database ``name`` holds tables and this process did not create it.
+
+    Views never stand in the way: they hold no data.
+    """
+    if spark.catalog.databaseExists(name) and name.lower() not in _CREATED_HERE:
+        tables = [t.name for t in spark.catalog.listTables(name) if not t.isTemporary and t.tableType != "VIEW"]
+        if tables:
+            raise PermissionError(f"{name} was not created by this process and holds the tables {', '.join(sorted(tables))}")
+
+
+def empty_dataset(spark: SparkSession, name: str) -> None:
+    """Remove everything from the database ``name``, leftovers of any name included.
+
+    A database that an earlier process filled with views is emptied too. One with
+    tables from elsewhere is refused and stays as it is.
+    """
+    check_emptiable(spark, name)
+    for entry in spark.catalog.listTables(name):
+        if not entry.isTemporary:
+            kind = "VIEW" if entry.tableType == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} {_quote(name)}.{_quote(entry.name)}")
+
+
 def register_file_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Name existing files as a catalog table without copying them."""
     spark.sql(f"CREATE TABLE {_quote(name)} USING {fmt} OPTIONS (path '{path}')")

@@ -5,7 +5,16 @@ import os
 
 import pytest
 
-from tablewash.plans import awards, college, fast_food, housekeeping, user_functions
+from tablewash.plans import (
+    award_dataset,
+    awards,
+    college,
+    college_reports,
+    fast_food,
+    housekeeping,
+    raw_profile,
+    user_functions,
+)
 
 from .compare import diff, duckdb_connection, duckdb_rows, spark_rows
 
@@ -63,11 +72,20 @@ CASES = {
     "instructor_names": (college.split_instructor_names_job, college.SPLIT_INSTRUCTOR_NAMES_SQL),
     "department_names": (college.department_full_names_job, college.DEPARTMENT_FULL_NAMES_SQL),
     "teacher_name_spellings": (college.teacher_name_spellings_job, college.TEACHER_NAME_SPELLINGS_SQL),
+    "exam_clashes": (college_reports.exam_clashes_job, college_reports.EXAM_CLASHES_SQL),
+    "transcripts": (college_reports.student_transcripts_job, college_reports.STUDENT_TRANSCRIPTS_SQL),
+    "integrity": (college_reports.college_integrity_report_job, college_reports.COLLEGE_INTEGRITY_SQL),
+    "college_rejects": (college_reports.college_rejects_job, college_reports.COLLEGE_REJECTS_SQL),
+    "load_changes": (college_reports.student_load_changes_job, college_reports.STUDENT_LOAD_CHANGES_SQL),
+    "awards_dataset": (award_dataset.build_awards_dataset_job, award_dataset.AWARDS_DATASET_SQL),
+    "source_differences": (award_dataset.reconcile_award_sources_job, award_dataset.AWARD_SOURCE_DIFFERENCES_SQL),
+    "raw_profile": (raw_profile.raw_table_profile_job, raw_profile.RAW_TABLE_PROFILE_SQL),
     "restaurant_foods": (fast_food.restaurant_foods_job, fast_food.RESTAURANT_FOODS_SQL),
     "mean_salary": (fast_food.mean_salary_job, fast_food.MEAN_SALARY_SQL),
     "mean_salary_text": (fast_food.mean_salary_text_round_trip_job, fast_food.MEAN_SALARY_SQL),
     "menu_size": (fast_food.menu_size_per_restaurant_job, fast_food.MENU_SIZE_PER_RESTAURANT_SQL),
     "restaurants_per_food": (fast_food.restaurants_per_food_job, fast_food.RESTAURANTS_PER_FOOD_SQL),
+    "similar_menus": (fast_food.similar_menus_job, fast_food.SIMILAR_MENUS_SQL),
     "repeated_menu_items": (fast_food.repeated_menu_items_job, fast_food.REPEATED_MENU_ITEMS_SQL),
     "payroll": (fast_food.payroll_per_employer_job, fast_food.PAYROLL_PER_EMPLOYER_SQL),
     "orphan_employees": (fast_food.orphan_employees_job, fast_food.ORPHAN_EMPLOYEES_SQL),
