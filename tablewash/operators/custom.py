@@ -20,6 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from .integrity import flag_exists
 
+# Rows that a user aggregate groups at once, in bytes.
+CHUNK_BYTES = 32 << 20
+
 RowFunction = Callable[[Mapping[str, Any]], Iterable[Mapping[str, Any]]]
 
 
@@ -95,18 +98,33 @@ def _key_converter(field: T.StructField):
     return convert
 
 
-def _key_segments(frame: pd.DataFrame, keys: Sequence[str]):
-    """Yield the row positions of each distinct key (NULL keys form one
-    group), found by a stable sort on combined key codes."""
+def _joined(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pd.DataFrame]:
+    """Frames of several batches each, up to about ``limit`` bytes: grouping a few large ones is much
+    faster than many small ones."""
+    parts, size = [], 0
+    for batch in batches:
+        parts.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield _to_frame(parts)
+            parts, size = [], 0
+    if parts:
+        yield _to_frame(parts)
+
+
+def _groups(frame: pd.DataFrame, keys: Sequence[str], value: str, converters: Sequence[Callable]) -> Iterator[tuple[tuple, pd.Series]]:
+    """Each distinct key (NULL keys form one group) with its values, found by one
+    stable sort on combined key codes."""
     codes = np.zeros(len(frame), dtype=np.int64)
     for k in keys:
         c, uniques = pd.factorize(frame[k], use_na_sentinel=False)
         codes = codes * (len(uniques) + 1) + c
     order = np.argsort(codes, kind="stable")
-    bounds = np.flatnonzero(np.diff(codes[order])) + 1
-    for rows in np.split(order, bounds):
-        if len(rows):
-            yield rows
+    starts = np.flatnonzero(np.diff(codes[order], prepend=-1))
+    values = frame[value].iloc[order]
+    found = zip(*[map(convert, frame[k].iloc[order[starts]]) for k, convert in zip(keys, converters)])
+    for key, start, end in zip(found, starts, [*starts[1:], len(order)]):
+        yield key, values.iloc[start:end]
 
 
 def combine_per_key(df: DataFrame, keys: Sequence[str], value: str,
@@ -121,8 +139,8 @@ def combine_per_key(df: DataFrame, keys: Sequence[str], value: str,
     combine, so a key holding a third of all rows is spread over all
     partitions.  The states are then hash-partitioned by key and stage two
     merges and finishes them.  Every value reaches ``partial`` exactly once;
-    NULL keys form one group.  Each task holds one batch of rows and one state
-    per key, never a whole group.
+    NULL keys form one group.  Each task holds some megabytes of rows and one
+    state per key, never a whole group.
     """
     import pickle
 
@@ -132,28 +150,19 @@ def combine_per_key(df: DataFrame, keys: Sequence[str], value: str,
     converters = [_key_converter(f) for f in key_fields]
     state_schema = T.StructType([*key_fields, T.StructField("_state", T.BinaryType())])
 
-    def key_of(frame: pd.DataFrame, row: int) -> tuple:
-        return tuple(conv(frame[k].iloc[row]) for k, conv in zip(keys, converters))
-
     def first_stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states: dict[tuple, Any] = {}
-        for batch in batches:
-            frame = _to_frame([batch])
-            for positions in _key_segments(frame, keys):
-                key, state = key_of(frame, positions[0]), partial(frame[value].iloc[positions])
+        for frame in _joined(batches):
+            for key, values in _groups(frame, keys, value, converters):
+                state = partial(values)
                 states[key] = merge([states[key], state]) if key in states else state
         yield _to_batch([(*key, pickle.dumps(state)) for key, state in states.items()], state_schema)
 
     def second_stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frame = _to_frame(batches)
-        if frame is None:
-            return
-        blobs = frame["_state"].to_numpy()
-        rows = []
-        for positions in _key_segments(frame, keys):
-            state = merge([pickle.loads(blobs[p]) for p in positions])
-            rows.append((*key_of(frame, positions[0]), finish(state)))
-        yield _to_batch(rows, out_schema)
+        if frame is not None:
+            yield _to_batch([(*key, finish(merge([pickle.loads(state) for state in states])))
+                             for key, states in _groups(frame, keys, "_state", converters)], out_schema)
 
     partial_states = df.select(*keys, value).mapInArrow(first_stage, state_schema)
     return partial_states.repartition(*keys).mapInArrow(second_stage, out_schema)

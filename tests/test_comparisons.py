@@ -18,10 +18,10 @@ def rows(df):
 
 def test_profile_orders_values_by_type_and_keeps_empty_tables(spark):
     table = spark.createDataFrame(
-        [(9, "b", True, 2.5), (10, " \t", None, 10.0), (None, "", False, 9.0), (9, None, False, None)],
+        [(9, "b", True, 2.5), (10, "\u2003\t", None, 10.0), (None, "", False, 9.0), (9, None, False, None)],
         "n bigint, t string, b boolean, r double")
     found = {r.column_name: tuple(r)[2:] for r in profile_tables({"x": table}).collect()}
-    assert found == {"n": (4, 1, 0, 2, "9", "10"), "t": (4, 1, 2, 3, "", " \t"),
+    assert found == {"n": (4, 1, 0, 2, "9", "10"), "t": (4, 1, 2, 3, "", "\u2003\t"),
                      "b": (4, 1, 0, 2, "false", "true"), "r": (4, 1, 0, 3, "2.5", "10.0")}
     none = spark.createDataFrame([], "d date, `odd name.` string")
     assert rows(profile_tables({"none": none})) == [("none", c, 0, 0, 0, 0, None, None) for c in ("d", "odd name.")]
