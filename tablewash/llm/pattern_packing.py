@@ -21,6 +21,7 @@ import json
 import zlib
 from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ..session import stored
 from ..sources.tables import read_table_file
-from .common import EncodedWords, map_texts, text_slices, tokenizer_file
+from .common import EncodedWords, byte_symbols, map_texts, text_slices, tokenizer_file
 
 CAPACITY = 4096
 END_OF_TEXT = 1
@@ -66,15 +67,51 @@ def encode_words(tokenizer, words: list[str], mark: str = "|", together: int = 5
     return found
 
 
-def without_tail(word: str) -> tuple[str, str]:
-    """The word in the form that shares its ids with most others, and its last full stop or comma.
+class PlainWords:
+    """Encodes lower-case words of letters alone, which are single units to the tokenizer, many times faster.
 
-    The tokenizer lower-cases and always splits punctuation from letters, so both
-    parts can be encoded apart.
+    Such a word only goes through the merges, which a second library does for all
+    words at once. A zero byte stands for the end of a word. Vocabularies that mark
+    no word ends or are not numbered in the order of their merges have no plain words.
     """
-    tail = word[-1:] if word[-1:] in (".", ",") and word[-2:-1].isalpha() else ""
-    base = word[:len(word) - len(tail)]
-    return base.lower() if base.isascii() else base, tail
+
+    def __init__(self, definition: str):
+        import tiktoken
+
+        model, symbols = json.loads(definition)["model"], byte_symbols()
+        mark, vocabulary = model.get("end_of_word_suffix"), model["vocab"]
+        made = [vocabulary["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+        self.usable = bool(mark) and made == sorted(made)
+        if self.usable:
+            ranks = {bytes(map(symbols.__getitem__, token.removesuffix(mark))) + b"\0" * token.endswith(mark): n
+                     for token, n in vocabulary.items()}
+            self.library = tiktoken.Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={})
+            self.last = np.zeros(max(ranks.values()) + 1, bool)
+            self.last[[n for token, n in ranks.items() if token.endswith(b"\0")]] = True
+
+    def holds(self, word: str) -> bool:
+        return self.usable and word.isalpha() and word.islower() and is_normalized("NFC", word)
+
+    def encode(self, words: list[str]) -> dict[str, bytes]:
+        if not words:
+            return {}
+        ids = np.array(self.library.encode_ordinary("\0".join(words) + "\0"), "<u4")
+        ends = ((np.flatnonzero(self.last[ids]) + 1) * 4).tolist()
+        data = ids.tobytes()
+        return dict(zip(words, map(data.__getitem__, map(slice, [0, *ends], ends))))
+
+
+def lower_parts(text: str) -> list[str]:
+    """The text's parts between blanks and line feeds, with A to Z in lower case.
+
+    The tokenizer drops white space and lower-cases too, so fewer different parts
+    have the same ids. It first joins letters with the accents that follow them,
+    and there are joined forms of small letters alone, so texts with such accents
+    keep their capitals.
+    """
+    data = text.encode().replace(b"\n", b" ")
+    accents = b"\xcc" in data or b"\xcd" in data  # first bytes of U+0300 to U+036F
+    return (data if accents else data.lower()).decode().split(" ")
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
@@ -95,16 +132,20 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPA
         words = None
         for batch in text_slices(batches):
             if words is None:
-                tokenizer = uncached_tokenizer(vocabulary.value)
+                tokenizer, plain = uncached_tokenizer(vocabulary.value), PlainWords(vocabulary.value)
                 words = EncodedWords(
                     lambda word: array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes(), remembered)
-            split = [(text or "").replace("\n", " ").split(" ") for text in batch.column("text").to_pylist()]
+            split = [lower_parts(text or "") for text in batch.column("text").to_pylist()]
             if len(words) > remembered:
                 words.clear()
-            new = {word: without_tail(word) for parts in split for word in parts if word not in words}
-            words.update(encode_words(tokenizer, list({base for base, _ in new.values() if base not in words})))
-            for word, (base, tail) in new.items():
-                words[word] = words[base] + words[tail] if tail else words[base]
+            new = set().union(*split).difference(words)
+            # Punctuation is always split from letters, so a last full stop or comma can be encoded apart.
+            ended = {word for word in new if word.endswith((".", ",")) and word[-2:-1].isalpha()}
+            bases = (new - ended).union([word[:-1] for word in ended], ".,").difference(words)
+            fast = [word for word in bases if plain.holds(word)]
+            words.update(plain.encode(fast))
+            words.update(encode_words(tokenizer, list(bases.difference(fast))))
+            words.update({word: words[word[:-1]] + words[word[-1]] for word in ended})
             rows = []
             for doc_id, parts in zip(batch.column("doc_id").to_pylist(), split):
                 ids = b"".join(map(words.__getitem__, parts)) + last

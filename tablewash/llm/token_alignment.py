@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..session import stored
 from ..sources.tables import read_table_file
-from .common import extended, map_texts, text_slices, tokenizer_file
+from .common import byte_symbols, extended, map_texts, text_slices, tokenizer_file
 from .piece_offsets import BYTE_PIECE, SPACE, OffsetEncoder
 
 # How the byte-level tokenizer cuts a text before it merges bytes.
@@ -40,17 +40,6 @@ CHUNK_BYTES = 8 << 20
 DICTIONARY = "array<struct<a:int,b:int,documents:int>>"
 
 
-def byte_symbols() -> dict[str, int]:
-    """The visible character that stands for each byte in byte-level vocabularies.
-
-    Printable characters stand for themselves, the other bytes for the
-    characters from U+0100 on.
-    """
-    shown = [*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [byte for byte in range(256) if byte not in shown]
-    return {chr(byte): byte for byte in shown} | {chr(256 + n): byte for n, byte in enumerate(hidden)}
-
-
 class ByteEncoder:
     """Ids and token bytes of a byte-level BPE tokenizer given as JSON; special tokens are plain text.
 

@@ -7,8 +7,8 @@ from collections import Counter, defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from tablewash.llm.common import tokenizer_file
-from tablewash.llm.token_alignment import ByteEncoder, align_tokens, alignment_job, byte_symbols, count_links, cut_merge, merge_ends
+from tablewash.llm.common import byte_symbols, tokenizer_file
+from tablewash.llm.token_alignment import ByteEncoder, align_tokens, alignment_job, count_links, cut_merge, merge_ends
 
 BYTES, PIECES = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
 ODD = [None, "", " ", "a", "two  blanks ", " 　x", "a ▁ mark", "line\n\nend.\n", "é é Å İ", "\U0001f600 <|endoftext|> <s>",
