@@ -3,14 +3,15 @@
 A byte goes if it lies in a run of ``length`` bytes that also starts earlier, in
 a document with a smaller id or further up in the same one. The search is exact:
 
-1. Every run of ``length`` bytes has a *mark*, the smallest hash of the 32-byte
+1. Every run of ``length`` bytes has a *mark*, the smallest hash of the 48-byte
    strings inside. Equal runs have equal marks, wherever they are. Neighbouring
    runs mostly share theirs and together form one *stretch* of text.
 2. Stretches whose mark occurs once in the corpus can't hold repeats. A bitmap of
    the repeated marks, of a fixed size, filters them out where the text is read.
    A full bitmap would let more through, but lose nothing.
-3. Equal stretches are reduced to their first occurrence before the shuffle; at
-   all later occurrences the whole stretch repeats.
+3. Stretches are first compared by hashes alone. At all occurrences but the
+   first, a whole stretch repeats. Only marks that several different stretches
+   share, or that one holds twice, need more; a second bitmap picks their text.
 4. The different stretches of a mark meet in one shard. Its suffix array, refined
    by doubling (Larsson and Sadakane), and the common prefixes of neighbours
    (Kasai and others) show which runs occur in several stretches, and where first.
@@ -35,8 +36,9 @@ from ..session import stored
 from ..sources.tables import read_table_file
 from .common import extended, map_texts, text_slices
 
-GRAM = 32
+GRAM = 48
 LENGTH = 100
+MOST_RUNS = 256  # only stretches of periodic texts are longer; they are cut
 BITMAP_BITS = 1 << 27
 _BUCKET_BITS = 1 << 15  # bits in each bitmap row that Spark builds
 RANGES = "array<struct<begin:bigint,end:bigint>>"
@@ -56,15 +58,18 @@ def stretches(texts: list[bytes], length: int = LENGTH, together: int = 1 << 17)
 
 def _stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     sizes = np.array([len(text) for text in texts], np.int64)
-    data = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint32)
+    data = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64)
     none = np.zeros(0, np.int64)
     if len(data) < length:
         return none, none, none, none, none.astype(bool)
-    size, hashes = 1, data + np.uint32(1)
-    for factor in (2654435761, 2246822519, 3266489917, 668265263, 374761393):  # strings of 2, 4, ... 32 bytes
-        hashes = hashes[:-size] * np.uint32(factor) + hashes[size:]
-        hashes ^= hashes >> np.uint32(15)
-        size *= 2
+    size, hashes, factor = 1, data + np.uint64(1), 0x9E3779B97F4A7C15
+    while size < GRAM:  # strings of 2, 4, ... 32 and then 48 bytes
+        step = min(size, GRAM - size)
+        hashes = hashes[:-step] * np.uint64(factor) + hashes[step:]
+        hashes ^= hashes >> np.uint64(29)
+        size, factor = size + step, (3 * factor + 2) % (1 << 64)
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    hashes ^= hashes >> np.uint64(32)
     grams, width, size = hashes, length - GRAM + 1, 1
     while size * 2 <= width:
         hashes, size = np.minimum(hashes[:-size], hashes[size:]), size * 2
@@ -87,8 +92,13 @@ def _stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     near = np.arange(2 * width - 1)
     same = grams[np.minimum(begin[:, None] + near, len(grams) - 1)] == hashes[begin][:, None]
     loops = (count > width) | ((same & (near < (count + width - 1)[:, None])).sum(1) > 1)
-    mark = hashes[begin] * np.uint32(2654435761)
-    return text, begin - (ends - sizes)[text], count, (mark ^ mark >> np.uint32(16)).astype(np.int64), loops
+    mark = hashes[begin] * np.uint64(0x94D049BB133111EB)
+    mark = (mark ^ mark >> np.uint64(31)).view(np.int64)
+    parts = -(-count // MOST_RUNS)
+    whole = np.repeat(np.arange(len(begin)), parts)
+    skipped = (np.arange(len(whole)) - (np.cumsum(parts) - parts)[whole]) * MOST_RUNS
+    return (text[whole], (begin - (ends - sizes)[text])[whole] + skipped, np.minimum(count[whole] - skipped, MOST_RUNS),
+            mark[whole], loops[whole])
 
 
 def suffix_ranks(data: np.ndarray) -> np.ndarray:
@@ -135,7 +145,10 @@ def common_prefixes(data: np.ndarray, suffixes: np.ndarray, begins: np.ndarray,
     n = len(data)
     before = np.full(n, -1)
     before[suffixes[1:]] = suffixes[:-1]
-    padded = np.concatenate([data, np.zeros(most + 1, np.uint8)])
+    padded = np.concatenate([data, np.zeros(most + 8, np.uint8)]).astype(np.uint64)
+    eight = np.zeros(n + most + 1, np.uint64)  # the next eight bytes, the nearest one lowest
+    for k in range(8):
+        eight |= padded[k:n + most + 1 + k] << np.uint64(8 * k)
     shared = np.zeros(n, np.int64)
     at, ends = begins.copy(), np.append(begins[1:], n)
     known = np.zeros(len(begins), np.int64)
@@ -144,10 +157,11 @@ def common_prefixes(data: np.ndarray, suffixes: np.ndarray, begins: np.ndarray,
         known = np.where(other < 0, 0, np.maximum(known - 1, 0))
         growing = np.flatnonzero((other >= 0) & (known < most))
         while len(growing):
-            own, near = at[growing] + known[growing], other[growing] + known[growing]
-            growing = growing[(padded[own] == padded[near]) & (np.maximum(own, near) < n)]
-            known[growing] += 1
-            growing = growing[known[growing] < most]
+            differ = eight[at[growing] + known[growing]] ^ eight[other[growing] + known[growing]]
+            lowest = np.frexp((differ & (~differ + np.uint64(1))).astype(float))[1] - 1  # the first bit that differs
+            known[growing] += np.where(differ == 0, 8, lowest // 8)
+            growing = growing[(differ == 0) & (known[growing] < most)]
+        known = np.where(other < 0, 0, np.minimum(known, np.minimum(most, n - np.maximum(at, other))))
         shared[at] = known
         at = at + 1
         going = at < ends
@@ -187,24 +201,27 @@ def _ranges(begins: np.ndarray, length: int) -> list[dict]:
     return [{"begin": int(a), "end": int(b) + length} for a, b in zip(first, last)]
 
 
-def repeated_mark_bitmap(documents: DataFrame, length: int, bits: int = BITMAP_BITS) -> np.ndarray:
-    """One byte per eight buckets of marks; a bit is set if some mark in its bucket occurs twice."""
-    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            *_, own, loops = stretches([(t or "").encode() for t in batch.column("text").to_pylist()], length)
-            own = np.append(own, own[loops])
-            yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.uint32).view(np.int32))], names=["mark"])
-
-    twice = map_texts(documents.select("text"), marks, "mark int").groupBy("mark").count().filter("count > 1")
-    bucket = F.pmod(F.col("mark").cast("bigint"), F.lit(bits))
-    rows = twice.groupBy(F.floor(bucket / _BUCKET_BITS).alias("part")).agg(
+def mark_bitmap(marks: DataFrame, bits: int = BITMAP_BITS) -> np.ndarray:
+    """One byte per eight buckets of ``mark``; the bits of all given marks are set."""
+    bucket = F.pmod(F.col("mark"), F.lit(bits))
+    rows = marks.groupBy(F.floor(bucket / _BUCKET_BITS).alias("part")).agg(
         F.bitmap_construct_agg(F.pmod(bucket, F.lit(_BUCKET_BITS))).alias("bits"))
     bitmap = np.zeros(bits // 8, np.uint8)
-    for part, data in stored(rows, "mark-bitmap").toLocalIterator():
+    for part, data in stored(rows, "mark-bitmap").toLocalIterator():  # ``bits`` in all, however many marks
         bitmap[part * _BUCKET_BITS // 8:(part + 1) * _BUCKET_BITS // 8] = np.frombuffer(data, np.uint8)
     return bitmap
 
 
+def repeated_marks(documents: DataFrame, length: int) -> DataFrame:
+    """Every ``mark`` that occurs twice, be it in one stretch."""
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            *_, own, loops = stretches([(t or "").encode() for t in batch.column("text").to_pylist()], length)
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(own, own[loops]))], names=["mark"])
+
+    return map_texts(documents.select("text"), marks, "mark bigint").groupBy("mark").count().filter("count > 1")
+
+
 def repeated_ranges(documents: DataFrame, length: int = LENGTH, shard_bytes: int = 2 << 20,
                     most_stretches: int = 2_000, array_bytes: int = 1 << 18) -> DataFrame:
     """``doc_id, tag, ranges``: byte ranges of each document that occurred earlier.
@@ -212,32 +229,36 @@ def repeated_ranges(documents: DataFrame, length: int = LENGTH, shard_bytes: int
     ``documents`` has ``doc_id, tag, text``; ``tag`` tells texts with one id apart.
     """
     spark = documents.sparkSession
-    bitmap = spark.sparkContext.broadcast(repeated_mark_bitmap(documents, length))
 
-    def candidates(with_bytes: bool):
+    def candidates(marks: DataFrame, with_bytes: bool) -> DataFrame:
+        """Stretches with one of the given marks: their hash and place, and their bytes or size."""
+        bitmap = spark.sparkContext.broadcast(mark_bitmap(marks))
+        rest = "string binary" if with_bytes else "size bigint"
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, limit=2 << 20):
                 texts = [(t or "").encode() for t in batch.column("text").to_pylist()]
                 text, begin, count, mark, loops = stretches(texts, length)
-                bucket = mark.astype(np.uint32).view(np.int32).astype(np.int64) % (len(bitmap.value) * 8)
+                bucket = mark % (len(bitmap.value) * 8)
                 often = (bitmap.value[bucket >> 3] >> (bucket & 7).astype(np.uint8) & 1).astype(bool)
                 text, begin, count, mark, loops = (x[often] for x in (text, begin, count, mark, loops))
                 strings = [texts[t][a:b] for t, a, b in zip(text.tolist(), begin.tolist(), (begin + count + length - 1).tolist())]
-                columns = {"key": pa.array([xxhash.xxh3_128_digest(s) for s in strings], pa.binary()),
-                           "doc_id": batch.column("doc_id").take(pa.array(text)),
-                           "tag": batch.column("tag").take(pa.array(text)), "begin": pa.array(begin)}
-                columns |= {"mark": pa.array(mark), "string": pa.array(strings, pa.binary()), "loops": pa.array(loops)} if with_bytes else {
-                    "size": pa.array(count + length - 1)}
+                columns = {"key": pa.array([xxhash.xxh3_128_digest(s) for s in strings], pa.binary()), "mark": pa.array(mark),
+                           "loops": pa.array(loops), "doc_id": batch.column("doc_id").take(pa.array(text)),
+                           "tag": batch.column("tag").take(pa.array(text)), "begin": pa.array(begin),
+                           rest.split()[0]: pa.array(strings, pa.binary()) if with_bytes else pa.array(count + length - 1)}
                 yield pa.RecordBatch.from_arrays([*columns.values()], names=[*columns])
-        kinds = "mark bigint, string binary, loops boolean" if with_bytes else "size bigint"
-        return map_texts(documents, run, f"key binary, doc_id bigint, tag bigint, begin bigint, {kinds}")
+
+        return map_texts(documents, run, f"key binary, mark bigint, loops boolean, doc_id bigint, tag bigint, begin bigint, {rest}")
 
     # Null ids come last in the order of documents.
     place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "tag", "begin")
-    firsts = candidates(True).groupBy("key", "mark", "string", "loops").agg(F.min(place).alias("first"))
-    firsts = stored(firsts, "stretches")
-    often = firsts.groupBy("mark").agg(F.count(F.lit(1)).alias("n"), F.max("loops").alias("loops"))
-    often = often.filter("n > 1 OR loops").drop("loops")
+    seen = stored(candidates(repeated_marks(documents, length), False), "stretches")
+    known = stored(seen.groupBy("key", "mark", "loops").agg(F.min(place).alias("first")), "different-stretches")
+    often = known.groupBy("mark").agg(F.count(F.lit(1)).alias("n"), F.max("loops").alias("loops"))
+    often = stored(often.filter("n > 1 OR loops").drop("loops"), "shared-marks")
+    firsts = candidates(often, True).groupBy("key", "mark", "string").agg(F.min(place).alias("first"))
+    firsts = stored(firsts, "stretch-bytes")
     crowded = often.filter(F.col("n") > most_stretches).select("mark")
     several = firsts.join(often.filter(F.col("n") <= most_stretches).select("mark"), "mark")
     total = firsts.agg(F.coalesce(F.sum(F.octet_length("string")), F.lit(0))).first()[0]
@@ -264,8 +285,8 @@ def repeated_ranges(documents: DataFrame, length: int = LENGTH, shard_bytes: int
     flat = several.select("mark", "key", "string", "first.*")
     inner = flat.repartition(int(shards), "mark").mapInArrow(search, f"key binary, inner {RANGES}")
     inner = stored(inner.union(_merged_runs(firsts.join(crowded, "mark"), length)), "repeated-runs")
-    decided = firsts.select("key", "first").join(inner, "key", "left")
-    seen = candidates(False).join(decided, "key")
+    decided = known.select("key", "first").join(inner, "key", "left")
+    seen = seen.join(decided, "key")
     is_first = place.eqNullSafe(F.col("first"))
     shifted = F.transform("inner", lambda r: F.struct((r["begin"] + F.col("begin")).alias("begin"),
                                                       (r["end"] + F.col("begin")).alias("end")))
@@ -297,7 +318,7 @@ def _merged_runs(firsts: DataFrame, length: int) -> DataFrame:
     return later.groupBy("key").agg(F.collect_list(one).alias("inner"))  # at most a stretch's own runs
 
 
-def remove_repeated_passages(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, length: int = LENGTH, most_stretches: int = 2_000) -> DataFrame:
     """Cut repeated passages out of ``text``; adds ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed``, ``n_spans``.
 
     A null text counts as empty. Rows that agree in id and text are one document
@@ -308,7 +329,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH) -> Data
     new = ("kept", "n_bytes", "n_removed", "n_spans")
     documents = documents.drop(*new, "_tag", "_ranges")
     tag = F.xxhash64("text")
-    ranges = repeated_ranges(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), tag.alias("tag"), "text"), length)
+    ranges = repeated_ranges(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), tag.alias("tag"), "text"), length,
+                             most_stretches=most_stretches)
     ranges = ranges.select(F.col("doc_id").alias("_id"), F.col("tag").alias("_other"), F.col("ranges").alias("_ranges"))
     marked = documents.withColumn("_tag", tag)
     joined = marked.join(ranges, F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id")) & (F.col("_tag") == F.col("_other")),
