@@ -2,14 +2,14 @@
 
 Every run of one, two and three characters of the lower-cased text is hashed to
 a bucket. A language's model is the log-probability of each bucket; a text gets
-the sum over its n-grams, computed for a whole batch at once as a sparse
-count matrix times the log-probability matrix. The matrix has a fixed number of
-buckets and one column per language, and goes to the workers as a broadcast.
+the sum over its n-grams, computed for a whole batch at once as a sparse count
+matrix times the log-probability matrix, and the log-share of the language among
+all documents. The matrix has a fixed number of buckets and one column per
+language, and goes to the workers as a broadcast.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +22,6 @@ from .common import bounded_sample, extended, fold_remainder, is_held_out, map_t
 
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_buckets(texts: list[str], buckets: int = BUCKETS) -> tuple[np.ndarray, np.ndarray]:
@@ -50,10 +49,11 @@ def ngram_buckets(texts: list[str], buckets: int = BUCKETS) -> tuple[np.ndarray,
 
 
 def language_log_probabilities(documents: DataFrame, max_documents: int = 20_000, smoothing: float = 0.5,
-                               buckets: int = BUCKETS) -> tuple[list[str], np.ndarray]:
+                               buckets: int = BUCKETS) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Fit on at most ``max_documents`` documents with a text and a language.
 
-    Returns the languages in order and a float32 matrix of buckets by languages.
+    Returns the languages in order, a float32 matrix of buckets by languages and
+    the log-share of each language among the documents.
     """
     known = documents.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
     chosen = bounded_sample(known.select("doc_id"), "doc_id", max_documents).distinct()
@@ -64,8 +64,8 @@ def language_log_probabilities(documents: DataFrame, max_documents: int = 20_000
         for batch in text_slices(batches):
             grams, starts = ngram_buckets(batch.column("text").to_pylist(), buckets)
             for lang, own in zip(batch.column("lang").to_pylist(), np.split(grams, starts[1:])):
-                totals.setdefault(lang, np.zeros(buckets, np.int64))
-                totals[lang] += np.bincount(own, minlength=buckets)
+                totals.setdefault(lang, np.zeros(buckets + 1, np.int64))
+                totals[lang] += np.append(np.bincount(own, minlength=buckets), 1)  # the documents come last
         if totals:
             yield pa.RecordBatch.from_arrays([pa.array(list(totals)), pa.array([c.tobytes() for c in totals.values()])],
                                              names=["lang", "counts"])
@@ -74,11 +74,12 @@ def language_log_probabilities(documents: DataFrame, max_documents: int = 20_000
     for lang, data in map_texts(taught, count, "lang string, counts binary").toLocalIterator():
         counts[lang] = counts.get(lang, 0) + np.frombuffer(data, np.int64)
     languages = sorted(counts)
-    table = np.stack([counts[lang] for lang in languages], axis=1) + smoothing if languages else np.ones((buckets, 0))
-    return languages, np.log(table / table.sum(0)).astype(np.float32)
+    table = np.stack([counts[lang] for lang in languages], axis=1) if languages else np.ones((buckets + 1, 0))
+    grams, shares = table[:-1] + smoothing, table[-1] / table[-1].sum()
+    return languages, np.log(grams / grams.sum(0)).astype(np.float32), np.log(shares)
 
 
-def predict_language(documents: DataFrame, languages: list[str], log_probabilities: np.ndarray) -> DataFrame:
+def predict_language(documents: DataFrame, languages: list[str], log_probabilities: np.ndarray, log_shares: np.ndarray) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the share of the language among all by mean likelihood.
 
     A text that is null or has no letter is ``und`` with score 0, as is every
@@ -97,9 +98,10 @@ def predict_language(documents: DataFrame, languages: list[str], log_probabiliti
                                  for column in model.value.T], axis=1)
                 # Neighbouring n-grams say much the same, so evidence counts by its square root.
                 sums /= np.sqrt(np.diff([*starts, len(grams)]))[:, None]
+                sums += log_shares
                 odds = np.exp(sums - sums.max(1, keepdims=True))
                 for at, text in enumerate(texts):
-                    if _LETTER.search(text):
+                    if any(map(str.isalpha, text)):
                         best = int(odds[at].argmax())
                         found[at], scores[at] = languages[best], odds[at, best] / odds[at].sum()
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found), pa.array(scores)],
