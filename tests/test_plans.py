@@ -7,7 +7,9 @@ import os
 
 import pytest
 
-from tablewash.plans import awards, college, fast_food
+from tablewash.operators import aggregate
+from tablewash.plans import award_dataset, awards, college, college_reports, fast_food, raw_profile
+from tablewash.session import stored
 
 
 def plan(df) -> str:
@@ -21,6 +23,9 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 BAD_JOINS = ("BroadcastNestedLoopJoin", "CartesianProduct")
 
 BUILT_IN_JOBS = [
+    award_dataset.reconcile_award_sources_job, college_reports.exam_clashes_job, college_reports.student_transcripts_job,
+    college_reports.college_integrity_report_job, college_reports.student_load_changes_job, fast_food.similar_menus_job,
+    raw_profile.raw_table_profile_job,
     awards.acting_counts_table_job, awards.nominations_per_year_category_job, awards.entity_nomination_record_job,
     awards.top_nominees_per_category_job, awards.acting_nominations_per_year_job, awards.winner_count_anomalies_job,
     awards.multi_winners_job, awards.entities_in_both_roles_job, awards.title_cased_entities_job,
@@ -54,9 +59,12 @@ def test_one_row_per_key_combines_before_the_shuffle(spark, sf001):
     assert "partial_min" in text
 
 
-def test_top_n_trims_groups_before_the_shuffle(spark, sf001):
-    text = plan(fast_food.top_paid_per_restaurant_job(spark, sf001))
-    assert "WindowGroupLimit" in text
+def test_top_n_trims_groups_before_the_shuffle(spark, sf001, monkeypatch):
+    """Seen in the plan of the ranked values, before they are stored."""
+    ranked = []
+    monkeypatch.setattr(aggregate, "stored", lambda df, name: ranked.append(plan(df)) or stored(df, name))
+    fast_food.top_paid_per_restaurant_job(spark, sf001)
+    assert len(ranked) == 1 and "WindowGroupLimit" in ranked[0] and "partial_count" in ranked[0]
 
 
 def test_key_repair_reduces_the_parent_to_distinct_keys(spark, sf001):
