@@ -98,3 +98,42 @@ def count_pairs(rows: DataFrame, group: str, item: str, out: str = "groups") ->
     a, b = held.withColumnRenamed(item, f"{item}_a"), held.withColumnRenamed(item, f"{item}_b")
     met = a.join(b, group).filter(F.col(f"{item}_a") < F.col(f"{item}_b"))
     return met.groupBy(f"{item}_a", f"{item}_b").agg(F.count(F.lit(1)).alias(out))
+
+
+def one_edit_apart(texts: DataFrame, text: str) -> DataFrame:
+    """``{text}_a, {text}_b``: pairs of texts that one inserted, removed, replaced or swapped character tells apart.
+
+    ``texts`` has distinct, non-null values of ``text``; swapped characters are
+    neighbours, and ``{text}_a`` is the smaller text. Each pair appears once and
+    none is missed.
+
+    Two such texts become equal when one character is removed from one or both, so
+    only texts that share what is left are compared. The place of the removed
+    character is part of the key, which leaves hardly any pairs but the right ones.
+    A text of n characters gives about 5n keys, each with the text beside it.
+    """
+    a, at = F.col("_a"), F.col("_at")
+    own = texts.select(F.col(text).alias("_a"))
+    cut = own.filter(a != "").withColumn("_at", F.explode(F.sequence(F.lit(1), F.length("_a"))))
+    head, character, next_ = F.substr(a, F.lit(1), at - 1), F.substr(a, at, F.lit(1)), F.substr(a, at + 1, F.lit(1))
+    cut = cut.select("_a", "_at", character.alias("_character"), next_.alias("_next"), F.concat(head, F.substr(a, at + 1)).alias("_rest"))
+
+    def key(kind: str, *parts: Column | str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.xxhash64(F.lit(kind), *parts).alias("hash"))
+
+    removed = F.when(F.col("_character") != F.col("_next"), key("removed", "_rest"))  # once for a run of one character
+    replaced = key("replaced", "_rest", "_at")
+    swapped = F.when((F.col("_next") != "") & (F.col("_character") != F.col("_next")), key("swapped", "_rest", "_at", "_character"))
+    swapped_back = F.when(at > 1, key("swapped", "_rest", at - 1, "_character"))
+    keyed = lambda *keys: F.explode(F.filter(F.array(*keys), lambda k: k.isNotNull())).alias("_key")
+    left = cut.select("_a", "_at", keyed(removed, replaced, swapped))
+    right = cut.select(a.alias("_b"), keyed(replaced, swapped_back)).union(own.select(a, key("removed", "_a")))
+    left, right = (side.select("*", "_key.kind", "_key.hash").drop("_key") for side in (left, right))
+
+    # Equal hashes of different texts are possible: make the change and look.
+    tail = F.when(F.col("kind") == "removed", F.substr(a, at + 1)).when(
+        F.col("kind") == "replaced", F.concat(F.substr(F.col("_b"), at, F.lit(1)), F.substr(a, at + 1))).otherwise(
+        F.concat(next_, character, F.substr(a, at + 2)))
+    met = left.join(right, ["kind", "hash"]).filter((F.col("kind") == "removed") | (a < F.col("_b")))
+    met = met.filter(F.concat(head, tail) == F.col("_b"))
+    return met.select(F.least("_a", "_b").alias(f"{text}_a"), F.greatest("_a", "_b").alias(f"{text}_b"))

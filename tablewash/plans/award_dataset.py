@@ -7,8 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import strip, WHITESPACE_CLASS
+from ..functions.unicode import canonical_text, nfc
 from ..operators.compare import differing_copies
-from ..session import work_dir
+from ..operators.integrity import lookup_join
+from ..session import stored, work_dir
 from ..sources.catalog import create_dataset
 from ..sources.tables import read_table_file, run_folder, write_table
 from ..sources.text import split_lines
@@ -21,10 +24,13 @@ from .awards import (
     define_nomination_view,
     ROLE_COUNT_SCHEMA,
     single_role_counts,
+    SPELLED_ENTITY_SQL,
     title_sql,
 )
 
 AWARD_SCHEMA = "year bigint, category string, winner boolean, entity string"
+MERGED_SCHEMA = ("year bigint, category string, entity string, winner boolean, disputed boolean, "
+                 "file_copies bigint, table_copies bigint")
 
 
 def typed_award_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -74,6 +80,45 @@ def reconcile_award_sources(lines: DataFrame, nominations: DataFrame) -> DataFra
     return differing_copies(typed_award_lines(lines)[0], nominations.select(*AWARD_FIELDS), "file_copies", "table_copies")
 
 
+def merge_award_sources(lines: DataFrame, nominations: DataFrame, table: str, incomplete_dir: str) -> DataFrame:
+    """Store every nomination of the file and the table once as ``table``, replacing its rows, and return it.
+
+    A nomination is a year, a category and a nominee, whatever the nominee's
+    spelling. ``entity`` is the spelling used most often in both sources, and the
+    last in code-point order if several are. ``winner`` is what all rows that know
+    it say, or NULL; ``disputed`` tells whether they differ. ``file_copies`` and
+    ``table_copies`` count the rows of each source.
+
+    Rows without a year, category or entity are kept unchanged in
+    ``file_rows`` and ``table_rows`` of a folder of ``incomplete_dir`` named by
+    the time of the run.
+    """
+    filled = lambda name: F.coalesce(strip(name) != "", F.lit(False))
+    complete = F.col("year").isNotNull() & filled("category") & filled("entity")
+    sources = {"file": typed_award_lines(lines)[0], "table": nominations}
+    folder = run_folder(incomplete_dir)
+    for name, rows in sources.items():
+        rows.filter(~complete).write.parquet(f"{folder}/{name}_rows")
+    copies = lambda name: F.sum((F.col("_source") == name).cast("bigint")).alias(f"{name}_copies")
+    rows = reduce(DataFrame.union, [
+        rows.filter(complete).select(*AWARD_FIELDS, F.lit(name).alias("_source")) for name, rows in sources.items()])
+    winners = [F.min("winner").alias("_least"), F.max("winner").alias("_most")]
+    counted = stored(rows.groupBy("year", "category", "entity").agg(*winners, copies("file"), copies("table")), "award-copies")
+
+    texts = counted.groupBy("entity").agg(F.sum(F.col("file_copies") + F.col("table_copies")).alias("_rows"))
+    texts = stored(texts.select("entity", "_rows", canonical_text("entity").alias("_name"), strip(nfc("entity")).alias("_spelling")), "spellings")
+    spellings = texts.groupBy("_name", "_spelling").agg(F.sum("_rows").alias("_rows"))
+    preferred = spellings.groupBy("_name").agg(F.max(F.struct("_rows", "_spelling"))["_spelling"].alias("_preferred"))
+    named = lookup_join(texts.select("entity", "_name"), preferred, "_name", "_name").select("entity", "_preferred")
+
+    merged = lookup_join(counted, named, "entity", "entity").groupBy("year", "category", F.col("_preferred").alias("entity")).agg(
+        F.min("_least").alias("_least"), F.max("_most").alias("_most"), F.sum("file_copies").alias("file_copies"),
+        F.sum("table_copies").alias("table_copies"))
+    disputed = F.coalesce(F.col("_least") != F.col("_most"), F.lit(False))
+    return write_table(merged.select("year", "category", "entity", F.when(~disputed, F.col("_most")).alias("winner"),
+                                     disputed.alias("disputed"), "file_copies", "table_copies"), table, MERGED_SCHEMA)
+
+
 def build_awards_dataset_job(spark: SparkSession, data_dir: str, dataset: str | None = None,
                              rejects_dir: str | None = None) -> DataFrame:
     """Build the awards dataset under the name ``dataset``, or under a new one."""
@@ -85,6 +130,14 @@ def reconcile_award_sources_job(spark: SparkSession, data_dir: str) -> DataFrame
     return reconcile_award_sources(read_table_file(spark, data_dir, "award_lines"), read_table_file(spark, data_dir, "nominations"))
 
 
+def merge_award_sources_job(spark: SparkSession, data_dir: str, dataset: str | None = None,
+                            incomplete_dir: str | None = None) -> DataFrame:
+    """Merge both sources into the table ``Merged_Award`` of ``dataset``, or of a new one."""
+    return merge_award_sources(read_table_file(spark, data_dir, "award_lines"), read_table_file(spark, data_dir, "nominations"),
+                               f"{dataset or fresh_dataset(spark, 'awards')}.Merged_Award",
+                               incomplete_dir or work_dir(spark, "incomplete-awards"))
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB) over tables named ``award_lines`` and ``nominations``.
 # ---------------------------------------------------------------------------
@@ -111,3 +164,20 @@ AWARD_SOURCE_DIFFERENCES_SQL = f"""{_AWARDS_CTE}
 SELECT year, category, winner, entity, CAST(sum(f) AS BIGINT) AS file_copies, CAST(sum(t) AS BIGINT) AS table_copies FROM (
   SELECT *, 1 AS f, 0 AS t FROM awards UNION ALL SELECT year, category, winner, entity, 0, 1 FROM nominations)
 GROUP BY year, category, winner, entity HAVING sum(f) <> sum(t)"""
+
+
+_FILLED = " AND ".join(f"regexp_replace({column}, '{WHITESPACE_CLASS}', '', 'g') <> ''" for column in ("category", "entity"))
+
+MERGED_AWARDS_SQL = f"""{_AWARDS_CTE},
+complete AS (
+  SELECT *, {SPELLED_ENTITY_SQL} AS spelling FROM (
+    SELECT year, category, winner, entity, 1 AS f, 0 AS t FROM awards
+    UNION ALL SELECT year, category, winner, entity, 0, 1 FROM nominations)
+  WHERE year IS NOT NULL AND {_FILLED}),
+preferred AS (
+  SELECT lower(spelling) AS name, spelling FROM complete GROUP BY spelling
+  QUALIFY row_number() OVER (PARTITION BY lower(spelling) ORDER BY count(*) DESC, spelling DESC) = 1)
+SELECT year, category, p.spelling AS entity, CASE WHEN min(winner) = max(winner) THEN max(winner) END AS winner,
+       coalesce(min(winner) <> max(winner), false) AS disputed,
+       CAST(sum(f) AS BIGINT) AS file_copies, CAST(sum(t) AS BIGINT) AS table_copies
+FROM complete c JOIN preferred p ON lower(c.spelling) = p.name GROUP BY year, category, p.spelling"""

@@ -533,6 +533,8 @@ tagged_role_rows_job = _on_nominations(tagged_role_rows)
 
 _WS = WHITESPACE_CLASS
 _IS_ACTING = "(contains(category, 'ACTOR') OR contains(category, 'ACTRESS'))"
+SPELLED_ENTITY_SQL = f"regexp_replace(nfc_normalize(entity), '^{_WS}+|{_WS}+$', '', 'g')"
+CANONICAL_ENTITY_SQL = f"lower({SPELLED_ENTITY_SQL})"
 
 
 def title_sql(expr: str) -> str:
@@ -607,7 +609,7 @@ ENTITY_SPELLING_VARIANTS_SQL = f"""
 WITH texts AS (
   SELECT entity, count(*) AS n FROM nominations WHERE entity IS NOT NULL GROUP BY entity),
 canon AS (
-  SELECT lower(regexp_replace(nfc_normalize(entity), '^{_WS}+|{_WS}+$', '', 'g')) AS canonical, entity, n
+  SELECT {CANONICAL_ENTITY_SQL} AS canonical, entity, n
   FROM texts)
 SELECT canonical, list_sort(list(entity)) AS variants, count(*) AS n_variants,
        CAST(sum(n) AS BIGINT) AS nominations

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from . import (
     award_dataset,
+    award_reports,
     awards,
     college,
     college_reports,
     fast_food,
+    fast_food_dataset,
     housekeeping,
     raw_profile,
     user_functions,
@@ -44,6 +46,9 @@ JOBS = {
     "nominee_category_switches": awards.nominee_category_switches_job,
     "build_awards_dataset": award_dataset.build_awards_dataset_job,
     "reconcile_award_sources": award_dataset.reconcile_award_sources_job,
+    "merge_award_sources": award_dataset.merge_award_sources_job,
+    "misspelled_nominees": award_reports.misspelled_nominees_job,
+    "acting_record_holders": award_reports.acting_record_holders_job,
     "stage_student_temp": college.stage_student_temp_job,
     "stage_teacher_temp": college.stage_teacher_temp_job,
     "stage_class": college.stage_class_job,
@@ -73,6 +78,8 @@ JOBS = {
     "department_full_names": college.department_full_names_job,
     "teacher_name_spellings": college.teacher_name_spellings_job,
     "exam_clashes": college_reports.exam_clashes_job,
+    "exam_timetable": college_reports.exam_timetable_job,
+    "student_ranking": college_reports.student_ranking_job,
     "student_transcripts": college_reports.student_transcripts_job,
     "college_integrity_report": college_reports.college_integrity_report_job,
     "college_rejects": college_reports.college_rejects_job,
@@ -84,6 +91,7 @@ JOBS = {
     "restaurants_per_food": fast_food.restaurants_per_food_job,
     "repeated_menu_items": fast_food.repeated_menu_items_job,
     "similar_menus": fast_food.similar_menus_job,
+    "build_fast_food_dataset": fast_food_dataset.build_fast_food_dataset_job,
     "restaurant_payroll": fast_food.payroll_per_employer_job,
     "orphan_employees": fast_food.orphan_employees_job,
     "top_paid_per_restaurant": fast_food.top_paid_per_restaurant_job,

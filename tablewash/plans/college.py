@@ -663,7 +663,7 @@ teacher_name_spellings_job = _on_inputs(lambda c: teacher_name_spellings(c.raw_c
 # ``enrolments``, ``new_students`` and ``class_offerings``.
 # ---------------------------------------------------------------------------
 
-def _strip_sql(expr: str) -> str:
+def strip_sql(expr: str) -> str:
     from ..functions.text import WHITESPACE_CLASS as ws
     return f"regexp_replace({expr}, '^{ws}+|{ws}+$', '', 'g')"
 
@@ -693,8 +693,8 @@ student_temp AS (
 teacher_temp AS (SELECT DISTINCT tid, instructor, dept FROM class_offerings WHERE tid IS NOT NULL),
 staged_class AS (
   SELECT DISTINCT cno, cname,
-         CASE WHEN regexp_full_match({_strip_sql('credits')}, '[+-]?[0-9]+')
-              THEN try_cast({_strip_sql('credits')} AS BIGINT) END AS credits
+         CASE WHEN regexp_full_match({strip_sql('credits')}, '[+-]?[0-9]+')
+              THEN try_cast({strip_sql('credits')} AS BIGINT) END AS credits
   FROM class_offerings WHERE cno IS NOT NULL),
 class_keys AS (SELECT DISTINCT cno FROM class_offerings WHERE cno IS NOT NULL),
 teaches AS (SELECT DISTINCT tid, cno FROM class_offerings WHERE tid IS NOT NULL AND cno IS NOT NULL),
@@ -728,7 +728,7 @@ def college_sql(select: str, fill: bool = False) -> str:
     With ``fill``, ``{dob}``, ``{parts}`` and ``{credits}`` stand for the cleaning of these columns.
     """
     if fill:
-        select = select.format(dob=_dob_sql("dob"), parts=_NAME_PARTS, credits=_strip_sql("credits"))
+        select = select.format(dob=_dob_sql("dob"), parts=_NAME_PARTS, credits=strip_sql("credits"))
     return f"WITH {_COLLEGE_CTES}\n{select}"
 
 

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import normalize_date
 from ..functions.names import name_is_splittable
-from ..functions.text import to_bigint_or_null
+from ..functions.text import strip, to_bigint_or_null
 from ..operators.aggregate import dedup_by_key
 from ..operators.integrity import broken_rules, lookup_join
+from ..operators.order import sums_before
 from ..operators.similarity import count_pairs
+from ..operators.slots import assign_slots
 from ..session import stored, work_dir
-from .college import CollegeInputs, college_sql, student_rows, upsert_students
+from .college import CollegeInputs, college_sql, strip_sql, student_rows, upsert_students
 
 # Keys and references that the rebuilt tables should keep: table, column, rule, table referred to.
 KEY_RULES = [
@@ -25,6 +27,9 @@ KEY_RULES = [
     ("Teaches", "tid", "exists", "Teacher"), ("Teaches", "cno", "exists", "Class"),
 ]
 
+# Ten times the points of each grade that counts towards an average.
+GRADE_TENTHS = {"A": 40, "A-": 37, "B+": 33, "B": 30, "B-": 27, "C+": 23, "C": 20, "C-": 17, "D": 10, "F": 0}
+
 
 def exam_clashes(takes: DataFrame, staged_class: DataFrame) -> DataFrame:
     """``cno_a, cno_b, students``: for every two real courses, how many students take both."""
@@ -33,6 +38,53 @@ def exam_clashes(takes: DataFrame, staged_class: DataFrame) -> DataFrame:
     return count_pairs(known, "sid", "cno", "students")
 
 
+def exam_timetable(takes: DataFrame, staged_class: DataFrame) -> DataFrame:
+    """``cno, slot, students``: an exam slot for every real course that is taken, without clashes.
+
+    No student has two exams in one slot, and no course could move to an earlier
+    slot. Courses with many students are placed first.
+    """
+    keys = staged_class.select("cno").distinct()
+    known = stored(lookup_join(takes.select("sid", "cno").distinct(), keys, "cno", "cno", "left_semi"), "known-enrolments")
+    courses = known.groupBy("cno").agg(F.count("sid").alias("students"))
+    return assign_slots(courses, "cno", "students", count_pairs(known, "sid", "cno")).select("cno", "slot", "students")
+
+
+def exact_quotient(total: Column, parts: Column) -> Column:
+    """A sort key for ``total / parts`` that is equal for equal fractions only.
+
+    Both are whole numbers, ``total`` from 0 and ``parts`` from 1. Two different
+    fractions of BIGINT parts differ within 38 decimal places; the key has 54.
+    """
+    digits, rest = [], total.cast("decimal(38,0)")
+    for _ in range(4):
+        digits.append(F.call_function("div", rest, parts.cast("decimal(19,0)")))
+        rest = (rest % parts.cast("decimal(19,0)")).cast("decimal(19,0)") * F.lit(10**18).cast("decimal(19,0)")
+    return F.struct(*[digit.alias(f"d{n}") for n, digit in enumerate(digits)])
+
+
+def student_ranking(takes: DataFrame, staged_class: DataFrame) -> DataFrame:
+    """``sid, credits, gpa, rank``: grade point averages weighted by credits, and their rank in the college.
+
+    A course counts once for a student, with the best grade and the most credits
+    staged for it; grades without points and courses without credits do not count.
+    Equal averages share a rank, and averages are compared as exact fractions.
+    """
+    tenths = F.create_map(*[F.lit(part) for pair in GRADE_TENTHS.items() for part in pair])
+    points = F.try_element_at(tenths, F.upper(strip("grade")))
+    graded = takes.filter(F.col("sid").isNotNull()).select("sid", "cno", points.alias("_tenths")).filter(F.col("_tenths").isNotNull())
+    best = graded.groupBy("sid", "cno").agg(F.max("_tenths").alias("_tenths"))
+    worth = staged_class.groupBy("cno").agg(F.max("credits").alias("_credits")).filter(F.col("_credits") > 0)
+    counted = lookup_join(best, worth, "cno", "cno").groupBy("sid").agg(
+        F.sum("_credits").alias("credits"), F.sum(F.col("_credits").cast("decimal(19,0)") * F.col("_tenths")).alias("_total"))
+    students = stored(counted.withColumn("_average", exact_quotient(F.col("_total"), F.col("credits"))), "grade-averages")
+
+    averages = students.groupBy("_average").agg(F.count(F.lit(1)).alias("_students"))
+    ranks = sums_before(averages, [F.col("_average").desc()], "_students", "_better")
+    gpa = F.col("_total").cast("double") / (F.col("credits") * 10.0)
+    return lookup_join(students, ranks, "_average", "_average").select("sid", "credits", gpa.alias("gpa"), (F.col("_better") + 1).alias("rank"))
+
+
 def student_transcripts(students: DataFrame, takes: DataFrame, staged_class: DataFrame) -> DataFrame:
     """Every student with a known id and the sorted list ``courses`` of ``cno, cname, credits, grade``.
 
@@ -92,6 +144,16 @@ def exam_clashes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return exam_clashes(c.takes, c.staged_class)
 
 
+def exam_timetable_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = CollegeInputs(spark, data_dir)
+    return exam_timetable(c.takes, c.staged_class)
+
+
+def student_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = CollegeInputs(spark, data_dir)
+    return student_ranking(c.takes, c.staged_class)
+
+
 def student_transcripts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     c = CollegeInputs(spark, data_dir)
     return student_transcripts(c.students, c.takes, c.staged_class)
@@ -129,6 +191,20 @@ FROM takes a JOIN takes b ON a.sid = b.sid AND a.cno < b.cno
 WHERE a.cno IN (SELECT cno FROM class_keys) AND b.cno IN (SELECT cno FROM class_keys)
 GROUP BY a.cno, b.cno""")
 
+_GRADES_SQL = ", ".join(f"('{grade}', {tenths})" for grade, tenths in GRADE_TENTHS.items())
+
+STUDENT_RANKING_SQL = college_sql(f"""
+, points(grade, tenths) AS (VALUES {_GRADES_SQL}),
+worth AS (SELECT cno, max(credits) AS credits FROM staged_class GROUP BY cno HAVING max(credits) > 0),
+best AS (
+  SELECT sid, cno, max(tenths) AS tenths FROM takes JOIN points ON points.grade = upper({strip_sql('takes.grade')})
+  WHERE sid IS NOT NULL GROUP BY sid, cno),
+averages AS (
+  SELECT sid, sum(credits) AS credits, sum(tenths * credits) AS total FROM best JOIN worth ON best.cno = worth.cno GROUP BY sid)
+SELECT sid, CAST(credits AS BIGINT) AS credits, total / (credits * 10.0) AS gpa,
+       rank() OVER (ORDER BY total * 1000000000000 // credits DESC) AS rank
+FROM averages""")
+
 STUDENT_TRANSCRIPTS_SQL = college_sql("""
 , courses AS (SELECT cno, min(cname) AS cname, max(credits) AS credits FROM staged_class GROUP BY cno),
 taken AS (

@@ -244,7 +244,7 @@ def _strip_sql(expr: str) -> str:
     return f"regexp_replace({expr}, '^{ws}+|{ws}+$', '', 'g')"
 
 
-_ITEMS_CTE = f"""
+MENU_ITEMS_CTE = f"""
 items AS (
   SELECT DISTINCT id, {_strip_sql('part')} AS food
   FROM (SELECT id, unnest(string_split(serves, ',')) AS part FROM restaurants WHERE serves IS NOT NULL)
@@ -271,7 +271,7 @@ SELECT id,
 FROM restaurants"""
 
 RESTAURANTS_PER_FOOD_SQL = f"""
-WITH {_ITEMS_CTE}
+WITH {MENU_ITEMS_CTE}
 SELECT food, count(*) AS restaurants FROM items GROUP BY food"""
 
 PAYROLL_PER_EMPLOYER_SQL = """
@@ -295,7 +295,7 @@ SELECT r.city, count(DISTINCT r.id) AS restaurants, count(*) AS headcount,
 FROM employees AS e JOIN restaurants AS r ON e.employed_at = r.id GROUP BY r.city"""
 
 STAFF_PER_FOOD_SQL = f"""
-WITH {_ITEMS_CTE}
+WITH {MENU_ITEMS_CTE}
 SELECT i.food, count(*) AS restaurants, CAST(coalesce(sum(s.staff), 0) AS BIGINT) AS staff
 FROM items AS i
 LEFT JOIN (SELECT employed_at, count(*) AS staff FROM employees GROUP BY employed_at) AS s ON i.id = s.employed_at
@@ -306,7 +306,7 @@ SELECT employed_at, salary, fname, lname, count(*) AS copies
 FROM employees GROUP BY employed_at, salary, fname, lname HAVING count(*) >= 2"""
 
 SIMILAR_MENUS_SQL = f"""
-WITH {_ITEMS_CTE},
+WITH {MENU_ITEMS_CTE},
 sizes AS (SELECT id, count(*) AS n FROM items GROUP BY id),
 common AS (SELECT a.id AS id_a, b.id AS id_b, count(*) AS shared
            FROM items a JOIN items b ON a.food = b.food AND a.id < b.id GROUP BY a.id, b.id)

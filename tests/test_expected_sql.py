@@ -7,10 +7,12 @@ import pytest
 
 from tablewash.plans import (
     award_dataset,
+    award_reports,
     awards,
     college,
     college_reports,
     fast_food,
+    fast_food_dataset,
     housekeeping,
     raw_profile,
     user_functions,
@@ -79,6 +81,11 @@ CASES = {
     "load_changes": (college_reports.student_load_changes_job, college_reports.STUDENT_LOAD_CHANGES_SQL),
     "awards_dataset": (award_dataset.build_awards_dataset_job, award_dataset.AWARDS_DATASET_SQL),
     "source_differences": (award_dataset.reconcile_award_sources_job, award_dataset.AWARD_SOURCE_DIFFERENCES_SQL),
+    "merged_awards": (award_dataset.merge_award_sources_job, award_dataset.MERGED_AWARDS_SQL),
+    "misspelled_nominees": (award_reports.misspelled_nominees_job, award_reports.MISSPELLED_NOMINEES_SQL),
+    "record_holders": (award_reports.acting_record_holders_job, award_reports.ACTING_RECORD_HOLDERS_SQL),
+    "student_ranking": (college_reports.student_ranking_job, college_reports.STUDENT_RANKING_SQL),
+    "fast_food_dataset": (fast_food_dataset.build_fast_food_dataset_job, fast_food_dataset.FAST_FOOD_DATASET_SQL),
     "raw_profile": (raw_profile.raw_table_profile_job, raw_profile.RAW_TABLE_PROFILE_SQL),
     "restaurant_foods": (fast_food.restaurant_foods_job, fast_food.RESTAURANT_FOODS_SQL),
     "mean_salary": (fast_food.mean_salary_job, fast_food.MEAN_SALARY_SQL),
