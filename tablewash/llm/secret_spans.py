@@ -18,6 +18,8 @@ are expected to be ordinary.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,17 +46,31 @@ KINDS = ("assign", "access", "hex", "random")
 BANDS = (24, 32, 48, 64, 128)  # lengths at which a new band begins
 BINS = 400  # p-values are compared by tenths of their negative logarithm, up to 40
 WORD_CHANGES = 0.08  # changes of character class for each pair of neighbours in ordinary tokens
+GROUP = 256  # spans that are gathered at a time
 _SPAN = "struct<start:int,end:int,token:string>"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where ``use`` reads it again for every array element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def groups(array: Column) -> Column:
+    """The array cut into arrays of ``GROUP`` elements, the last one shorter."""
+    return bound(array, lambda own: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(own) - 1) / GROUP).cast("int")), lambda n: F.slice(own, n * GROUP + 1, F.lit(GROUP))))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as ``start, end, token``, in characters.
 
-    The text between matches gives the offsets.
+    The text between matches gives the offsets. Adding to an array copies it, so
+    the spans are gathered in groups.
     """
     tokens = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(tokens))
     pairs = F.zip_with(gaps, tokens, lambda gap, token: F.struct(F.length(gap).alias("gap"), token.alias("token")))
+    none = F.array().cast(f"array<{_SPAN}>")
 
     def add(done: Column, pair: Column) -> Column:
         start = done["at"] + pair["gap"]
@@ -62,11 +78,28 @@ def matches(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), pair["token"].alias("token"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    none = F.array().cast(f"array<{_SPAN}>")
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
+    def add_group(done: Column, group: Column) -> Column:
+        return F.aggregate(group, F.struct(done["at"].alias("at"), none.alias("spans")), add, lambda own: F.struct(
+            own["at"].alias("at"), F.concat(done["groups"], F.array(own["spans"])).alias("groups")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{_SPAN}>>").alias("groups"))
+    found = F.aggregate(groups(pairs), start, add_group, lambda done: F.flatten(done["groups"]))
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
+def apart(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of the others; each group of spans first looks for the others near it."""
+    overlap = lambda a, start, end: (a["start"] < end) & (start < a["end"])
+
+    def keep(group: Column, known: Column) -> Column:
+        first, last = F.get(group, F.lit(0))["start"], F.element_at(group, -1)["end"]
+        return bound(F.filter(known, lambda k: overlap(k, first, last)), lambda near: F.filter(
+            group, lambda span: ~F.exists(near, lambda k: overlap(k, span["start"], span["end"]))))
+
+    free = bound(others, lambda known: F.flatten(F.transform(groups(spans), lambda group: keep(group, known))))
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), free).otherwise(spans)
+
+
 def _code(character: Column) -> Column:
     return F.ascii(character).cast("double")
 
@@ -81,6 +114,14 @@ def random_score(token: Column) -> Column:
     return F.get(F.transform(F.array(parts), lambda part: _value_score(part["value"], part["bare"])), F.lit(0))
 
 
+def _serial_correlation(codes: Column, mean: Column) -> Column:
+    """Correlation of each code with the next one."""
+    spread = F.aggregate(codes, F.lit(0.0), lambda total, code: total + (code - mean) * (code - mean))
+    pairs = F.size(codes) - 1
+    products = F.zip_with(F.slice(codes, F.lit(1), pairs), F.slice(codes, F.lit(2), pairs), lambda a, b: (a - mean) * (b - mean))
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product) / F.greatest(spread, F.lit(1e-9))
+
+
 def _value_score(value: Column, bare: Column) -> Column:
     """Score of a value; ``bare`` is the value without padding, which is not drawn from the alphabet."""
     n = F.length(bare).cast("double")
@@ -90,12 +131,8 @@ def _value_score(value: Column, bare: Column) -> Column:
     squares = F.aggregate(F.array_distinct(characters), F.lit(0.0), lambda total, character: total + F.pow(
         n - F.length(F.replace(bare, character, F.lit(""))), F.lit(2.0)))
     uneven = (alphabet / n * squares - n - (alphabet - 1)) / F.sqrt(2 * (alphabet - 1))
-    codes = F.transform(characters, _code)
-    mean = F.aggregate(codes, F.lit(0.0), lambda total, code: total + code) / n
-    spread = F.aggregate(codes, F.lit(0.0), lambda total, code: total + (code - mean) * (code - mean))
-    next_ = F.slice(codes, F.lit(2), F.length(bare) - 1)
-    products = F.zip_with(F.slice(codes, F.lit(1), F.length(bare) - 1), next_, lambda a, b: (a - mean) * (b - mean))
-    serial = F.aggregate(products, F.lit(0.0), lambda total, product: total + product) / F.greatest(spread, F.lit(1e-9))
+    serial = bound(F.transform(characters, _code), lambda codes: bound(
+        F.aggregate(codes, F.lit(0.0), lambda total, code: total + code) / n, lambda mean: _serial_correlation(codes, mean)))
     classes = F.regexp_replace(F.regexp_replace(F.regexp_replace(
         value, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "0")
     changes = F.length(classes) - 1
@@ -145,8 +182,7 @@ def find_secrets(documents: DataFrame, false_share: float = 0.01) -> DataFrame:
         "*", F.filter(matches(text, ASSIGN), value).alias("_assign"), matches(text, ACCESS).alias("_access"),
         matches(text, HEX).alias("_hex"), matches(text, TOKEN).alias("_tokens"))
     known = F.concat("_assign", "_access", "_hex")
-    free = F.filter("_tokens", lambda t: ~F.exists(known, lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
-    random = F.filter(free, lambda t: _bin(random_score(t["token"])) >= F.get(lowest, band(t["token"])))
+    random = F.filter(apart(F.col("_tokens"), known), lambda t: _bin(random_score(t["token"])) >= F.get(lowest, band(t["token"])))
 
     def labelled(rank: int, column: Column | str) -> Column:
         return F.transform(column, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"),
@@ -158,15 +194,25 @@ def find_secrets(documents: DataFrame, false_share: float = 0.01) -> DataFrame:
 
 def mask_secrets(found: DataFrame, mask: str = "[secret]") -> DataFrame:
     """Replace every span of ``secrets`` in ``text`` by ``mask``; touching spans share one."""
-    def cut(done: Column, span: Column) -> Column:
-        gap = F.substr(F.col("text"), done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        new = F.when(span["start"] >= done["at"], F.concat(done["text"], gap, F.lit(mask))).otherwise(done["text"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), new.alias("text"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate("secrets", start, cut, lambda done: F.concat(
-        done["text"], F.substr(F.col("text"), done["at"] + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text")))
+    text = F.col("text")
+
+    def cut_group(done: Column, group: Column) -> Column:
+        # Finding a place in a text takes time in proportion to it, so each group works on its own part.
+        end = F.greatest(done["at"], F.array_max(F.transform(group, lambda span: span["end"])))
+
+        def cut(part: Column, own: Column, span: Column) -> Column:
+            gap = F.substr(part, own["at"] - done["at"] + 1, F.greatest(span["start"] - own["at"], F.lit(0)))
+            new = F.when(span["start"] >= own["at"], F.concat(own["text"], gap, F.lit(mask))).otherwise(own["text"])
+            return F.struct(F.greatest(own["at"], span["end"]).alias("at"), new.alias("text"))
+
+        return bound(F.substr(text, done["at"] + 1, end - done["at"]), lambda part: F.aggregate(
+            group, F.struct(done["at"].alias("at"), F.lit("").alias("text")), lambda own, span: cut(part, own, span),
+            lambda own: F.struct(own["at"].alias("at"), F.concat(done["parts"], F.array(own["text"])).alias("parts"))))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    masked = F.aggregate(groups(F.col("secrets")), start, cut_group, lambda done: F.concat(
+        F.array_join(done["parts"], ""), F.substr(text, done["at"] + 1, F.length(text))))
+    return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(text))
 
 
 def secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
