@@ -5,12 +5,12 @@ the axis, with its sign, to which the rotated vector is closest. Near vectors sh
 long prefixes. Every block of data keeps one sorted array of strings per tree. A
 query looks for its longest prefix matches in all trees by binary search, then
 gives up one symbol at a time in all trees together until it has enough
-candidates, and compares these exactly. If even one symbol is too much to ask,
-as in a small block, all rows are candidates.
+candidates, and compares these exactly. What is enough is a share of the block, so
+small and large blocks are searched alike.
 
-On isotropic data (random directions, 64 dimensions) the defaults visit about a
-third of a block and find over nine tenths of the true neighbours; clustered data
-needs fewer trees.
+On isotropic data (random directions, 64 dimensions) the defaults compare under half
+of a block and find over nine tenths of the true neighbours, also among only 500
+rows; clustered data needs fewer trees.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from .vector_blocks import Answer, best, search_blocks, usable
 class HashForest:
     """Sorted hash strings of a block of vectors, one array per tree."""
 
-    def __init__(self, vectors: np.ndarray, trees: int = 28, symbols: int = 3, axes: int = 32, seed: int = 7):
+    def __init__(self, vectors: np.ndarray, trees: int = 48, symbols: int = 3, axes: int = 32, seed: int = 7):
         self.vectors, self.symbols = vectors, symbols
         size, generator = vectors.shape[1], np.random.default_rng(seed)
         axes = min(axes, size)
@@ -65,13 +65,14 @@ class HashForest:
         return [everything if own is None else own for own in result]
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, enough: int = 8192,
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, share: float = 0.25,
                        rows_per_block: int = 32_768, column: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's nearest rows found, by Euclidean distance.
 
     Queries are the rows of ``vectors`` (``vec_id`` and ``column``) for which
     ``is_query`` holds; a row is no neighbour of its own id. Ties go to smaller
-    ids. Fewer than ``k`` rows come back only if there are no more.
+    ids. Fewer than ``k`` rows come back only if there are no more. ``share`` is the
+    number of prefix matches to look for, all trees together, over the rows of a block.
     """
     rows = usable(vectors, column, allow_zero=False)
     blocks = max(1, -(-rows.count() // rows_per_block))
@@ -83,7 +84,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, enough
 
         def answer(asking: np.ndarray, queries: np.ndarray) -> Answer:
             found = []
-            for at, own in enumerate(forest.candidates(queries, enough)):
+            for at, own in enumerate(forest.candidates(queries, int(np.ceil(share * len(ids))))):
+                if np.count_nonzero(ids[own] != asking[at]) < k:  # the same few rows in every tree
+                    own = np.arange(len(ids))
                 distance = np.sqrt(((block[own] - queries[at]) ** 2).sum(1))
                 distance[ids[own] == asking[at]] = np.inf
                 _, columns = best(distance[None], ids[own], k)
