@@ -5,7 +5,7 @@ the parent lists several times never multiplies rows.  The distinct keys are
 written to the shared work folder and read back, so both sides of the join
 have a shuffle of their own and adaptive execution can split the partition of
 a hot key by its measured size.  Small key sets are broadcast by the planner
-from measured sizes; nothing is forced.
+from measured sizes.
 
 A stream has no adaptive execution.  There, :func:`salted_join` spreads a key
 over a fixed number of partitions by a hash of the row, which a repeated task
@@ -42,13 +42,14 @@ def salted_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
     """The same join for a stream on the left: its rows are spread by a hash of all their columns.
 
     ``right`` is repeated ``salt`` times.  Each left row meets each matching
-    right row exactly once.
+    right row exactly once.  The planner does not see that repetition and would
+    broadcast far more than it expects, so both sides are shuffled and sorted.
     """
     salted_left = left.withColumn("_salt", F.pmod(F.xxhash64(*left.columns), F.lit(salt)).cast("int"))
     repeated = (right.withColumnRenamed(right_on, "_right_key")
                 .withColumn("_right_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1)))))
     cond = (F.col(left_on) == F.col("_right_key")) & (F.col("_salt") == F.col("_right_salt"))
-    return salted_left.join(repeated, cond, how).drop("_salt", "_right_key", "_right_salt")
+    return salted_left.join(repeated.hint("merge"), cond, how).drop("_salt", "_right_key", "_right_salt")
 
 
 def _parent_keys(parent: DataFrame, parent_on: str) -> DataFrame:

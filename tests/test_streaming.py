@@ -70,3 +70,14 @@ def test_takes_stream_deduplicates_across_batches(spark):
     expected = sorted(map(tuple, clean_takes(stage_takes_temp(everything), staged).collect()), key=repr)
     assert sorted(map(tuple, spark.read.parquet(table).collect()), key=repr) == expected
     assert spark.read.parquet(table).filter(F.col("cno") == "CS1").count() == 1
+
+
+def test_takes_stream_does_not_gather_the_courses_on_the_driver(spark):
+    base = work_dir(spark, "takes-plan-test")
+    staged = spark.createDataFrame([("CS1", "Intro", 3)], "cno string, cname string, credits bigint")
+    spark.createDataFrame([("S1", "A", "B", None, "CS1-1", "A")], ENROLMENT_SCHEMA).write.parquet(f"{base}/src")  # made up
+    q = start_takes_repair(spark, f"{base}/src", staged, f"{base}/Takes", f"{base}/ckpt", trigger={"availableNow": True})
+    run_until_done([q])
+    plan = q._jsq.explainInternal(False)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert [tuple(r) for r in spark.read.parquet(f"{base}/Takes").collect()] == [("S1", "CS1", "A")]
