@@ -12,7 +12,7 @@ from ..functions.names import name_is_splittable
 from ..functions.text import strip, to_bigint_or_null
 from ..operators.aggregate import dedup_by_key
 from ..operators.integrity import broken_rules, lookup_join
-from ..operators.order import sums_before
+from ..operators.order import number_rows, sums_before
 from ..operators.similarity import count_pairs
 from ..operators.slots import assign_slots
 from ..session import stored, work_dir
@@ -42,12 +42,15 @@ def exam_timetable(takes: DataFrame, staged_class: DataFrame) -> DataFrame:
     """``cno, slot, students``: an exam slot for every real course that is taken, without clashes.
 
     No student has two exams in one slot, and no course could move to an earlier
-    slot. Courses with many students are placed first.
+    slot. Courses with many students are placed first. The many clashes are
+    found among course numbers, which are much shorter than the keys.
     """
     keys = staged_class.select("cno").distinct()
     known = stored(lookup_join(takes.select("sid", "cno").distinct(), keys, "cno", "cno", "left_semi"), "known-enrolments")
     courses = known.groupBy("cno").agg(F.count("sid").alias("students"))
-    return assign_slots(courses, "cno", "students", count_pairs(known, "sid", "cno")).select("cno", "slot", "students")
+    courses = stored(number_rows(courses, [F.col("students").desc(), "cno"], "_course"), "numbered-courses")
+    taken = lookup_join(known, courses.select(F.col("cno").alias("_cno"), "_course"), "cno", "_cno").select("sid", "_course")
+    return assign_slots(courses, "_course", "students", count_pairs(taken, "sid", "_course")).select("cno", "slot", "students")
 
 
 def exact_quotient(total: Column, parts: Column) -> Column:

@@ -9,7 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tablewash.operators import assign_slots, number_rows, one_edit_apart, sums_before
+from tablewash.operators import assign_slots, number_rows, one_edit_apart, slots, sums_before
 from tablewash.plans import award_dataset, award_reports, college, college_reports, fast_food_dataset
 from tablewash.session import unique_name, work_dir
 
@@ -74,6 +74,22 @@ def test_slots_keep_both_laws(spark, block):
     check_slots(slots, clashes)
 
 
+def test_slots_in_blocks_with_few_clashes(spark, monkeypatch):
+    monkeypatch.setattr(slots, "STEP_ITEMS", 5)
+    blocks = []
+    monkeypatch.setattr(slots, "work_dir", lambda spark, name: blocks.append(work_dir(spark, name)) or blocks[-1])
+    pick = random.Random(4)
+    items = list(range(6000))
+    clashes = sorted({tuple(sorted(pick.sample(items[:90], 2))) for _ in range(600)})
+    table = spark.createDataFrame([(i, -i) for i in items], "item int, size int")
+    pairs = spark.createDataFrame(clashes, "item_a int, item_b int")
+    for most, least_blocks, most_blocks in ((10_000, 1, 1), (100, 2, 12)):
+        blocks.clear()
+        found = {row.item: row.slot for row in assign_slots(table, "item", "size", pairs, block_clashes=most).collect()}
+        assert sorted(found) == items and least_blocks <= len(blocks) <= most_blocks
+        check_slots(found, clashes)
+
+
 def test_slots_of_no_items(spark):
     none = spark.createDataFrame([], "item string, size int")
     assert assign_slots(none, "item", "size", spark.createDataFrame([], "item_a string, item_b string")).count() == 0
