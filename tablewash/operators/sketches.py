@@ -98,8 +98,15 @@ def heavy_hitters(df: DataFrame, col: str, support: float, error: float, out: st
 
 def approx_distinct_by_key(df: DataFrame, keys: Sequence[str], col: str, rsd: float = 0.01,
                            out: str = "approx_distinct") -> DataFrame:
-    """HyperLogLog++ distinct count per key with relative standard deviation ``rsd``."""
-    return df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias(out))
+    """HyperLogLog distinct count per key with relative standard deviation ``rsd``.
+
+    A sketch takes room for the values it has seen, up to a fixed size, so very
+    many small groups stay small. Values are hashed first, which also counts an
+    empty text as a value.
+    """
+    registers = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)  # as a power of two
+    value = F.when(F.col(col).isNotNull(), F.xxhash64(col))
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, registers)).alias(out))
 
 
 def approx_quantiles_by_key(df: DataFrame, keys: Sequence[str], col: str, probabilities: Sequence[float],

@@ -263,7 +263,7 @@ def course_title_conflicts(staged_class: DataFrame) -> DataFrame:
 
 
 def approx_students_per_course(enrolments: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct students per raw course key (relative error ``rsd``)."""
+    """HyperLogLog distinct students per raw course key (relative error ``rsd``)."""
     rows = enrolments.filter(F.col("sid").isNotNull() & F.col("cno").isNotNull())
     return approx_distinct_by_key(rows, ["cno"], "sid", rsd, "approx_students")
 

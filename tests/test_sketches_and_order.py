@@ -7,7 +7,7 @@ from collections import Counter
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tablewash.operators import frequent_items
+from tablewash.operators import approx_distinct_by_key, frequent_items
 from tablewash.plans.awards import frequent_acting_nominees, late_lines, late_award_lines_job
 from tablewash.plans.college import approx_students_per_course
 from tablewash.plans.fast_food import approx_salary_quantiles
@@ -60,6 +60,16 @@ def test_approx_students_per_course_within_five_percent(spark, sf001):
         assert abs(got[cno] - d) <= math.ceil(0.05 * d)
 
 
+def test_distinct_counts_of_many_small_groups(spark):
+    # Made-up keys: an empty text is a value, NULL is none.
+    rows = [(f"k{n % 500}", f"v{n % 1500}") for n in range(4000)] + [("k0", ""), ("k1", None), ("none", None)]
+    counted = approx_distinct_by_key(spark.createDataFrame(rows, "key string, value string"), ["key"], "value", out="n")
+    expected = {f"k{n}": 3 + (n == 0) for n in range(500)} | {"none": 0}
+    assert {r.key: r.n for r in counted.collect()} == expected
+    # A plain hash aggregate would reserve the full size of a sketch for each key of a task.
+    assert " HashAggregate" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_salary_quantile_positions(spark, odd):
     pdf = pd.read_parquet(os.path.join(odd, "employees.parquet")).dropna(subset=["employed_at", "salary"])
     got = {r.employed_at: (r.p50, r.p90) for r in
