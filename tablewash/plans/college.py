@@ -29,7 +29,7 @@ from ..operators.aggregate import dedup_by_key
 from ..operators.compare import changed_rows
 from ..operators.integrity import find_orphans, flag_exists, lookup_join, repair_foreign_key
 from ..operators.sketches import approx_distinct_by_key
-from ..session import unique_name, work_dir
+from ..session import stored, unique_name, work_dir
 from ..sources.catalog import (
     backup_tables,
     check_emptiable,
@@ -651,7 +651,9 @@ conflicting_student_records_job = _on_inputs(lambda c: conflicting_student_recor
 teacher_course_load_job = _on_inputs(lambda c: teacher_course_load(c.teaches, c.teachers))
 course_title_conflicts_job = _on_inputs(lambda c: course_title_conflicts(c.staged_class))
 approx_students_per_course_job = _on_inputs(lambda c: approx_students_per_course(c.enrolments))
-student_teacher_links_job = _on_inputs(lambda c: student_teacher_links(c.takes, c.teaches))
+# There are more links than enrolments, so they are stored in tasks that stay small.
+student_teacher_links_job = _on_inputs(lambda c: stored(
+    student_teacher_links(c.takes, c.teaches), "student-teacher-links", small_tasks=True))
 normalized_dob_values_job = _on_inputs(lambda c: normalized_dob_values(c.enrolments))
 split_instructor_names_job = _on_inputs(lambda c: split_instructor_names(c.raw_class))
 department_full_names_job = _on_inputs(lambda c: department_full_names(c.raw_class))

@@ -19,6 +19,12 @@ RUNTIME_SETTINGS = {
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Shuffles start with many partitions, which adaptive execution merges up to a small size.
+# So a task's hash tables stay small, even if the session asks for few partitions. Up to 200
+# partitions Spark writes shuffle files without sorting the rows in memory.
+SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+LEAST_PARTITIONS = 200
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs assume (AQE, skew joins, UTC)."""
@@ -77,20 +83,32 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, small_tasks: bool = False) -> DataFrame:
     """Write ``df`` to a new folder of the shared work area and read it back.
 
     Cuts the lineage: a lost executor costs nothing that was stored, and every
     later reader sees the same rows. The shuffle files behind the rows have then
     served their purpose, so Spark is told to delete them at the end of the write.
+
+    ``small_tasks`` is for rows that pass several large aggregates: their shuffles
+    are cut finer during the write (:data:`SMALL_TASKS`).
     """
     spark, path = df.sparkSession, work_dir(df.sparkSession, name)
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    settings = {SHUFFLE_CLEANUP: "true"}
+    if small_tasks:
+        partitions = max(LEAST_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        settings |= {**SMALL_TASKS, "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 

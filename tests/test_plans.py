@@ -45,6 +45,12 @@ def test_built_in_jobs_stay_in_the_jvm_without_nested_loops(spark, sf001, job):
     assert not any(node in text for node in BAD_JOINS), text
 
 
+def test_links_are_built_in_the_jvm_before_they_are_stored(spark, sf001):
+    inputs = college.CollegeInputs(spark, sf001)
+    text = plan(college.student_teacher_links(inputs.takes, inputs.teaches))
+    assert not any(node in text for node in PYTHON_NODES + BAD_JOINS), text
+
+
 def test_acting_filter_and_columns_reach_the_scan(spark, sf001):
     nominations = spark.read.parquet(os.path.join(sf001, "nominations.parquet"))
     text = plan(awards.acting_counts(nominations))

@@ -7,9 +7,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tablewash import session
 from tablewash.operators import dedup_by_key, find_orphans, repair_foreign_key, top_n_per_group
+from tablewash.plans import college, college_reports
 from tablewash.plans.awards import nominee_category_switches
 from tablewash.plans.college import course_enrolment_counts, distinct_sorted, student_teacher_links
+from tablewash.session import SMALL_TASKS
 
 
 @contextlib.contextmanager
@@ -198,3 +201,28 @@ def test_category_switches_with_a_hot_nominee(spark):
     assert got == _brute_force_switches(rows)
     assert ("Mixed One", 1950, 1951, "both", "acting") in got
     assert ("Lower Case", 1961, 1962, "other", "acting") in got
+
+
+@pytest.mark.parametrize("job", [college.student_teacher_links_job])
+def test_large_aggregates_run_in_small_tasks(spark, tmp_path, monkeypatch, job):
+    """However few partitions the session asks for, no task of the aggregates holds all students."""
+    # Made-up students with two courses each; small sizes stand for large tables.
+    monkeypatch.setitem(SMALL_TASKS, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    monkeypatch.setitem(SMALL_TASKS, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    students = spark.range(20000).selectExpr("concat('S', id) sid", "'A' fname", "'B' lname", "'1990-01-01' dob",
+                                             "explode(array(concat('C', id % 97), concat('D', id % 89))) cno", "'A' grade")
+    students.write.parquet(f"{tmp_path}/enrolments.parquet")
+    students.select("sid", "fname", "lname", F.to_date("dob").alias("dob")).limit(1).write.parquet(f"{tmp_path}/new_students.parquet")
+    students.selectExpr("concat('T', cno) tid", "'Ann Lee' instructor", "'CS' dept", "cno", "'x' cname", "'3' credits").distinct() \
+        .write.parquet(f"{tmp_path}/class_offerings.parquet")
+    written = []
+    keep = session.work_dir
+    monkeypatch.setattr(session, "work_dir", lambda spark, name: written.append(keep(spark, name)) or written[-1])
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        assert job(spark, str(tmp_path)).count() == (40000 if job is college.student_teacher_links_job else 20000)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    large = next(path for path in written if "student-teacher-links" in path or "grade-averages" in path)
+    assert len(spark.read.parquet(large).inputFiles()) > 2
