@@ -80,7 +80,7 @@ def student_ranking(takes: DataFrame, staged_class: DataFrame) -> DataFrame:
     worth = staged_class.groupBy("cno").agg(F.max("credits").alias("_credits")).filter(F.col("_credits") > 0)
     counted = lookup_join(best, worth, "cno", "cno").groupBy("sid").agg(
         F.sum("_credits").alias("credits"), F.sum(F.col("_credits").cast("decimal(19,0)") * F.col("_tenths")).alias("_total"))
-    students = stored(counted.withColumn("_average", exact_quotient(F.col("_total"), F.col("credits"))), "grade-averages")
+    students = stored(counted.withColumn("_average", exact_quotient(F.col("_total"), F.col("credits"))), "grade-averages", small_tasks=True)
 
     averages = students.groupBy("_average").agg(F.count(F.lit(1)).alias("_students"))
     ranks = sums_before(averages, [F.col("_average").desc()], "_students", "_better")

@@ -203,7 +203,7 @@ def test_category_switches_with_a_hot_nominee(spark):
     assert ("Lower Case", 1961, 1962, "other", "acting") in got
 
 
-@pytest.mark.parametrize("job", [college.student_teacher_links_job])
+@pytest.mark.parametrize("job", [college.student_teacher_links_job, college_reports.student_ranking_job])
 def test_large_aggregates_run_in_small_tasks(spark, tmp_path, monkeypatch, job):
     """However few partitions the session asks for, no task of the aggregates holds all students."""
     # Made-up students with two courses each; small sizes stand for large tables.
