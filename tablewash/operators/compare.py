@@ -24,10 +24,11 @@ def changed_rows(before: DataFrame | None, after: DataFrame) -> DataFrame:
     """One row: ``row_count`` of ``after``, and how many rows it ``added`` to and ``removed`` from ``before``.
 
     Two copies before and three after count as one added. Without ``before``
-    every row is added.
+    every row is added, so the rows are counted without a shuffle.
     """
     if before is None:
-        before = after.filter(F.lit(False))
+        return after.agg(F.count(F.lit(1)).alias("row_count")).select(
+            "row_count", F.col("row_count").alias("added"), F.lit(0).cast("bigint").alias("removed"))
     sides = before.withColumns({"_old": F.lit(1), "_new": F.lit(0)}).unionByName(
         after.withColumns({"_old": F.lit(0), "_new": F.lit(1)}))
     counted = sides.groupBy(*after.columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))

@@ -17,7 +17,7 @@ exactly as stored unless a step says otherwise.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ from ..sources.catalog import (
     empty_dataset,
     register_file_table,
 )
-from ..sources.tables import insert_select, read_table_file, write_table
+from ..sources.tables import insert_select, read_table_file, write_table, write_together
 from ._datasets import fresh_dataset
 
 # Department codes that are expanded to full names; other values pass through.
@@ -389,7 +389,8 @@ def stage_college(spark: SparkSession, raw_dataset: str, out_dataset: str) -> di
     frames = staged_tables(spark.table(f"{raw_dataset}.Current_Student"),
                            spark.table(f"{raw_dataset}.New_Student"),
                            spark.table(f"{raw_dataset}.Class"))
-    return {name: store_sorted(frames[name], f"{out_dataset}.{name}", *STAGED_LAYOUT[name]) for name in frames}
+    return write_together(spark, {name: partial(store_sorted, frame, f"{out_dataset}.{name}", *STAGED_LAYOUT[name])
+                                  for name, frame in frames.items()})
 
 
 def clean_college(spark: SparkSession, dataset: str, quarantine_dir: str | None = None) -> dict[str, DataFrame]:
@@ -403,12 +404,13 @@ def clean_college(spark: SparkSession, dataset: str, quarantine_dir: str | None
     if quarantine_dir:
         unreadable_birth_dates(student_temp).write.parquet(f"{quarantine_dir}/{dataset}/unreadable_dob")
         unsplittable_teachers(teacher_temp).write.parquet(f"{quarantine_dir}/{dataset}/unsplittable_instructor")
-    return {
-        "Student": write_table(clean_students(student_temp), f"{dataset}.Student", STUDENT_SCHEMA),
-        "Teacher": write_table(clean_teachers(teacher_temp), f"{dataset}.Teacher", TEACHER_SCHEMA),
-        "Takes": write_table(clean_takes(spark.table(f"{dataset}.Takes_Temp"), spark.table(f"{dataset}.Class")),
-                             f"{dataset}.Takes", TAKES_SCHEMA),
+    cleaned = {
+        "Student": (clean_students(student_temp), STUDENT_SCHEMA),
+        "Teacher": (clean_teachers(teacher_temp), TEACHER_SCHEMA),
+        "Takes": (clean_takes(spark.table(f"{dataset}.Takes_Temp"), spark.table(f"{dataset}.Class")), TAKES_SCHEMA),
     }
+    return write_together(spark, {name: partial(write_table, frame, f"{dataset}.{name}", schema)
+                                  for name, (frame, schema) in cleaned.items()})
 
 
 def table_row_counts(spark: SparkSession, dataset: str, tables: list[str]) -> DataFrame:

@@ -19,6 +19,7 @@ from .tables import (
     run_folder,
     snapshot,
     write_table,
+    write_together,
 )
 from .text import parse_delimited, read_delimited, read_json_lines, read_lines, split_lines, write_lines
 
@@ -26,5 +27,5 @@ __all__ = [
     "append_or_create", "backup_tables", "check_emptiable", "conform", "create_dataset", "create_table_as",
     "create_view", "drop_dataset", "empty_dataset", "insert_select", "parse_delimited", "read_delimited", "read_json_lines", "read_lines",
     "read_table_file", "register_file_table", "reset_dataset", "run_folder", "snapshot",
-    "split_lines", "write_lines", "write_table",
+    "split_lines", "write_lines", "write_table", "write_together",
 ]

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -46,6 +49,18 @@ def write_table(df: DataFrame, name: str, schema: T.StructType | str | None = No
     return df.sparkSession.table(name)
 
 
+def write_together(spark: SparkSession, writes: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent writes at the same time and return their results under the same names.
+
+    Small tables and the last tasks of a large one leave cores idle, which the
+    other writes use.  If a write fails, the error is raised after all have ended.
+    """
+    with ThreadPoolExecutor(max(1, len(writes))) as pool:
+        # Each write gets its own copy of the caller's job properties.
+        running = {name: pool.submit(inheritable_thread_target(spark)(write)) for name, write in writes.items()}
+    return {name: write.result() for name, write in running.items()}
+
+
 def create_table_as(df: DataFrame, name: str) -> DataFrame:
     """Create ``name`` from a query result; fails if the table exists."""
     return write_table(df, name, mode="errorifexists")

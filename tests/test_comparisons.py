@@ -1,15 +1,18 @@
 """Profiles, key rules, table differences and loads against rows written out by hand. All records are made up."""
 
 import datetime as dt
+import threading
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewash.operators import broken_rules, changed_rows, differing_copies, profile_tables
+from tablewash.plans import college
 from tablewash.plans.award_dataset import build_awards_dataset, typed_award_lines
 from tablewash.plans.college import load_college, rebuild_college
 from tablewash.plans.college_reports import college_rejects, student_load_changes, student_transcripts
 from tablewash.session import unique_name, work_dir
-from tablewash.sources import create_dataset, empty_dataset, write_table
+from tablewash.sources import create_dataset, empty_dataset, write_table, write_together
 
 
 def rows(df):
@@ -93,6 +96,40 @@ def test_rejected_values_name_their_record(spark, raw):
         ("Class", "CS1", "credits", "3.0")], key=repr)
 
 
+def test_a_first_load_counts_its_rows_without_a_shuffle(spark):
+    found = changed_rows(None, spark.range(5).withColumn("text", F.lit("a")))
+    assert rows(found) == [(5, 5, 0)]
+    assert "hashpartitioning" not in found._jdf.queryExecution().toString()
+
+
+def test_college_tables_are_written_at_the_same_time(spark, raw, monkeypatch):
+    # Every write waits until the others of its step have begun.
+    staged, cleaned = threading.Barrier(5, timeout=60), threading.Barrier(3, timeout=60)
+    write = college.write_table
+
+    def waiting(df, name, *args, **kwargs):
+        (cleaned if name.split(".")[1] in ("Student", "Teacher", "Takes") else staged).wait()
+        return write(df, name, *args, **kwargs)
+
+    monkeypatch.setattr(college, "write_table", waiting)
+    counts = {r.table_name: r.row_count for r in rebuild_college(spark, raw, unique_name("college")).collect()}
+    assert counts["Student"] == 4 and len(counts) == 8
+
+
+def test_a_failed_write_is_raised_after_the_others_have_ended(spark):
+    ended = []
+
+    def fails():
+        raise ValueError("no space")
+
+    def works():
+        ended.append(spark.range(3).count())
+
+    with pytest.raises(ValueError, match="no space"):
+        write_together(spark, {"a": fails, "b": works})
+    assert ended == [3]
+
+
 def test_each_load_empties_the_dataset_and_extends_the_log(spark, raw):
     out, logs = unique_name("college"), unique_name("logs")
     create_dataset(spark, logs, work_dir(spark, logs))
